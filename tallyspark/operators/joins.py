@@ -23,3 +23,14 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Add the columns of a one-row frame (a global aggregate) to every row.
+
+    The single row is broadcast and matched on a constant key, so the
+    result has exactly the rows of ``df``.
+    """
+    return df.withColumn("_one", F.lit(1)).join(
+        F.broadcast(one_row.withColumn("_one", F.lit(1))), "_one"
+    ).drop("_one")

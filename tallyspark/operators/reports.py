@@ -81,9 +81,9 @@ def relative_to_leader(panel: DataFrame, measure: str = "collected", key: str =
 
     The base is at least 1, so an all-zero panel gives zeros.
     """
-    top = panel.agg(F.max(measure).alias("_top"))
-    base = F.greatest(F.col("_top").cast("double"), F.lit(1.0))
-    return panel.crossJoin(top).select(
+    top = F.max(measure).over(Window.partitionBy())
+    base = F.greatest(top.cast("double"), F.lit(1.0))
+    return panel.select(
         key, measure, F.least(F.lit(100.0), F.col(measure).cast("double") * 100.0 / base).alias("pct")
     )
 
@@ -114,10 +114,9 @@ def by_mode(payments: DataFrame) -> DataFrame:
 
 def mode_share(payments: DataFrame) -> DataFrame:
     """Each mode's whole-percent share of money collected."""
-    modes = by_mode(payments)
-    total = modes.agg(F.sum("collected").alias("_total"))
-    return modes.crossJoin(total).select(
-        "mode", "collected", whole_percent(F.col("collected"), F.col("_total")).alias("share_pct")
+    total = F.sum("collected").over(Window.partitionBy())
+    return by_mode(payments).select(
+        "mode", "collected", whole_percent(F.col("collected"), total).alias("share_pct")
     )
 
 
@@ -146,10 +145,9 @@ def by_source(ledger: DataFrame) -> DataFrame:
 
 def source_share(ledger: DataFrame) -> DataFrame:
     """Each source's whole-percent share of the sale count, Not recorded included."""
-    panel = by_source(ledger)
-    total = panel.agg(F.sum("sale_count").alias("_total"))
-    return panel.crossJoin(total).select(
-        "source", "sale_count", whole_percent(F.col("sale_count"), F.col("_total")).alias("share_pct")
+    total = F.sum("sale_count").over(Window.partitionBy())
+    return by_source(ledger).select(
+        "source", "sale_count", whole_percent(F.col("sale_count"), total).alias("share_pct")
     )
 
 
@@ -183,10 +181,9 @@ def by_gender(ledger: DataFrame) -> DataFrame:
 def known_gender_summary(ledger: DataFrame) -> DataFrame:
     """Recorded genders plus the headline age of the largest group that has one."""
     known = by_gender(ledger).where(F.col("gender") != NOT_RECORDED)
-    lead = known.where(F.col("avg_age").isNotNull()).agg(
-        F.min_by("avg_age", "position").alias("leading_group_avg_age")
-    )
-    return known.crossJoin(lead).select("gender", "sale_count", "avg_age", "leading_group_avg_age")
+    with_age = F.when(F.col("avg_age").isNotNull(), F.col("position"))
+    lead = F.min_by("avg_age", with_age).over(Window.partitionBy())
+    return known.select("gender", "sale_count", "avg_age", lead.alias("leading_group_avg_age"))
 
 
 def collection_rate(kpi: DataFrame) -> DataFrame:
@@ -216,10 +213,9 @@ def status_summary(ledger: DataFrame) -> DataFrame:
     agg = ledger.groupBy("payment_status").agg(
         F.count(F.lit(1)).alias("sale_count"), F.sum("collected").alias("collected")
     )
-    total = agg.agg(F.sum("sale_count").alias("_total"))
-    return agg.crossJoin(total).select(
-        "payment_status", "sale_count", "collected",
-        whole_percent(F.col("sale_count"), F.col("_total")).alias("share_pct"),
+    total = F.sum("sale_count").over(Window.partitionBy())
+    return agg.select(
+        "payment_status", "sale_count", "collected", whole_percent(F.col("sale_count"), total).alias("share_pct"),
     )
 
 

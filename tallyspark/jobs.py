@@ -11,10 +11,17 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from .operators import filters, ledger, listing, reports, trend
+from .functions import display
+from .operators import (access, catalog, changes, customers, filters, intake, ledger, listing, lockouts,
+                        quality, reports, trend)
 from .operators.filters import NO_FILTER, SalesFilter
-from .session import write_table
+from .operators.joins import attach_row
+from .plans import screens
+from .session import scratch_path, write_table
+from .sources import export
+from .sources import requests as requests_src
 from .sources.tables import Tables, load_tables_job
 
 # Reference day for the relative date presets of ``filter_recent``.
@@ -183,3 +190,238 @@ def worklist_totals(spark: SparkSession, path: str) -> DataFrame:
 def active_options(spark: SparkSession, path: str) -> DataFrame:
     t = Tables(spark, path)
     return filters.active_options(t.products, t.salespeople)
+
+
+# ----------------------------------------------------------------- requests
+
+# Processing time of the change jobs; a parameter so reruns give equal results.
+DEFAULT_NOW = dt.datetime(2027, 1, 1, 0, 0, 0)
+
+
+def _requests(spark: SparkSession, path: str) -> DataFrame:
+    return requests_src.read_requests(Tables(spark, path).raw("request_log"))
+
+
+def read_requests(spark: SparkSession, path: str) -> DataFrame:
+    return _requests(spark, path)
+
+
+def normalize_requests(spark: SparkSession, path: str) -> DataFrame:
+    return intake.normalize_requests(_requests(spark, path)).select(*intake.NORMALIZED_COLUMNS)
+
+
+def check_entry_quality(spark: SparkSession, path: str) -> DataFrame:
+    return intake.check_entry_quality(intake.normalize_requests(_requests(spark, path)))
+
+
+def validate_sales(spark: SparkSession, path: str) -> DataFrame:
+    """Validate sale requests and write the rejected ones with their reasons."""
+    t = Tables(spark, path)
+    checked, _ = write_table(
+        intake.validation_result(intake.validate_sales(_requests(spark, path), t.products, t.salespeople)),
+        spark, "validated_sales")
+    write_table(checked.where(~F.col("accepted")), spark, "rejected_sales")
+    return checked
+
+
+def ingest_sales(spark: SparkSession, path: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    """Append accepted sale requests as new sales and first payments.
+
+    Both come from one written intake batch, so a sale and its payment are
+    written together or not at all; rejects are written with reasons.
+    """
+    t = Tables(spark, path)
+    validated = intake.validate_sales(_requests(spark, path), t.products, t.salespeople)
+    write_table(intake.validation_result(validated).where(~F.col("accepted")), spark, "rejected_sales")
+    batch, _ = write_table(intake.ingest_sales(validated, t.raw("course_sales"), t.payments, now), spark,
+                           "intake_batch")
+    return intake.intake_log(batch)
+
+
+def admit_payments(spark: SparkSession, path: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    """Decide payment requests and append the accepted ones as payments."""
+    t = Tables(spark, path)
+    decided, _ = write_table(changes.admit_payments(_requests(spark, path), _ledger(spark, path), now),
+                             spark, "payment_decisions")
+    write_table(changes.admitted_payments(decided, _requests(spark, path), t.payments, now), spark,
+                "admitted_payments")
+    return decided
+
+
+def _edits(spark: SparkSession, path: str) -> DataFrame:
+    t = Tables(spark, path)
+    decided, _ = write_table(
+        changes.edit_decisions(_requests(spark, path), t.raw("course_sales"), t.products, t.salespeople),
+        spark, "edit_decisions")
+    return decided
+
+
+def apply_sale_edits(spark: SparkSession, path: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    """Apply edit patches; write rejected patches and the edited sales."""
+    decided = _edits(spark, path)
+    write_table(changes.patch_results(decided).where(~F.col("accepted")), spark, "rejected_edits")
+    edited, _ = write_table(changes.apply_sale_edits(decided, Tables(spark, path).raw("course_sales"), now),
+                            spark, "edited_sales")
+    return edited
+
+
+def audit_changes(spark: SparkSession, path: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    audit, _ = write_table(changes.audit_changes(_edits(spark, path), now), spark, "audit_rows")
+    return audit
+
+
+def soft_delete_sales(spark: SparkSession, path: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    """Soft-delete requested sales; write the updated sales and the audit rows."""
+    sales = Tables(spark, path).raw("course_sales")
+    decided, _ = write_table(changes.soft_delete_sales(_requests(spark, path), sales), spark, "delete_decisions")
+    updated, audit = changes.deleted_sales(sales, decided, now)
+    write_table(updated, spark, "sales_after_delete")
+    write_table(audit, spark, "delete_audit")
+    return decided
+
+
+# ------------------------------------------------------------ customers, catalogue
+
+def sale_detail(spark: SparkSession, path: str) -> DataFrame:
+    t = Tables(spark, path)
+    return customers.sale_detail(_ledger(spark, path), ledger.live_payments(t.raw("payments")), t.sale_audit)
+
+
+def autofill_customer(spark: SparkSession, path: str) -> DataFrame:
+    return customers.autofill_customer(_requests(spark, path), _ledger(spark, path))
+
+
+def product_catalog(spark: SparkSession, path: str) -> DataFrame:
+    t = Tables(spark, path)
+    return catalog.product_catalog(t.products, t.raw("course_sales"), signed_in=True)
+
+
+def salesperson_roster(spark: SparkSession, path: str) -> DataFrame:
+    t = Tables(spark, path)
+    return catalog.salesperson_roster(t.salespeople, t.raw("course_sales"), signed_in=True)
+
+
+def off_list_sales(spark: SparkSession, path: str) -> DataFrame:
+    t = Tables(spark, path)
+    return catalog.off_list_sales(t.raw("course_sales"), t.products)
+
+
+def maintain_products(spark: SparkSession, path: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    t = Tables(spark, path)
+    write_table(catalog.products_after(_requests(spark, path), t.products, now), spark, "products")
+    return catalog.maintain_products(_requests(spark, path), t.products)
+
+
+def maintain_salespeople(spark: SparkSession, path: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    t = Tables(spark, path)
+    write_table(catalog.salespeople_after(_requests(spark, path), t.salespeople, now), spark, "salespeople")
+    return catalog.maintain_salespeople(_requests(spark, path), t.salespeople)
+
+
+# ------------------------------------------------------------------- access
+
+def role_usage(spark: SparkSession, path: str) -> DataFrame:
+    t = Tables(spark, path)
+    return access.role_usage(t.account_roles, t.users)
+
+
+def effective_permissions(spark: SparkSession, path: str) -> DataFrame:
+    t = Tables(spark, path)
+    return access.effective_permissions(t.users, t.account_roles)
+
+
+def session_validity(spark: SparkSession, path: str) -> DataFrame:
+    """Sessions audited as of the latest issue time in the log."""
+    t = Tables(spark, path)
+    as_of = t.sessions.agg(F.max("issued_at").alias("as_of"))
+    return access.session_validity(attach_row(t.sessions, as_of), t.users, F.col("as_of"))
+
+
+def account_directory(spark: SparkSession, path: str) -> DataFrame:
+    t = Tables(spark, path)
+    return access.account_directory(t.users, t.account_roles)
+
+
+def delete_unused_roles(spark: SparkSession, path: str) -> DataFrame:
+    t = Tables(spark, path)
+    decided, _ = write_table(access.delete_unused_roles(_requests(spark, path), t.account_roles, t.users),
+                             spark, "role_deletions")
+    write_table(access.roles_without_deleted(t.account_roles, decided), spark, "account_roles")
+    return decided
+
+
+def maintain_roles(spark: SparkSession, path: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    t = Tables(spark, path)
+    write_table(access.roles_after(_requests(spark, path), t.account_roles, now), spark, "account_roles")
+    return access.maintain_roles(_requests(spark, path), t.account_roles)
+
+
+def maintain_accounts(spark: SparkSession, path: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    t = Tables(spark, path)
+    write_table(access.accounts_after(_requests(spark, path), t.users, t.account_roles, now), spark, "users")
+    return access.maintain_accounts(_requests(spark, path), t.users, t.account_roles)
+
+
+def deactivate_accounts(spark: SparkSession, path: str) -> DataFrame:
+    t = Tables(spark, path)
+    decided, _ = write_table(access.deactivate_accounts(_requests(spark, path), t.users), spark,
+                             "deactivations")
+    write_table(access.users_after_deactivation(t.users, decided), spark, "users")
+    return decided
+
+
+def login_lockouts(spark: SparkSession, path: str) -> DataFrame:
+    return lockouts.login_lockouts(Tables(spark, path).raw("login_attempts"))
+
+
+def failed_login_pressure(spark: SparkSession, path: str) -> DataFrame:
+    return lockouts.failed_login_pressure(lockouts.label_attempts(Tables(spark, path).raw("login_attempts")))
+
+
+def last_logins(spark: SparkSession, path: str) -> DataFrame:
+    """Stamp each account's latest successful sign-in and write the users table."""
+    t = Tables(spark, path)
+    labelled = lockouts.label_attempts(t.raw("login_attempts"))
+    updated, _ = write_table(access.last_logins(t.users, labelled), spark, "last_logins")
+    return updated
+
+
+# -------------------------------------------------------- quality and output
+
+def check_integrity(spark: SparkSession, path: str) -> DataFrame:
+    t = Tables(spark, path)
+    names = ("products", "salespeople", "course_sales", "payments", "sale_audit", "users", "account_roles")
+    return quality.check_integrity({n: t.raw(n) for n in names})
+
+
+def export_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Write the whole ledger as CSV under the work folder and return its lines."""
+    return export.export_csv(_ledger(spark, path), scratch_path(spark, "sales-log.csv"))
+
+
+def formatted_ledger(spark: SparkSession, path: str) -> DataFrame:
+    led = _ledger(spark, path)
+    return led.select(
+        "id",
+        display.rupees(F.col("sale_price")).alias("price_text"),
+        display.compact_rupees(F.col("sale_price")).alias("compact"),
+        display.day_text(F.col("sale_date")).alias("date_text"),
+        display.local_time_text(F.col("created_at")).alias("created_text"),
+        display.initials(F.col("customer_name")).alias("initials"),
+    )
+
+
+def dashboard_summary(spark: SparkSession, path: str) -> DataFrame:
+    t = Tables(spark, path)
+    return screens.dashboard_summary(spark, t.raw("course_sales"), t.raw("payments"), t.products, t.salespeople)
+
+
+def salesperson_drilldown(spark: SparkSession, path: str) -> DataFrame:
+    t = Tables(spark, path)
+    return screens.salesperson_drilldown(spark, t.raw("course_sales"), t.raw("payments"), t.products,
+                                         t.salespeople)
+
+
+def sales_list(spark: SparkSession, path: str) -> DataFrame:
+    t = Tables(spark, path)
+    return screens.sales_list(spark, t.raw("course_sales"), t.raw("payments"), t.products, t.salespeople)

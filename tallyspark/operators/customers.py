@@ -58,8 +58,8 @@ def customer_history_partial(ledger: DataFrame, fragments: DataFrame) -> DataFra
     times fragments.
     """
     runs = F.filter(F.split(F.col("fragment"), "[%_]"), lambda r: F.length(r) > 0)
-    longest = F.element_at(
-        F.array_sort(F.transform(runs, lambda r: F.struct((-F.length(r)).alias("neg"), r.alias("run")))), 1
+    longest = F.try_element_at(
+        F.array_sort(F.transform(runs, lambda r: F.struct((-F.length(r)).alias("neg"), r.alias("run")))), F.lit(1)
     )["run"]
     frags = (
         fragments.select("fragment").where(F.length("fragment") >= MIN_PROBE).distinct()

@@ -41,7 +41,7 @@ def compact_rupees(amount: Column) -> Column:
         F.when(a >= 10**7, F.concat(_fixed(a / 10**7, 2), F.lit(" Cr")))
         .when(a >= 10**5, F.concat(_fixed(a / 10**5, 2), F.lit(" L")))
         .when(a >= 10**3, F.concat(_fixed(a / 10**3, 1), F.lit(" K")))
-        .otherwise(F.round(a, 0).cast("decimal(38,0)").cast("string"))
+        .otherwise(indian_grouping(F.round(a, 0).cast("decimal(38,0)").cast("string")))
     )
     return _signed(amount < 0, body)
 

@@ -28,7 +28,7 @@ from .sources.tables import Tables, load_tables_job
 DEFAULT_AS_OF = dt.date(2026, 12, 31)
 
 
-def _ledger(spark: SparkSession, path: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
+def filtered_ledger(spark: SparkSession, path: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
     t = Tables(spark, path)
     full = ledger.sales_ledger(t.raw("course_sales"), t.raw("payments"), t.products, t.salespeople)
     return flt.apply(full)
@@ -36,7 +36,7 @@ def _ledger(spark: SparkSession, path: str, flt: SalesFilter = NO_FILTER) -> Dat
 
 def _scoped(spark: SparkSession, path: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
     t = Tables(spark, path)
-    return ledger.scoped_payments(t.raw("payments"), _ledger(spark, path, flt))
+    return ledger.scoped_payments(t.raw("payments"), filtered_ledger(spark, path, flt))
 
 
 def load_tables(spark: SparkSession, path: str) -> DataFrame:
@@ -45,7 +45,7 @@ def load_tables(spark: SparkSession, path: str) -> DataFrame:
 
 def sales_ledger(spark: SparkSession, path: str) -> DataFrame:
     """The ledger, written once as a table that later reads can share."""
-    table, _ = write_table(_ledger(spark, path), spark, "sales_ledger")
+    table, _ = write_table(filtered_ledger(spark, path), spark, "sales_ledger")
     return table
 
 
@@ -63,44 +63,44 @@ def scoped_payments(spark: SparkSession, path: str) -> DataFrame:
 
 
 def filter_sales(spark: SparkSession, path: str) -> DataFrame:
-    rows = filters.filter_sales(_ledger(spark, path), NO_FILTER)
+    rows = filters.filter_sales(filtered_ledger(spark, path), NO_FILTER)
     return rows.select(*filters.FILTER_KEY_COLUMNS, *[c for c in rows.columns if c not in filters.FILTER_KEY_COLUMNS])
 
 
 def filter_recent(spark: SparkSession, path: str) -> DataFrame:
-    return filters.filter_recent(_ledger(spark, path), "90", DEFAULT_AS_OF).select("id", "sale_date")
+    return filters.filter_recent(filtered_ledger(spark, path), "90", DEFAULT_AS_OF).select("id", "sale_date")
 
 
 def search_customers(spark: SparkSession, path: str) -> DataFrame:
-    return filters.search_customers(_ledger(spark, path), "9").select("id", "customer_name", "customer_phone")
+    return filters.search_customers(filtered_ledger(spark, path), "9").select("id", "customer_name", "customer_phone")
 
 
 def open_balances(spark: SparkSession, path: str) -> DataFrame:
-    return filters.open_balances(_ledger(spark, path)).select("id", "outstanding", "payment_status")
+    return filters.open_balances(filtered_ledger(spark, path)).select("id", "outstanding", "payment_status")
 
 
 def kpis(spark: SparkSession, path: str) -> DataFrame:
-    return reports.kpis(_ledger(spark, path))
+    return reports.kpis(filtered_ledger(spark, path))
 
 
 def list_totals(spark: SparkSession, path: str) -> DataFrame:
-    return reports.list_totals(_ledger(spark, path))
+    return reports.list_totals(filtered_ledger(spark, path))
 
 
 def leaderboard(spark: SparkSession, path: str) -> DataFrame:
-    return reports.leaderboard(_ledger(spark, path))
+    return reports.leaderboard(filtered_ledger(spark, path))
 
 
 def leaderboard_rank(spark: SparkSession, path: str) -> DataFrame:
-    return reports.leaderboard_rank(_ledger(spark, path))
+    return reports.leaderboard_rank(filtered_ledger(spark, path))
 
 
 def relative_to_leader(spark: SparkSession, path: str) -> DataFrame:
-    return reports.relative_to_leader(reports.leaderboard(_ledger(spark, path)))
+    return reports.relative_to_leader(reports.leaderboard(filtered_ledger(spark, path)))
 
 
 def by_product(spark: SparkSession, path: str) -> DataFrame:
-    return reports.by_product(_ledger(spark, path))
+    return reports.by_product(filtered_ledger(spark, path))
 
 
 def by_mode(spark: SparkSession, path: str) -> DataFrame:
@@ -124,67 +124,67 @@ def trend_statistics(spark: SparkSession, path: str) -> DataFrame:
 
 
 def by_source(spark: SparkSession, path: str) -> DataFrame:
-    return reports.by_source(_ledger(spark, path))
+    return reports.by_source(filtered_ledger(spark, path))
 
 
 def source_share(spark: SparkSession, path: str) -> DataFrame:
-    return reports.source_share(_ledger(spark, path))
+    return reports.source_share(filtered_ledger(spark, path))
 
 
 def by_profession(spark: SparkSession, path: str) -> DataFrame:
-    return reports.by_profession(_ledger(spark, path))
+    return reports.by_profession(filtered_ledger(spark, path))
 
 
 def by_gender(spark: SparkSession, path: str) -> DataFrame:
-    return reports.by_gender(_ledger(spark, path))
+    return reports.by_gender(filtered_ledger(spark, path))
 
 
 def known_gender_summary(spark: SparkSession, path: str) -> DataFrame:
-    return reports.known_gender_summary(_ledger(spark, path))
+    return reports.known_gender_summary(filtered_ledger(spark, path))
 
 
 def collection_rate(spark: SparkSession, path: str) -> DataFrame:
-    return reports.collection_rate(reports.kpis(_ledger(spark, path)))
+    return reports.collection_rate(reports.kpis(filtered_ledger(spark, path)))
 
 
 def profile_coverage(spark: SparkSession, path: str) -> DataFrame:
-    return reports.profile_coverage(_ledger(spark, path))
+    return reports.profile_coverage(filtered_ledger(spark, path))
 
 
 def status_summary(spark: SparkSession, path: str) -> DataFrame:
-    return reports.status_summary(_ledger(spark, path))
+    return reports.status_summary(filtered_ledger(spark, path))
 
 
 def salesperson_products(spark: SparkSession, path: str, salesperson_id: int = 1) -> DataFrame:
-    return reports.salesperson_products(_ledger(spark, path, NO_FILTER.with_salesperson(salesperson_id)))
+    return reports.salesperson_products(filtered_ledger(spark, path, NO_FILTER.with_salesperson(salesperson_id)))
 
 
 def salesperson_statuses(spark: SparkSession, path: str, salesperson_id: int = 1) -> DataFrame:
-    return reports.salesperson_statuses(_ledger(spark, path, NO_FILTER.with_salesperson(salesperson_id)))
+    return reports.salesperson_statuses(filtered_ledger(spark, path, NO_FILTER.with_salesperson(salesperson_id)))
 
 
 def salesperson_recent(spark: SparkSession, path: str) -> DataFrame:
-    return listing.salesperson_recent(_ledger(spark, path))
+    return listing.salesperson_recent(filtered_ledger(spark, path))
 
 
 def sales_page(spark: SparkSession, path: str) -> DataFrame:
-    return listing.sales_page(_ledger(spark, path)).select("position", "id")
+    return listing.sales_page(filtered_ledger(spark, path)).select("position", "id")
 
 
 def page_bounds(spark: SparkSession, path: str) -> DataFrame:
-    return listing.page_bounds(reports.list_totals(_ledger(spark, path)))
+    return listing.page_bounds(reports.list_totals(filtered_ledger(spark, path)))
 
 
 def top_outstanding(spark: SparkSession, path: str) -> DataFrame:
-    return listing.top_outstanding(_ledger(spark, path))
+    return listing.top_outstanding(filtered_ledger(spark, path))
 
 
 def collections_worklist(spark: SparkSession, path: str) -> DataFrame:
-    return listing.collections_worklist(_ledger(spark, path))
+    return listing.collections_worklist(filtered_ledger(spark, path))
 
 
 def worklist_totals(spark: SparkSession, path: str) -> DataFrame:
-    return listing.worklist_totals(listing.collections_worklist(_ledger(spark, path)))
+    return listing.worklist_totals(listing.collections_worklist(filtered_ledger(spark, path)))
 
 
 def active_options(spark: SparkSession, path: str) -> DataFrame:
@@ -241,7 +241,7 @@ def ingest_sales(spark: SparkSession, path: str, now: dt.datetime = DEFAULT_NOW)
 def admit_payments(spark: SparkSession, path: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
     """Decide payment requests and append the accepted ones as payments."""
     t = Tables(spark, path)
-    decided, _ = write_table(changes.admit_payments(_requests(spark, path), _ledger(spark, path), now),
+    decided, _ = write_table(changes.admit_payments(_requests(spark, path), filtered_ledger(spark, path), now),
                              spark, "payment_decisions")
     write_table(changes.admitted_payments(decided, _requests(spark, path), t.payments, now), spark,
                 "admitted_payments")
@@ -284,11 +284,11 @@ def soft_delete_sales(spark: SparkSession, path: str, now: dt.datetime = DEFAULT
 
 def sale_detail(spark: SparkSession, path: str) -> DataFrame:
     t = Tables(spark, path)
-    return customers.sale_detail(_ledger(spark, path), ledger.live_payments(t.raw("payments")), t.sale_audit)
+    return customers.sale_detail(filtered_ledger(spark, path), ledger.live_payments(t.raw("payments")), t.sale_audit)
 
 
 def autofill_customer(spark: SparkSession, path: str) -> DataFrame:
-    return customers.autofill_customer(_requests(spark, path), _ledger(spark, path))
+    return customers.autofill_customer(_requests(spark, path), filtered_ledger(spark, path))
 
 
 def product_catalog(spark: SparkSession, path: str) -> DataFrame:
@@ -396,11 +396,11 @@ def check_integrity(spark: SparkSession, path: str) -> DataFrame:
 
 def export_csv(spark: SparkSession, path: str) -> DataFrame:
     """Write the whole ledger as CSV under the work folder and return its lines."""
-    return export.export_csv(_ledger(spark, path), scratch_path(spark, "sales-log.csv"))
+    return export.export_csv(filtered_ledger(spark, path), scratch_path(spark, "sales-log.csv"))
 
 
 def formatted_ledger(spark: SparkSession, path: str) -> DataFrame:
-    led = _ledger(spark, path)
+    led = filtered_ledger(spark, path)
     return led.select(
         "id",
         display.rupees(F.col("sale_price")).alias("price_text"),

@@ -24,7 +24,7 @@ D = decimal.Decimal
 @pytest.fixture(scope="module")
 def book(spark, medium):
     t = Tables(spark, medium)
-    return t, jobs._ledger(spark, medium)
+    return t, jobs.filtered_ledger(spark, medium)
 
 
 def test_partial_phone_search_matches_brute_force(spark, medium, book):

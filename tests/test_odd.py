@@ -28,7 +28,7 @@ def test_job_runs_on_odd_tables(spark, name):
 
 
 def test_ledger_laws_on_odd_tables(spark):
-    rows = jobs._ledger(spark, odd_dir()).collect()
+    rows = jobs.filtered_ledger(spark, odd_dir()).collect()
     ids = [r.id for r in rows]
     assert len(ids) == len(set(ids))
     for r in rows:

@@ -23,7 +23,7 @@ def sales_scan(text: str) -> str:
 
 def test_date_and_id_filters_reach_the_sales_scan(spark, small):
     flt = SalesFilter.parse({"from": "2024-01-01", "to": "2024-12-31", "product_id": "3"})
-    scan = sales_scan(plan(reports.kpis(jobs._ledger(spark, small, flt))))
+    scan = sales_scan(plan(reports.kpis(jobs.filtered_ledger(spark, small, flt))))
     pushed = [line for line in scan.splitlines() if line.startswith("PushedFilters")][0]
     assert "GreaterThanOrEqual(sale_date,2024-01-01)" in pushed
     assert "EqualTo(product_id,3)" in pushed
@@ -31,31 +31,31 @@ def test_date_and_id_filters_reach_the_sales_scan(spark, small):
 
 
 def test_kpis_read_only_needed_columns(spark, small):
-    scan = sales_scan(plan(reports.kpis(jobs._ledger(spark, small))))
+    scan = sales_scan(plan(reports.kpis(jobs.filtered_ledger(spark, small))))
     read_schema = [line for line in scan.splitlines() if line.startswith("ReadSchema")][0]
     for unused in ("notes", "customer_email", "city", "customer_name"):
         assert unused not in read_schema
 
 
 def test_report_path_has_no_python(spark, small):
-    for df in (reports.leaderboard(jobs._ledger(spark, small)), jobs.dashboard_summary(spark, small)):
+    for df in (reports.leaderboard(jobs.filtered_ledger(spark, small)), jobs.dashboard_summary(spark, small)):
         text = plan(df)
         assert "Python" not in text and "ArrowEval" not in text
 
 
 def test_dimensions_are_broadcast(spark, small):
-    text = plan(reports.leaderboard(jobs._ledger(spark, small)))
+    text = plan(reports.leaderboard(jobs.filtered_ledger(spark, small)))
     assert "BroadcastHashJoin" in text or "BroadcastExchange" in text
 
 
 def test_top_k_per_salesperson_limits_before_shuffle(spark, small):
-    df = listing.salesperson_recent(jobs._ledger(spark, small))
+    df = listing.salesperson_recent(jobs.filtered_ledger(spark, small))
     df.collect()
     assert "WindowGroupLimit" in df._jdf.queryExecution().executedPlan().toString() or \
         "WindowGroupLimit" in df._jdf.queryExecution().optimizedPlan().toString()
 
 
 def test_page_is_a_top_k_not_a_full_sort(spark, small):
-    df = listing.sales_page(jobs._ledger(spark, small), page=2, limit=20)
+    df = listing.sales_page(jobs.filtered_ledger(spark, small), page=2, limit=20)
     assert "TakeOrderedAndProject" in df._jdf.queryExecution().sparkPlan().toString()
     assert [r.position for r in df.orderBy("position").collect()] == list(range(21, 41))

@@ -121,6 +121,10 @@ class SalesFilter:
             cond = cond & customer_match(self.q)
         return cond
 
+    def narrows_sales(self) -> bool:
+        """Whether any predicate on stored sale columns is set."""
+        return any(v is not None for v in (self.date_from, self.date_to, self.product_id, self.salesperson_id, self.q))
+
     def condition(self) -> Column:
         cond = self.sale_condition()
         if self.status is not None:

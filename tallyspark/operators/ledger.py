@@ -11,7 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .joins import bounded_broadcast
+from .joins import bounded_broadcast, is_small
+
+# Selected sales whose ids may be shipped to every task to prune payments.
+PRUNE_ID_LIMIT = 5_000_000
 
 LEDGER_COLUMNS = (
     "id", "customer_name", "customer_phone", "customer_email", "product_id",
@@ -79,8 +82,21 @@ def named_sales(sales: DataFrame, products: DataFrame, salespeople: DataFrame) -
     )
 
 
-def sales_ledger(sales: DataFrame, payments: DataFrame, products: DataFrame, salespeople: DataFrame) -> DataFrame:
-    """One row per live sale with names, collected, balance, status and last payment."""
+def sales_ledger(sales: DataFrame, payments: DataFrame, products: DataFrame, salespeople: DataFrame,
+                 sale_filter: Column | None = None) -> DataFrame:
+    """One row per live sale with names, collected, balance, status and last payment.
+
+    ``sale_filter`` is a condition on stored sale columns (date range,
+    product, salesperson, customer).  It is applied to the sales scan, and
+    when the selected sales are few enough their ids are broadcast to drop
+    other sales' payments before de-duplication and the rollup, so a narrow
+    report does not aggregate every payment.
+    """
+    if sale_filter is not None:
+        sales = sales.where(sale_filter)
+        ids = live_rows(sales).select(F.col("id").alias("_keep_id"))
+        if is_small(ids, PRUNE_ID_LIMIT):
+            payments = payments.join(F.broadcast(ids), F.col("sale_id") == F.col("_keep_id"), "left_semi")
     rollup = payment_rollup(payments).withColumnRenamed("sale_id", "_sale_id")
     joined = named_sales(sales, products, salespeople).join(
         rollup, F.col("id") == F.col("_sale_id"), "left"

@@ -238,6 +238,102 @@ def salesperson_statuses(ledger: DataFrame) -> DataFrame:
     )
 
 
+
+# ------------------------------------------------------------ fused panels
+#
+# The dashboard needs six breakdowns of the same ledger.  Grouping sets
+# compute them in one aggregation: the ledger is read once, each row is
+# expanded to one copy per panel, partially aggregated per partition and
+# shuffled once.  Each panel is then a filter on the grouping id.
+
+_PANEL_SETS = {
+    "salesperson": ("salesperson_id", "salesperson_name"),
+    "product": ("product_id", "product_name"),
+    "source": ("source",),
+    "profession": ("profession",),
+    "gender": ("gender",),
+    "status": ("payment_status",),
+}
+_PANEL_KEYS = tuple(dict.fromkeys(k for keys in _PANEL_SETS.values() for k in keys))
+
+
+def _grouping_id(keys: tuple[str, ...]) -> int:
+    """The grouping id Spark assigns to a set: a 1 bit per key left out."""
+    n = len(_PANEL_KEYS)
+    return sum(1 << (n - 1 - i) for i, k in enumerate(_PANEL_KEYS) if k not in keys)
+
+
+def panel_rollup(ledger: DataFrame) -> DataFrame:
+    """All six ledger breakdowns in one grouping-sets aggregation."""
+    base = ledger.select(
+        "salesperson_id", "salesperson_name", "product_id", "product_name",
+        _bucket("source"), _bucket("profession"), _bucket("gender"), "payment_status",
+        "sale_price", "collected", "outstanding", "age",
+    )
+    return base.groupingSets([list(k) for k in _PANEL_SETS.values()], *_PANEL_KEYS).agg(
+        F.count(F.lit(1)).alias("sale_count"),
+        F.sum("sale_price").alias("expected"),
+        F.sum("collected").alias("collected"),
+        F.sum("outstanding").alias("outstanding"),
+        F.sum("age").alias("_age_sum"),
+        F.count("age").alias("_age_n"),
+        F.grouping_id().alias("_gid"),
+    )
+
+
+def _panel(rollup: DataFrame, name: str) -> DataFrame:
+    return rollup.where(F.col("_gid") == _grouping_id(_PANEL_SETS[name]))
+
+
+def panels_from_rollup(rollup: DataFrame) -> dict[str, DataFrame]:
+    """The leaderboard and the product, source, profession, gender and status
+    panels, each with the same columns as its direct form."""
+    people = _panel(rollup, "salesperson")
+    products = _panel(rollup, "product")
+    sources = _panel(rollup, "source")
+    professions = _panel(rollup, "profession")
+    genders = _panel(rollup, "gender")
+    return {
+        "leaderboard": people.select(
+            _position(F.desc("collected"), F.asc("salesperson_id")).alias("position"),
+            "salesperson_id", "salesperson_name", "sale_count", "expected", "collected", "outstanding",
+            div_half_up(F.col("expected"), F.col("sale_count"), 2, AVG_TICKET).alias("avg_ticket"),
+        ),
+        "by_product": products.select(
+            _position(F.desc("collected"), F.asc("product_id")).alias("position"),
+            "product_id", "product_name", "sale_count", "expected", "collected", "outstanding",
+        ),
+        "by_source": sources.select(
+            _position(F.desc("collected"), F.desc("sale_count"), F.asc("source")).alias("position"),
+            "source", "sale_count", "expected", "collected",
+        ),
+        "by_profession": professions.select(
+            _position(F.desc("sale_count"), F.asc("profession")).alias("position"),
+            "profession", "sale_count", "collected",
+        ),
+        "by_gender": genders.select(
+            _position(F.desc("sale_count"), F.asc("gender")).alias("position"),
+            "gender", "sale_count", div_half_up(F.col("_age_sum"), F.col("_age_n"), 1, AVG_AGE).alias("avg_age"),
+        ),
+        "status": _panel(rollup, "status").select("payment_status", "sale_count", "collected", "outstanding"),
+    }
+
+
+def payment_panels(payments: DataFrame) -> dict[str, DataFrame]:
+    """The mode breakdown and the daily series in one grouping-sets aggregation."""
+    rollup = payments.groupingSets([["mode"], ["paid_on"]], "mode", "paid_on").agg(
+        F.count(F.lit(1)).alias("payment_count"), F.sum("amount").alias("collected"),
+        F.grouping_id().alias("_gid"),
+    )
+    modes = rollup.where(F.col("_gid") == 1)
+    days = rollup.where(F.col("_gid") == 2)
+    return {
+        "by_mode": modes.select(
+            _position(F.desc("collected"), F.asc("mode")).alias("position"), "mode", "payment_count", "collected"
+        ),
+        "daily": days.select(F.col("paid_on").alias("date"), "collected", "payment_count"),
+    }
+
 # Oracles for the panels, in DuckDB SQL over the stored tables with no
 # filter.  Rounding is done on integer cents so both engines agree exactly.
 _WITH_LEDGER = "with ledger as (" + SALES_LEDGER_SQL + ")"

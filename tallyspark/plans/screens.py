@@ -53,16 +53,18 @@ def dashboard_summary(spark: SparkSession, sales, payments, products, salespeopl
     led = narrow_ledger(spark, sales, payments, products, salespeople, flt)
     scoped = ledger_ops.scoped_payments(payments, led)
     kpi = reports.kpis(led).select(F.struct("*").alias("kpis"))
+    fused = reports.panels_from_rollup(reports.panel_rollup(led))
+    pay = reports.payment_panels(scoped)
     panels = [
         kpi,
-        _nested(reports.leaderboard(led), "leaderboard", [F.col("position")]),
-        _nested(reports.by_product(led), "by_product", [F.col("position")]),
-        _nested(reports.by_mode(scoped), "by_mode", [F.col("position")]),
-        _nested(reports.daily_collections(scoped), "trend", [F.col("date")]),
+        _nested(fused["leaderboard"], "leaderboard", [F.col("position")]),
+        _nested(fused["by_product"], "by_product", [F.col("position")]),
+        _nested(pay["by_mode"], "by_mode", [F.col("position")]),
+        _nested(pay["daily"], "trend", [F.col("date")]),
         _nested(listing.top_outstanding(led), "top_outstanding", [F.col("position")]),
-        _nested(reports.by_source(led), "by_source", [F.col("position")]),
-        _nested(reports.by_profession(led), "by_profession", [F.col("position")]),
-        _nested(reports.by_gender(led), "by_gender", [F.col("position")]),
+        _nested(fused["by_source"], "by_source", [F.col("position")]),
+        _nested(fused["by_profession"], "by_profession", [F.col("position")]),
+        _nested(fused["by_gender"], "by_gender", [F.col("position")]),
     ]
     return _one_row(panels).select(F.lit(repr(flt)).alias("filter"), "*")
 

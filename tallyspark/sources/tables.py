@@ -42,11 +42,21 @@ def check_schema(actual: T.StructType, expected: T.StructType, name: str) -> Non
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
 
 
+_CHECKED: dict[tuple[str, float, str], bool] = {}
+
+
 def read_table(spark: SparkSession, folder: str, name: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read one table with its declared schema, failing on any mismatch."""
+    """Read one table with its declared schema, failing on any mismatch.
+
+    The stored schema is compared once per path and modification time.
+    """
     schema = schema or schemas.TABLES[name]
     path = table_path(folder, name)
-    check_schema(spark.read.parquet(path).schema, schema, name)
+    stamp = os.path.getmtime(path) if os.path.exists(path) else 0.0
+    key = (path, stamp, schema.json())
+    if key not in _CHECKED:
+        check_schema(spark.read.parquet(path).schema, schema, name)
+        _CHECKED[key] = True
     return spark.read.schema(schema).parquet(path)
 
 

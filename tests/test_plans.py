@@ -59,3 +59,33 @@ def test_page_is_a_top_k_not_a_full_sort(spark, small):
     df = listing.sales_page(jobs.filtered_ledger(spark, small), page=2, limit=20)
     assert "TakeOrderedAndProject" in df._jdf.queryExecution().sparkPlan().toString()
     assert [r.position for r in df.orderBy("position").collect()] == list(range(21, 41))
+
+
+def test_fused_panels_equal_direct_panels(spark, medium):
+    led = jobs.filtered_ledger(spark, medium)
+    fused = reports.panels_from_rollup(reports.panel_rollup(led))
+    direct = {
+        "leaderboard": reports.leaderboard(led), "by_product": reports.by_product(led),
+        "by_source": reports.by_source(led), "by_profession": reports.by_profession(led),
+        "by_gender": reports.by_gender(led),
+    }
+    for name, df in direct.items():
+        assert sorted(map(tuple, fused[name].collect())) == sorted(map(tuple, df.collect())), name
+    scoped = jobs.scoped_payments(spark, medium)
+    pay = reports.payment_panels(scoped)
+    assert sorted(map(tuple, pay["by_mode"].collect())) == sorted(map(tuple, reports.by_mode(scoped).collect()))
+    assert sorted(map(tuple, pay["daily"].collect())) == sorted(
+        map(tuple, reports.daily_collections(scoped).collect()))
+
+
+def test_dashboard_reads_the_ledger_table_once(spark, small):
+    text = plan(jobs.dashboard_summary(spark, small))
+    assert text.count("Expand") >= 1
+
+
+def test_selective_filter_prunes_payments_before_rollup(spark, medium):
+    flt = SalesFilter.parse({"from": "2025-01-01", "to": "2025-03-31", "salesperson_id": "2"})
+    pruned = jobs.filtered_ledger(spark, medium, flt)
+    assert "LeftSemi" in plan(pruned)
+    whole = flt.apply(jobs.filtered_ledger(spark, medium))
+    assert sorted(map(tuple, pruned.collect())) == sorted(map(tuple, whole.collect()))

@@ -260,9 +260,10 @@ def _edits(spark: SparkSession, path: str) -> DataFrame:
 def apply_sale_edits(spark: SparkSession, path: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
     """Apply edit patches; write rejected patches and the edited sales."""
     decided = _edits(spark, path)
+    sales = Tables(spark, path).raw("course_sales")
     write_table(changes.patch_results(decided).where(~F.col("accepted")), spark, "rejected_edits")
-    edited, _ = write_table(changes.apply_sale_edits(decided, Tables(spark, path).raw("course_sales"), now),
-                            spark, "edited_sales")
+    edited, _ = write_table(changes.apply_sale_edits(decided, sales, now), spark, "edited_sales")
+    write_table(changes.sales_after_edits(sales, edited), spark, "course_sales")
     return edited
 
 
@@ -383,8 +384,11 @@ def last_logins(spark: SparkSession, path: str) -> DataFrame:
     """Stamp each account's latest successful sign-in and write the users table."""
     t = Tables(spark, path)
     labelled = lockouts.label_attempts(t.raw("login_attempts"))
-    updated, _ = write_table(access.last_logins(t.users, labelled), spark, "last_logins")
-    return updated
+    stamped, _ = write_table(access.last_logins(t.users, labelled), spark, "last_logins")
+    latest = stamped.select(F.col("id").alias("_lid"), F.col("last_login_at").alias("_last"))
+    write_table(t.users.join(latest, F.col("id") == F.col("_lid"), "left").withColumn(
+        "last_login_at", F.col("_last")).drop("_lid", "_last"), spark, "users")
+    return stamped
 
 
 # -------------------------------------------------------- quality and output

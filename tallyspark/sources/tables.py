@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .. import schemas
+from ..operators.joins import attach_row
 from ..session import scratch_path
 
 
@@ -95,6 +96,18 @@ class Tables:
         return self.course_sales.where(F.col("deleted_at").isNull())
 
 
+# Column each typed table is clustered by inside its files, so Parquet
+# row-group statistics let filters on that column skip data.
+CLUSTER_BY = {
+    "course_sales": ("sale_date", "id"),
+    "payments": ("sale_id", "id"),
+    "sale_audit": ("sale_id", "id"),
+    "sessions": ("uid", "session_id"),
+    "login_attempts": ("ip", "ts"),
+    "request_log": ("seq",),
+}
+
+
 def load_tables(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Read all ten tables with explicit schemas, drop identical repeats and
     write one typed Parquet table per source under ``target``.
@@ -106,13 +119,15 @@ def load_tables(spark: SparkSession, source: str, target: str) -> DataFrame:
     for name, schema in schemas.TABLES.items():
         raw = read_table(spark, source, name, schema)
         kept = raw.dropDuplicates() if name in schemas.COPIED_TABLES else raw
+        if name in CLUSTER_BY:
+            kept = kept.sortWithinPartitions(*CLUSTER_BY[name])
         out = os.path.join(target, name)
         kept.write.mode("errorifexists").parquet(out)
         written = spark.read.schema(schema).parquet(out)
         key = schema.fields[0].name
         row = (
-            written.agg(F.count(F.lit(1)).alias("rows_kept"), F.count_distinct(key).alias("keys"))
-            .crossJoin(raw.agg(F.count(F.lit(1)).alias("rows_read")))
+            attach_row(written.agg(F.count(F.lit(1)).alias("rows_kept"), F.count_distinct(key).alias("keys")),
+                       raw.agg(F.count(F.lit(1)).alias("rows_read")))
             .select(
                 F.lit(name).alias("table_name"),
                 "rows_read",

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions import display
-from .operators import (access, catalog, changes, customers, filters, intake, ledger, listing, lockouts,
-                        quality, reports, trend)
+from .operators import (access, catalog, changes, customers, filters, generate, intake, ledger, listing,
+                        lockouts, quality, reports, trend)
 from .operators.filters import NO_FILTER, SalesFilter
 from .operators.joins import attach_row
 from .plans import screens
@@ -430,3 +430,21 @@ def salesperson_drilldown(spark: SparkSession, path: str) -> DataFrame:
 def sales_list(spark: SparkSession, path: str) -> DataFrame:
     t = Tables(spark, path)
     return screens.sales_list(spark, t.raw("course_sales"), t.raw("payments"), t.products, t.salespeople)
+
+
+def generate_sales(spark: SparkSession, path: str, seed: int = 1) -> DataFrame:
+    """As many demo sales as are stored, in the demo mix, over the stored active
+    dimensions and ending on the last stored sale date; returns their ledger.
+
+    New ids continue after the stored ones; the stored tables are not changed.
+    """
+    t = Tables(spark, path)
+    stored = t.raw("course_sales").agg(
+        F.count(F.lit(1)).alias("n"), F.max("sale_date").alias("as_of"), F.max("id").alias("max_id")
+    ).first()
+    last_payment = t.raw("payments").agg(F.max("id")).first()[0] or 0
+    sales, payments = generate.generate_sales(
+        t.products, t.salespeople, stored["n"], seed, stored["as_of"] or DEFAULT_NOW.date(),
+        first_sale_id=(stored["max_id"] or 0) + 1, first_payment_id=last_payment + 1,
+    )
+    return ledger.sales_ledger(sales, payments, t.products, t.salespeople)

@@ -242,8 +242,11 @@ def ingest_sales(spark: SparkSession, path: str, now: dt.datetime = DEFAULT_NOW)
 def admit_payments(spark: SparkSession, path: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
     """Decide payment requests and append the accepted ones as payments."""
     t = Tables(spark, path)
-    decided, _ = write_table(changes.admit_payments(_requests(spark, path), filtered_ledger(spark, path), now),
-                             spark, "payment_decisions")
+    reqs = _requests(spark, path)
+    targets = reqs.where(F.col("kind") == "payment").select("target_id")
+    touched = ledger.sales_ledger(t.raw("course_sales"), t.raw("payments"), t.products, t.salespeople,
+                                  sale_ids=targets)
+    decided, _ = write_table(changes.admit_payments(reqs, touched, now), spark, "payment_decisions")
     write_table(changes.admitted_payments(decided, _requests(spark, path), t.payments, now), spark,
                 "admitted_payments")
     return decided

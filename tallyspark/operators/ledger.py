@@ -82,16 +82,32 @@ def named_sales(sales: DataFrame, products: DataFrame, salespeople: DataFrame) -
     )
 
 
+def restrict_to_ids(df: DataFrame, key: str, ids: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose ``key`` is among ``ids`` (one column of ids).
+
+    The ids are broadcast when they are few enough, so the large side is
+    filtered where it is scanned; otherwise the semi join shuffles.
+    """
+    keep = ids.select(F.col(ids.columns[0]).alias("_keep_id")).distinct()
+    side = F.broadcast(keep) if is_small(keep, PRUNE_ID_LIMIT) else keep
+    return df.join(side, F.col(key) == F.col("_keep_id"), "left_semi")
+
+
 def sales_ledger(sales: DataFrame, payments: DataFrame, products: DataFrame, salespeople: DataFrame,
-                 sale_filter: Column | None = None) -> DataFrame:
+                 sale_filter: Column | None = None, sale_ids: DataFrame | None = None) -> DataFrame:
     """One row per live sale with names, collected, balance, status and last payment.
 
     ``sale_filter`` is a condition on stored sale columns (date range,
     product, salesperson, customer).  It is applied to the sales scan, and
     when the selected sales are few enough their ids are broadcast to drop
     other sales' payments before de-duplication and the rollup, so a narrow
-    report does not aggregate every payment.
+    report does not aggregate every payment.  ``sale_ids`` (one column)
+    restricts the ledger to those sales the same way, for jobs that only
+    touch the sales named by a batch of requests.
     """
+    if sale_ids is not None:
+        sales = restrict_to_ids(sales, "id", sale_ids)
+        payments = restrict_to_ids(payments, "sale_id", sale_ids)
     if sale_filter is not None:
         sales = sales.where(sale_filter)
         ids = live_rows(sales).select(F.col("id").alias("_keep_id"))

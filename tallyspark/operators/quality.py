@@ -25,9 +25,17 @@ def _rows(df: DataFrame, table: str, rule: str, cond: Column) -> DataFrame:
 
 
 def _duplicate_keys(df: DataFrame, table: str) -> DataFrame:
+    """Keys carried by more than one distinct row.
+
+    Rows per key are counted first (a narrow aggregation); only the rare
+    keys that repeat are compared row by row, so whole rows are shuffled
+    for those keys alone.
+    """
     key = df.columns[0]
+    repeated = df.groupBy(key).count().where(F.col("count") > 1).select(F.col(key).alias("_dk"))
+    candidates = df.join(repeated, F.col(key).eqNullSafe(F.col("_dk")), "left_semi")
     return (
-        df.distinct().groupBy(key).count().where(F.col("count") > 1)
+        candidates.distinct().groupBy(key).count().where(F.col("count") > 1)
         .select(F.lit(table).alias("table_name"), F.lit("duplicate_key").alias("rule"),
                 F.col(key).cast("string").alias("row_key"))
     )
@@ -49,26 +57,48 @@ def _missing(df: DataFrame, table: str, rule: str, fk: str, parent: DataFrame) -
                  table, rule, F.lit(True))
 
 
+def _row_rules(df: DataFrame, table: str, rules: list[tuple[str, Column]]) -> DataFrame:
+    """All row-level rules of one table in a single scan: each row lists the
+    rules it breaks, and the list is exploded."""
+    key = df.columns[0]
+    broken = F.array_compact(F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(rule)) for rule, cond in rules]))
+    return df.select(F.col(key).cast("string").alias("row_key"), F.explode(broken).alias("rule")).select(
+        F.lit(table).alias("table_name"), "rule", "row_key"
+    )
+
+
+def _enum(column: str, allowed: tuple[str, ...]) -> Column:
+    return F.col(column).isNotNull() & ~F.col(column).isin(*allowed)
+
+
 def check_integrity(tables) -> DataFrame:
     """Every violated rule across products, salespeople, sales, payments,
-    audit, users and roles.  ``tables`` maps table names to raw frames."""
+    audit, users and roles.  ``tables`` maps table names to raw frames.
+
+    Row rules (not null, checks, vocabularies) take one scan per table;
+    uniqueness takes one aggregation per table; each foreign key is an anti
+    join against the parent's distinct ids.
+    """
     t = tables
+    extra = {
+        "products": [("price_nonneg", F.col("price") < 0)],
+        "course_sales": [
+            ("price_nonneg", F.col("sale_price") < 0),
+            ("gender_enum", _enum("gender", GENDERS)),
+            ("profession_enum", _enum("profession", PROFESSIONS)),
+            ("source_enum", _enum("source", SOURCES)),
+            ("age_range", F.col("age").isNotNull() & ~F.col("age").between(*AGE_RANGE)),
+        ],
+        "payments": [("amount_positive", F.col("amount") <= 0), ("mode_enum", _enum("mode", PAYMENT_MODES))],
+    }
     parts: list[DataFrame] = []
     for name, cols in REQUIRED_COLUMNS.items():
         df = t[name]
-        parts.append(_rows(df, name, "not_null", reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols])))
+        null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols])
+        parts.append(_row_rules(df, name, [("not_null", null)] + extra.get(name, [])))
         parts.append(_duplicate_keys(df, name))
     sales, payments = t["course_sales"], t["payments"]
     parts += [
-        _rows(t["products"], "products", "price_nonneg", F.col("price") < 0),
-        _rows(sales, "course_sales", "price_nonneg", F.col("sale_price") < 0),
-        _rows(payments, "payments", "amount_positive", F.col("amount") <= 0),
-        _rows(payments, "payments", "mode_enum", F.col("mode").isNotNull() & ~F.col("mode").isin(*PAYMENT_MODES)),
-        _rows(sales, "course_sales", "gender_enum", F.col("gender").isNotNull() & ~F.col("gender").isin(*GENDERS)),
-        _rows(sales, "course_sales", "profession_enum",
-              F.col("profession").isNotNull() & ~F.col("profession").isin(*PROFESSIONS)),
-        _rows(sales, "course_sales", "source_enum", F.col("source").isNotNull() & ~F.col("source").isin(*SOURCES)),
-        _rows(sales, "course_sales", "age_range", F.col("age").isNotNull() & ~F.col("age").between(*AGE_RANGE)),
         _repeated_names(t["products"], "products", "name_unique", F.col("name")),
         _repeated_names(t["salespeople"], "salespeople", "name_unique", F.col("name")),
         _repeated_names(t["users"], "users", "username_unique", F.lower("username")),

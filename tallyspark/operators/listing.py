@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
@@ -112,10 +111,6 @@ def salesperson_recent(ledger: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def page_count(total: int, limit: Any = None) -> int:
-    return max(1, math.ceil(total / page_size(limit)))
-
-
 # Oracles for the list and worklist jobs with no filter, in DuckDB SQL.
 _WITH_LEDGER = "with ledger as (" + SALES_LEDGER_SQL + ")"
 

@@ -39,11 +39,6 @@ LABEL_SCHEMA = T.StructType([
 ])
 
 
-def account_key(username):
-    """Column form of the per-account bucket key."""
-    return F.substring(F.lower(F.coalesce(username, F.lit(""))), 1, USERNAME_KEY_LENGTH)
-
-
 def with_islands(attempts: DataFrame) -> DataFrame:
     """Attempts with ``_island``: the start time of their run of attempts
     without a gap over ten minutes, per IP.

@@ -9,7 +9,6 @@ attempts, requests) are kept once per first-column value by ``distinct``.
 from __future__ import annotations
 
 import os
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,10 +90,6 @@ class Tables:
             return distinct(self.raw(name), name)
         raise AttributeError(name)
 
-    @cached_property
-    def live_sales(self) -> DataFrame:
-        return self.course_sales.where(F.col("deleted_at").isNull())
-
 
 # Column each typed table is clustered by inside its files, so Parquet
 # row-group statistics let filters on that column skip data.

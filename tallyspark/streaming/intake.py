@@ -31,9 +31,6 @@ DECISION_SCHEMA = T.StructType([
     T.StructField("reason", T.StringType()),
 ])
 
-OUTPUTS = ("decisions", "new_sales", "new_payments", "edited_sales", "deleted_sales", "audit")
-
-
 def _read_all(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
     if not os.path.isdir(folder) or not any(n.startswith("batch_id=") for n in os.listdir(folder)):
         return spark.createDataFrame([], schema)

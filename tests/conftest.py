@@ -6,14 +6,11 @@ import datetime as dt
 import decimal
 import math
 import os
-import sys
 import tempfile
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-from tallyspark.session import build_session  # noqa: E402
+from tallyspark.session import build_session
 
 
 def data_dir(scale: str) -> str:

@@ -10,7 +10,6 @@ import datetime as dt
 import decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from tallyspark.operators import listing, reports, trend
 from tallyspark.operators.filters import SalesFilter, open_balances

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.display import csv_cell
+from ..operators.ledger import SALES_LEDGER_SQL
 from ..operators.ordering import global_positions
 
 HEADER = ("Date", "Customer", "Phone", "Email", "Product", "Salesperson", "Sale Price", "Collected",
@@ -39,3 +40,21 @@ def export_csv(ledger: DataFrame, path: str) -> DataFrame:
     lines = csv_lines(ledger)
     lines.orderBy("line_no").select("line").write.mode("errorifexists").text(path)
     return lines
+
+
+# Oracle for the exported lines of the whole ledger, in DuckDB SQL.
+def _cell_sql(expr: str) -> str:
+    text = f"coalesce(cast({expr} as varchar), '')"
+    guarded = f"(case when regexp_matches({text}, '^[=+\\-@\\t\\r]') then '''' || {text} else {text} end)"
+    return (f"(case when regexp_matches({guarded}, '[\",\\n\\r]') "
+            f"then '\"' || replace({guarded}, '\"', '\"\"') || '\"' else {guarded} end)")
+
+
+EXPORT_CSV_SQL = (
+    "with ledger as (" + SALES_LEDGER_SQL
+    + "), lines as (select row_number() over (order by sale_date desc, id desc)::bigint as line_no, "
+    + " || ',' || ".join(_cell_sql(c if c not in ("sale_date", "last_paid_on") else f"strftime({c}, '%Y-%m-%d')")
+                         for c in CELLS)
+    + " as line from ledger) select 0::bigint as line_no, '" + ",".join(HEADER) + "' as line "
+    + "union all select line_no, line from lines"
+)

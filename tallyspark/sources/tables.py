@@ -156,3 +156,13 @@ def conform_schema(frames: list[DataFrame], schema: T.StructType = schemas.COURS
         frame = frame.to(schema)
         aligned = frame if aligned is None else aligned.unionByName(frame)
     return aligned
+
+
+# Oracle for the load counts, in DuckDB SQL.
+LOAD_TABLES_SQL = " union all ".join(
+    f"""select '{name}' as table_name, (select count(*) from {name})::bigint as rows_read,
+       (select count(*) from (select distinct * from {name}))::bigint as rows_kept,
+       ((select count(*) from (select distinct * from {name}))
+        - (select count(distinct {schema.fields[0].name}) from {name}))::bigint as key_repeats"""
+    for name, schema in schemas.TABLES.items()
+)

@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from tallyspark import jobs
-from tallyspark.operators import filters, ledger, listing, reports
+from tallyspark.operators import access, catalog, changes, filters, ledger, listing, quality, reports
+from tallyspark.sources import export, tables
 
 from .conftest import canonical_rows, duckdb_rows
 
@@ -46,6 +47,18 @@ CASES = {
     "top_outstanding": (jobs.top_outstanding, listing.TOP_OUTSTANDING_SQL),
     "collections_worklist": (jobs.collections_worklist, listing.COLLECTIONS_WORKLIST_SQL),
     "worklist_totals": (jobs.worklist_totals, listing.WORKLIST_TOTALS_SQL),
+    "check_integrity": (jobs.check_integrity, quality.CHECK_INTEGRITY_SQL),
+    "product_catalog": (jobs.product_catalog, catalog.PRODUCT_CATALOG_SQL),
+    "salesperson_roster": (jobs.salesperson_roster, catalog.SALESPERSON_ROSTER_SQL),
+    "off_list_sales": (jobs.off_list_sales, catalog.OFF_LIST_SALES_SQL),
+    "role_usage": (jobs.role_usage, access.ROLE_USAGE_SQL),
+    "effective_permissions": (jobs.effective_permissions, access.EFFECTIVE_PERMISSIONS_SQL),
+    "session_validity": (jobs.session_validity, access.SESSION_VALIDITY_SQL),
+    "account_directory": (jobs.account_directory, access.ACCOUNT_DIRECTORY_SQL),
+    "delete_unused_roles": (jobs.delete_unused_roles, access.DELETE_UNUSED_ROLES_SQL),
+    "soft_delete_sales": (jobs.soft_delete_sales, changes.SOFT_DELETE_SALES_SQL),
+    "load_tables": (jobs.load_tables, tables.LOAD_TABLES_SQL),
+    "export_csv": (jobs.export_csv, export.EXPORT_CSV_SQL),
 }
 
 

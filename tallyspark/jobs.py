@@ -289,7 +289,8 @@ def soft_delete_sales(spark: SparkSession, path: str, now: dt.datetime = DEFAULT
 
 def sale_detail(spark: SparkSession, path: str) -> DataFrame:
     t = Tables(spark, path)
-    return customers.sale_detail(filtered_ledger(spark, path), ledger.live_payments(t.raw("payments")), t.sale_audit)
+    return customers.sale_detail(filtered_ledger(spark, path), ledger.live_payments(t.raw("payments"), ("id", "sale_id", "amount", "mode", "paid_on", "reference")),
+                                 t.sale_audit)
 
 
 def autofill_customer(spark: SparkSession, path: str) -> DataFrame:

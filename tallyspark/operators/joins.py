@@ -40,7 +40,8 @@ def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Add the columns of a one-row frame (a global aggregate) to every row.
 
     The single row is broadcast and matched on a constant key, so the
-    result has exactly the rows of ``df``.
+    result has exactly the rows of ``df``; Spark plans it as a broadcast
+    nested-loop join against that one row, one comparison per row of ``df``.
     """
     return df.withColumn("_one", F.lit(1)).join(
         F.broadcast(one_row.withColumn("_one", F.lit(1))), "_one"

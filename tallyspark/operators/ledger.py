@@ -30,13 +30,19 @@ def live_rows(df: DataFrame) -> DataFrame:
     return df.where(F.col("deleted_at").isNull())
 
 
-def live_payments(payments: DataFrame) -> DataFrame:
-    """Counted payments: not deleted, each payment id once.
+PAYMENT_COLUMNS = ("id", "sale_id", "amount", "mode", "paid_on", "reference", "created_at")
+
+
+def live_payments(payments: DataFrame, columns: tuple[str, ...] = PAYMENT_COLUMNS) -> DataFrame:
+    """Counted payments: not deleted, each payment once, with ``columns``.
 
     The deletion filter runs before the de-duplication so it reaches the
-    Parquet scan; delivery copies are identical, so keying on ``id`` is exact.
+    Parquet scan.  Rows that share a payment id are identical delivery
+    copies, so a distinct over the needed columns is exact; it plans as a
+    hash aggregation with a map-side partial step (keying on ``id`` and
+    keeping the first of the other columns would need a sort aggregation).
     """
-    return live_rows(payments).dropDuplicates(["id"])
+    return live_rows(payments).select(*columns).distinct()
 
 
 def payment_rollup(payments: DataFrame) -> DataFrame:
@@ -46,7 +52,7 @@ def payment_rollup(payments: DataFrame) -> DataFrame:
     not the last row stored.  Partial aggregation runs before the shuffle,
     so a sale with very many payments does not overload one task.
     """
-    return live_payments(payments).groupBy("sale_id").agg(
+    return live_payments(payments, ("id", "sale_id", "amount", "mode", "paid_on")).groupBy("sale_id").agg(
         F.sum("amount").alias("collected"),
         F.count(F.lit(1)).alias("payment_count"),
         F.max("paid_on").alias("last_paid_on"),
@@ -154,9 +160,8 @@ def scoped_payments(payments: DataFrame, ledger: DataFrame) -> DataFrame:
     """
     ids = ledger.select(F.col("id").alias("_sale_id"))
     return (
-        live_payments(payments)
+        live_payments(payments, ("id", "sale_id", "amount", "mode", "paid_on"))
         .join(ids, F.col("sale_id") == F.col("_sale_id"), "left_semi")
-        .select("id", "sale_id", "amount", "mode", "paid_on")
     )
 
 

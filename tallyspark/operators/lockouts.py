@@ -133,8 +133,12 @@ def _label_sorted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def label_attempts(attempts: DataFrame) -> DataFrame:
-    """Each distinct attempt with its username and label."""
-    islands = with_islands(attempts.dropDuplicates(["attempt_id"]))
+    """Each distinct attempt with its username and label.
+
+    Delivery copies are identical rows, so a plain distinct drops them with
+    a hash aggregation.
+    """
+    islands = with_islands(attempts.distinct())
     ordered = islands.repartition("ip", "_island").sortWithinPartitions("ip", "_island", "_us", "attempt_id")
     schema = T.StructType(LABEL_SCHEMA.fields[:3] + [T.StructField("username", T.StringType())]
                           + LABEL_SCHEMA.fields[3:])

@@ -36,11 +36,11 @@ def parse_body(body: Column) -> tuple[Column, Column, Column]:
 def read_requests(request_log: DataFrame) -> DataFrame:
     """One row per distinct ``seq`` with parsed fields and malformed flag.
 
-    Redelivered copies share their ``seq`` and are identical, so the
-    de-duplication is keyed on ``seq`` alone.
+    Redelivered copies share their ``seq`` and are identical, so a plain
+    distinct drops them exactly, with a hash aggregation.
     """
     fields, malformed, reason = parse_body(F.col("body"))
-    return request_log.dropDuplicates(["seq"]).select(
+    return request_log.distinct().select(
         "seq", "received_at", "kind", "target_id",
         fields.alias("fields"), malformed.alias("malformed"), reason.alias("reason"),
     )

@@ -64,11 +64,11 @@ def distinct(df: DataFrame, name: str) -> DataFrame:
     """Keep delivery copies once.
 
     For the copied tables rows equal in the first column are identical, so
-    keying the de-duplication on that column is exact and shuffles only a
-    narrow key; map-side partial aggregation drops copies early.
+    a distinct over the whole row is exact; it runs as a hash aggregation
+    whose map-side partial step drops copies before the shuffle.
     """
     if name in schemas.COPIED_TABLES:
-        return df.dropDuplicates([df.columns[0]])
+        return df.distinct()
     return df
 
 

@@ -29,7 +29,7 @@ DEFAULT_AS_OF = dt.date(2026, 12, 31)
 
 
 def filtered_ledger(spark: SparkSession, path: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
-    t = Tables(spark, path)
+    t = Tables(spark, path, sale_months=flt.sale_months())
     narrowing = flt.sale_condition() if flt.narrows_sales() else None
     full = ledger.sales_ledger(t.raw("course_sales"), t.raw("payments"), t.products, t.salespeople, narrowing)
     return flt.apply(full)

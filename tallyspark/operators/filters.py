@@ -121,6 +121,14 @@ class SalesFilter:
             cond = cond & customer_match(self.q)
         return cond
 
+    def sale_months(self) -> tuple[str | None, str | None] | None:
+        """The yyyy-MM range the date bounds fall in, for month-partitioned sales."""
+        if self.date_from is None and self.date_to is None:
+            return None
+        first = self.date_from.strftime("%Y-%m") if self.date_from else None
+        last = self.date_to.strftime("%Y-%m") if self.date_to else None
+        return first, last
+
     def narrows_sales(self) -> bool:
         """Whether any predicate on stored sale columns is set."""
         return any(v is not None for v in (self.date_from, self.date_to, self.product_id, self.salesperson_id, self.q))

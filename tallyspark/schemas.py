@@ -181,3 +181,9 @@ PAGE_KEYS = (
 )
 
 NOT_RECORDED = "Not recorded"
+
+# Directory partitioning of the typed tables: table -> (partition column,
+# the stored date column it is derived from).  Sales are split by sale month
+# (text yyyy-MM), so a sale-date range reads only its months.
+LAYOUT_PARTITIONS = {"course_sales": ("sale_month", "sale_date")}
+MONTH_FORMAT = "yyyy-MM"

@@ -45,19 +45,44 @@ def check_schema(actual: T.StructType, expected: T.StructType, name: str) -> Non
 _CHECKED: dict[tuple[str, float, str], bool] = {}
 
 
-def read_table(spark: SparkSession, folder: str, name: str, schema: T.StructType | None = None) -> DataFrame:
+def partition_column(path: str, name: str) -> str | None:
+    """The layout's partition column when the table folder is partitioned."""
+    layout = schemas.LAYOUT_PARTITIONS.get(name)
+    if layout and os.path.isdir(path) and any(n.startswith(layout[0] + "=") for n in os.listdir(path)):
+        return layout[0]
+    return None
+
+
+def read_table(spark: SparkSession, folder: str, name: str, schema: T.StructType | None = None,
+               months: tuple[str | None, str | None] | None = None) -> DataFrame:
     """Read one table with its declared schema, failing on any mismatch.
 
-    The stored schema is compared once per path and modification time.
+    The stored schema is compared once per path and modification time.  A
+    table written in the partitioned layout is read through its partition
+    column; ``months`` (first and last yyyy-MM, either may be None) then
+    limits the read to those month directories before the column is dropped.
     """
     schema = schema or schemas.TABLES[name]
     path = table_path(folder, name)
+    part = partition_column(path, name)
     stamp = os.path.getmtime(path) if os.path.exists(path) else 0.0
     key = (path, stamp, schema.json())
     if key not in _CHECKED:
-        check_schema(spark.read.parquet(path).schema, schema, name)
+        stored = spark.read.parquet(path).schema
+        if part:
+            stored = T.StructType([f for f in stored.fields if f.name != part])
+        check_schema(stored, schema, name)
         _CHECKED[key] = True
-    return spark.read.schema(schema).parquet(path)
+    if not part:
+        return spark.read.schema(schema).parquet(path)
+    df = spark.read.schema(T.StructType(schema.fields + [T.StructField(part, T.StringType())])).parquet(path)
+    if months is not None:
+        first, last = months
+        if first is not None:
+            df = df.where(F.col(part) >= F.lit(first))
+        if last is not None:
+            df = df.where(F.col(part) <= F.lit(last))
+    return df.drop(part)
 
 
 def distinct(df: DataFrame, name: str) -> DataFrame:
@@ -75,14 +100,16 @@ def distinct(df: DataFrame, name: str) -> DataFrame:
 class Tables:
     """Lazily read tables of one folder, each with its declared schema."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, sale_months: tuple[str | None, str | None] | None = None):
         self.spark = spark
         self.folder = folder
+        self.sale_months = sale_months
         self._frames: dict[str, DataFrame] = {}
 
     def raw(self, name: str) -> DataFrame:
         if name not in self._frames:
-            self._frames[name] = read_table(self.spark, self.folder, name)
+            months = self.sale_months if name == "course_sales" else None
+            self._frames[name] = read_table(self.spark, self.folder, name, months=months)
         return self._frames[name]
 
     def __getattr__(self, name: str) -> DataFrame:
@@ -114,11 +141,23 @@ def load_tables(spark: SparkSession, source: str, target: str) -> DataFrame:
     for name, schema in schemas.TABLES.items():
         raw = read_table(spark, source, name, schema)
         kept = raw.dropDuplicates() if name in schemas.COPIED_TABLES else raw
-        if name in CLUSTER_BY:
-            kept = kept.sortWithinPartitions(*CLUSTER_BY[name])
         out = os.path.join(target, name)
-        kept.write.mode("errorifexists").parquet(out)
-        written = spark.read.schema(schema).parquet(out)
+        writer = kept
+        layout = schemas.LAYOUT_PARTITIONS.get(name)
+        if layout:
+            column, source_column = layout
+            # Range partitioning on (date, id) gives each writer a contiguous,
+            # row-balanced slice, so a month with many sales is split over
+            # several tasks and each task writes into only a few months.
+            writer = writer.repartitionByRange(F.col(source_column), F.col("id")).sortWithinPartitions(
+                *CLUSTER_BY.get(name, ()))
+            writer = writer.withColumn(column, F.date_format(F.col(source_column), schemas.MONTH_FORMAT))
+            writer.write.mode("errorifexists").partitionBy(column).parquet(out)
+        else:
+            if name in CLUSTER_BY:
+                writer = writer.sortWithinPartitions(*CLUSTER_BY[name])
+            writer.write.mode("errorifexists").parquet(out)
+        written = read_table(spark, target, name, schema)
         key = schema.fields[0].name
         row = (
             attach_row(written.agg(F.count(F.lit(1)).alias("rows_kept"), F.count_distinct(key).alias("keys")),

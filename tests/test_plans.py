@@ -89,3 +89,19 @@ def test_selective_filter_prunes_payments_before_rollup(spark, medium):
     assert "LeftSemi" in plan(pruned)
     whole = flt.apply(jobs.filtered_ledger(spark, medium))
     assert sorted(map(tuple, pruned.collect())) == sorted(map(tuple, whole.collect()))
+
+
+def test_month_layout_prunes_directories(spark, small):
+    from tallyspark.session import scratch_path
+    from tallyspark.sources.tables import load_tables
+
+    typed = scratch_path(spark, "typed-test")
+    load_tables(spark, small, typed).collect()
+    assert any(n.startswith("sale_month=") for n in __import__("os").listdir(typed + "/course_sales"))
+    flt = SalesFilter.parse({"from": "2024-02-10", "to": "2024-04-20"})
+    pruned = jobs.filtered_ledger(spark, typed, flt)
+    text = plan(pruned)
+    assert "PartitionFilters: [isnotnull(sale_month" in text and "2024-02" in text and "2024-04" in text
+    direct = jobs.filtered_ledger(spark, small, flt)
+    assert sorted(map(tuple, pruned.collect())) == sorted(map(tuple, direct.collect()))
+    assert sorted(map(tuple, jobs.kpis(spark, typed).collect())) == sorted(map(tuple, jobs.kpis(spark, small).collect()))

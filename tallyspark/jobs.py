@@ -29,6 +29,11 @@ DEFAULT_AS_OF = dt.date(2026, 12, 31)
 
 
 def filtered_ledger(spark: SparkSession, path: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
+    """The ledger of the stored tables under a filter (none by default).
+
+    Date bounds also limit the read to their sale months when the sales are
+    stored in the month-partitioned layout.
+    """
     t = Tables(spark, path, sale_months=flt.sale_months())
     narrowing = flt.sale_condition() if flt.narrows_sales() else None
     full = ledger.sales_ledger(t.raw("course_sales"), t.raw("payments"), t.products, t.salespeople, narrowing)
@@ -36,11 +41,13 @@ def filtered_ledger(spark: SparkSession, path: str, flt: SalesFilter = NO_FILTER
 
 
 def _scoped(spark: SparkSession, path: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
+    """Counted payments of the sales a filter selects."""
     t = Tables(spark, path)
     return ledger.scoped_payments(t.raw("payments"), filtered_ledger(spark, path, flt))
 
 
 def load_tables(spark: SparkSession, path: str) -> DataFrame:
+    """Read the ten tables with their declared schemas, drop delivery copies and write typed tables; one count row per table."""
     return load_tables_job(spark, path)
 
 
@@ -51,144 +58,179 @@ def sales_ledger(spark: SparkSession, path: str) -> DataFrame:
 
 
 def payment_rollup(spark: SparkSession, path: str) -> DataFrame:
+    """Per sale id: amount collected, payment count, last payment date and mode over counted payments."""
     return ledger.payment_rollup(Tables(spark, path).raw("payments"))
 
 
 def payment_ledger(spark: SparkSession, path: str) -> DataFrame:
+    """Each counted payment of a live sale with the sale's customer, date and dimension names."""
     t = Tables(spark, path)
     return ledger.payment_ledger(t.raw("payments"), t.raw("course_sales"), t.products, t.salespeople)
 
 
 def scoped_payments(spark: SparkSession, path: str) -> DataFrame:
+    """Counted payments of the sales the (empty) filter selects; date bounds select by sale date."""
     return _scoped(spark, path)
 
 
 def filter_sales(spark: SparkSession, path: str) -> DataFrame:
+    """The ledger rows the shared filter selects, filter columns first."""
     rows = filters.filter_sales(filtered_ledger(spark, path), NO_FILTER)
     return rows.select(*filters.FILTER_KEY_COLUMNS, *[c for c in rows.columns if c not in filters.FILTER_KEY_COLUMNS])
 
 
 def filter_recent(spark: SparkSession, path: str) -> DataFrame:
+    """Ledger rows dated in the 90 days ending on the reference day."""
     return filters.filter_recent(filtered_ledger(spark, path), "90", DEFAULT_AS_OF).select("id", "sale_date")
 
 
 def search_customers(spark: SparkSession, path: str) -> DataFrame:
+    """Ledger rows whose customer name or phone contains the text '9', ignoring case."""
     return filters.search_customers(filtered_ledger(spark, path), "9").select("id", "customer_name", "customer_phone")
 
 
 def open_balances(spark: SparkSession, path: str) -> DataFrame:
+    """Ledger rows not fully paid, free unpaid sales included."""
     return filters.open_balances(filtered_ledger(spark, path)).select("id", "outstanding", "payment_status")
 
 
 def kpis(spark: SparkSession, path: str) -> DataFrame:
+    """Headline figures: sale count, expected, collected, outstanding, average ticket and status counts."""
     return reports.kpis(filtered_ledger(spark, path))
 
 
 def list_totals(spark: SparkSession, path: str) -> DataFrame:
+    """Totals of the whole filtered list: count, expected, collected and outstanding."""
     return reports.list_totals(filtered_ledger(spark, path))
 
 
 def leaderboard(spark: SparkSession, path: str) -> DataFrame:
+    """Per salesperson with sales: count, money and average ticket, most collected first."""
     return reports.leaderboard(filtered_ledger(spark, path))
 
 
 def leaderboard_rank(spark: SparkSession, path: str) -> DataFrame:
+    """Salespeople ranked 1..n by money collected, ties broken by id."""
     return reports.leaderboard_rank(filtered_ledger(spark, path))
 
 
 def relative_to_leader(spark: SparkSession, path: str) -> DataFrame:
+    """Each leaderboard row's collected as a percent of the leader's, capped at 100."""
     return reports.relative_to_leader(reports.leaderboard(filtered_ledger(spark, path)))
 
 
 def by_product(spark: SparkSession, path: str) -> DataFrame:
+    """Per product with sales: count and money, most collected first."""
     return reports.by_product(filtered_ledger(spark, path))
 
 
 def by_mode(spark: SparkSession, path: str) -> DataFrame:
+    """Money and payment count per payment mode as stored."""
     return reports.by_mode(_scoped(spark, path))
 
 
 def mode_share(spark: SparkSession, path: str) -> DataFrame:
+    """Each payment mode's whole-percent share of money collected."""
     return reports.mode_share(_scoped(spark, path))
 
 
 def daily_collections(spark: SparkSession, path: str) -> DataFrame:
+    """Per payment day: money collected and payment count."""
     return reports.daily_collections(_scoped(spark, path))
 
 
 def fill_day_gaps(spark: SparkSession, path: str) -> DataFrame:
+    """The daily series with every calendar day between the first and last payment day."""
     return trend.fill_day_gaps(reports.daily_collections(_scoped(spark, path)))
 
 
 def trend_statistics(spark: SparkSession, path: str) -> DataFrame:
+    """Total, day count, mean per day and best day of the gap-filled series."""
     return trend.trend_statistics(trend.fill_day_gaps(reports.daily_collections(_scoped(spark, path))))
 
 
 def by_source(spark: SparkSession, path: str) -> DataFrame:
+    """Count and money per lead source, unknown sources as Not recorded."""
     return reports.by_source(filtered_ledger(spark, path))
 
 
 def source_share(spark: SparkSession, path: str) -> DataFrame:
+    """Each lead source's whole-percent share of the sale count."""
     return reports.source_share(filtered_ledger(spark, path))
 
 
 def by_profession(spark: SparkSession, path: str) -> DataFrame:
+    """Count and money per customer profession, unknown as Not recorded."""
     return reports.by_profession(filtered_ledger(spark, path))
 
 
 def by_gender(spark: SparkSession, path: str) -> DataFrame:
+    """Count and mean age per gender, unknown as Not recorded."""
     return reports.by_gender(filtered_ledger(spark, path))
 
 
 def known_gender_summary(spark: SparkSession, path: str) -> DataFrame:
+    """Recorded genders with the headline age of the largest group that has one."""
     return reports.known_gender_summary(filtered_ledger(spark, path))
 
 
 def collection_rate(spark: SparkSession, path: str) -> DataFrame:
+    """Percent of expected money collected, amount due and open sale count."""
     return reports.collection_rate(reports.kpis(filtered_ledger(spark, path)))
 
 
 def profile_coverage(spark: SparkSession, path: str) -> DataFrame:
+    """Percent of sales with no lead source and with no profession."""
     return reports.profile_coverage(filtered_ledger(spark, path))
 
 
 def status_summary(spark: SparkSession, path: str) -> DataFrame:
+    """Count, money and share of sales per payment status."""
     return reports.status_summary(filtered_ledger(spark, path))
 
 
 def salesperson_products(spark: SparkSession, path: str, salesperson_id: int = 1) -> DataFrame:
+    """One salesperson's sales per product name."""
     return reports.salesperson_products(filtered_ledger(spark, path, NO_FILTER.with_salesperson(salesperson_id)))
 
 
 def salesperson_statuses(spark: SparkSession, path: str, salesperson_id: int = 1) -> DataFrame:
+    """One salesperson's sale count and balance per payment status."""
     return reports.salesperson_statuses(filtered_ledger(spark, path, NO_FILTER.with_salesperson(salesperson_id)))
 
 
 def salesperson_recent(spark: SparkSession, path: str) -> DataFrame:
+    """The ten newest sales of every salesperson."""
     return listing.salesperson_recent(filtered_ledger(spark, path))
 
 
 def sales_page(spark: SparkSession, path: str) -> DataFrame:
+    """The first page of the sales list in its default order."""
     return listing.sales_page(filtered_ledger(spark, path)).select("position", "id")
 
 
 def page_bounds(spark: SparkSession, path: str) -> DataFrame:
+    """First and last row shown on the first page, and the page count."""
     return listing.page_bounds(reports.list_totals(filtered_ledger(spark, path)))
 
 
 def top_outstanding(spark: SparkSession, path: str) -> DataFrame:
+    """The ten open sales with the largest balance."""
     return listing.top_outstanding(filtered_ledger(spark, path))
 
 
 def collections_worklist(spark: SparkSession, path: str) -> DataFrame:
+    """Up to 200 open sales by largest balance, with every ledger column."""
     return listing.collections_worklist(filtered_ledger(spark, path))
 
 
 def worklist_totals(spark: SparkSession, path: str) -> DataFrame:
+    """Amount due and counts over exactly the worklist's rows."""
     return listing.worklist_totals(listing.collections_worklist(filtered_ledger(spark, path)))
 
 
 def active_options(spark: SparkSession, path: str) -> DataFrame:
+    """Active products and salespeople for filter choices, by name."""
     t = Tables(spark, path)
     return filters.active_options(t.products, t.salespeople)
 
@@ -204,14 +246,17 @@ def _requests(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_requests(spark: SparkSession, path: str) -> DataFrame:
+    """The request log parsed into typed requests, malformed bodies set aside with a reason."""
     return _requests(spark, path)
 
 
 def normalize_requests(spark: SparkSession, path: str) -> DataFrame:
+    """Cleaned values of sale requests and the fields whose values were invalid."""
     return intake.normalize_requests(_requests(spark, path)).select(*intake.NORMALIZED_COLUMNS)
 
 
 def check_entry_quality(spark: SparkSession, path: str) -> DataFrame:
+    """The entry form's stricter checks on sale requests, one error per field."""
     return intake.check_entry_quality(intake.normalize_requests(_requests(spark, path)))
 
 
@@ -271,6 +316,7 @@ def apply_sale_edits(spark: SparkSession, path: str, now: dt.datetime = DEFAULT_
 
 
 def audit_changes(spark: SparkSession, path: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    """Audit rows for every field an accepted edit changed, appended to the audit table."""
     audit, _ = write_table(changes.audit_changes(_edits(spark, path), now), spark, "audit_rows")
     return audit
 
@@ -288,37 +334,44 @@ def soft_delete_sales(spark: SparkSession, path: str, now: dt.datetime = DEFAULT
 # ------------------------------------------------------------ customers, catalogue
 
 def sale_detail(spark: SparkSession, path: str) -> DataFrame:
+    """Each live sale with its payments and edit trail, newest first."""
     t = Tables(spark, path)
     return customers.sale_detail(filtered_ledger(spark, path), ledger.live_payments(t.raw("payments"), ("id", "sale_id", "amount", "mode", "paid_on", "reference")),
                                  t.sale_audit)
 
 
 def autofill_customer(spark: SparkSession, path: str) -> DataFrame:
+    """Sale requests with name and email filled from the newest sale with the same phone."""
     return customers.autofill_customer(_requests(spark, path), filtered_ledger(spark, path))
 
 
 def product_catalog(spark: SparkSession, path: str) -> DataFrame:
+    """Products with their live sale counts, active first then by name."""
     t = Tables(spark, path)
     return catalog.product_catalog(t.products, t.raw("course_sales"), signed_in=True)
 
 
 def salesperson_roster(spark: SparkSession, path: str) -> DataFrame:
+    """Salespeople with their live sale counts, active first then by name."""
     t = Tables(spark, path)
     return catalog.salesperson_roster(t.salespeople, t.raw("course_sales"), signed_in=True)
 
 
 def off_list_sales(spark: SparkSession, path: str) -> DataFrame:
+    """Live sales whose agreed price differs from the product's list price."""
     t = Tables(spark, path)
     return catalog.off_list_sales(t.raw("course_sales"), t.products)
 
 
 def maintain_products(spark: SparkSession, path: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    """Decide product requests and write the products table after them."""
     t = Tables(spark, path)
     write_table(catalog.products_after(_requests(spark, path), t.products, now), spark, "products")
     return catalog.maintain_products(_requests(spark, path), t.products)
 
 
 def maintain_salespeople(spark: SparkSession, path: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    """Decide salesperson requests and write the salespeople table after them."""
     t = Tables(spark, path)
     write_table(catalog.salespeople_after(_requests(spark, path), t.salespeople, now), spark, "salespeople")
     return catalog.maintain_salespeople(_requests(spark, path), t.salespeople)
@@ -327,11 +380,13 @@ def maintain_salespeople(spark: SparkSession, path: str, now: dt.datetime = DEFA
 # ------------------------------------------------------------------- access
 
 def role_usage(spark: SparkSession, path: str) -> DataFrame:
+    """Roles by name with the number of accounts holding each."""
     t = Tables(spark, path)
     return access.role_usage(t.account_roles, t.users)
 
 
 def effective_permissions(spark: SparkSession, path: str) -> DataFrame:
+    """Which page keys each account may see, from its role."""
     t = Tables(spark, path)
     return access.effective_permissions(t.users, t.account_roles)
 
@@ -344,11 +399,13 @@ def session_validity(spark: SparkSession, path: str) -> DataFrame:
 
 
 def account_directory(spark: SparkSession, path: str) -> DataFrame:
+    """Accounts with their role name, active first, by username ignoring case."""
     t = Tables(spark, path)
     return access.account_directory(t.users, t.account_roles)
 
 
 def delete_unused_roles(spark: SparkSession, path: str) -> DataFrame:
+    """Decide role deletions and write the roles table without the deleted ones."""
     t = Tables(spark, path)
     decided, _ = write_table(access.delete_unused_roles(_requests(spark, path), t.account_roles, t.users),
                              spark, "role_deletions")
@@ -357,18 +414,21 @@ def delete_unused_roles(spark: SparkSession, path: str) -> DataFrame:
 
 
 def maintain_roles(spark: SparkSession, path: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    """Decide role requests and write the roles table after them."""
     t = Tables(spark, path)
     write_table(access.roles_after(_requests(spark, path), t.account_roles, now), spark, "account_roles")
     return access.maintain_roles(_requests(spark, path), t.account_roles)
 
 
 def maintain_accounts(spark: SparkSession, path: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    """Decide account requests and write the users table after them."""
     t = Tables(spark, path)
     write_table(access.accounts_after(_requests(spark, path), t.users, t.account_roles, now), spark, "users")
     return access.maintain_accounts(_requests(spark, path), t.users, t.account_roles)
 
 
 def deactivate_accounts(spark: SparkSession, path: str) -> DataFrame:
+    """Decide account deactivations, never leaving none active, and write the users table."""
     t = Tables(spark, path)
     decided, _ = write_table(access.deactivate_accounts(_requests(spark, path), t.users), spark,
                              "deactivations")
@@ -377,10 +437,12 @@ def deactivate_accounts(spark: SparkSession, path: str) -> DataFrame:
 
 
 def login_lockouts(spark: SparkSession, path: str) -> DataFrame:
+    """Label every sign-in attempt locked, invalid, failed or ok."""
     return lockouts.login_lockouts(Tables(spark, path).raw("login_attempts"))
 
 
 def failed_login_pressure(spark: SparkSession, path: str) -> DataFrame:
+    """Per IP and hour: attempts by label and distinct usernames."""
     return lockouts.failed_login_pressure(lockouts.label_attempts(Tables(spark, path).raw("login_attempts")))
 
 
@@ -398,6 +460,7 @@ def last_logins(spark: SparkSession, path: str) -> DataFrame:
 # -------------------------------------------------------- quality and output
 
 def check_integrity(spark: SparkSession, path: str) -> DataFrame:
+    """Every violation of the schema's not-null, check, uniqueness and foreign-key rules."""
     t = Tables(spark, path)
     names = ("products", "salespeople", "course_sales", "payments", "sale_audit", "users", "account_roles")
     return quality.check_integrity({n: t.raw(n) for n in names})
@@ -409,6 +472,7 @@ def export_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def formatted_ledger(spark: SparkSession, path: str) -> DataFrame:
+    """Display strings per ledger row: rupee amounts, compact amounts, dates, local times, initials."""
     led = filtered_ledger(spark, path)
     return led.select(
         "id",
@@ -421,17 +485,20 @@ def formatted_ledger(spark: SparkSession, path: str) -> DataFrame:
 
 
 def dashboard_summary(spark: SparkSession, path: str) -> DataFrame:
+    """The dashboard as one nested record (no filter)."""
     t = Tables(spark, path)
     return screens.dashboard_summary(spark, t.raw("course_sales"), t.raw("payments"), t.products, t.salespeople)
 
 
 def salesperson_drilldown(spark: SparkSession, path: str) -> DataFrame:
+    """The salesperson page for every salesperson as one nested row each."""
     t = Tables(spark, path)
     return screens.salesperson_drilldown(spark, t.raw("course_sales"), t.raw("payments"), t.products,
                                          t.salespeople)
 
 
 def sales_list(spark: SparkSession, path: str) -> DataFrame:
+    """The sales list screen: totals, page bounds and the first page, as one row."""
     t = Tables(spark, path)
     return screens.sales_list(spark, t.raw("course_sales"), t.raw("payments"), t.products, t.salespeople)
 

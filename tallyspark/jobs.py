@@ -47,7 +47,8 @@ def _scoped(spark: SparkSession, path: str, flt: SalesFilter = NO_FILTER) -> Dat
 
 
 def load_tables(spark: SparkSession, path: str) -> DataFrame:
-    """Read the ten tables with their declared schemas, drop delivery copies and write typed tables; one count row per table."""
+    """Read the ten tables with their declared schemas, drop delivery copies and
+    write typed tables; one count row per table."""
     return load_tables_job(spark, path)
 
 
@@ -336,8 +337,8 @@ def soft_delete_sales(spark: SparkSession, path: str, now: dt.datetime = DEFAULT
 def sale_detail(spark: SparkSession, path: str) -> DataFrame:
     """Each live sale with its payments and edit trail, newest first."""
     t = Tables(spark, path)
-    return customers.sale_detail(filtered_ledger(spark, path), ledger.live_payments(t.raw("payments"), ("id", "sale_id", "amount", "mode", "paid_on", "reference")),
-                                 t.sale_audit)
+    payments = ledger.live_payments(t.raw("payments"), ("id", "sale_id", "amount", "mode", "paid_on", "reference"))
+    return customers.sale_detail(filtered_ledger(spark, path), payments, t.sale_audit)
 
 
 def autofill_customer(spark: SparkSession, path: str) -> DataFrame:

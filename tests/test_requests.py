@@ -241,3 +241,15 @@ def test_second_delete_is_not_found(spark):
     updated, audit = changes.deleted_sales(sales, decided, NOW)
     assert updated.where("id = 1").first().deleted_at == NOW
     assert [(r.sale_id, r.field, r.old_value) for r in audit.collect()] == [(1, "deleted_at", None)]
+
+
+def test_email_shapes(spark):
+    # Made-up addresses, including a no-break space and a second @.
+    emails = ["a@b.co", "a b@c.de", "a@b@c.de", "a@bcd", "a x@b.cd", "a@b.cd\n"]
+    rows = [(i + 1, "sale", None, json.dumps({"customer_name": "A", "customer_phone": "9876543210",
+                                             "customer_email": e, "product_id": "1", "salesperson_id": "1",
+                                             "sale_price": "10", "sale_date": "2026-01-01"}))
+            for i, e in enumerate(emails)]
+    out = intake.check_entry_quality(intake.normalize_requests(read_requests(log(spark, rows))))
+    got = {r.seq: r.errors.get("customer_email") for r in out.collect()}
+    assert got == {1: None, 2: "bad_email", 3: "bad_email", 4: "bad_email", 5: "bad_email", 6: None}

@@ -245,7 +245,7 @@ def test_second_delete_is_not_found(spark):
 
 def test_email_shapes(spark):
     # Made-up addresses, including a no-break space and a second @.
-    emails = ["a@b.co", "a b@c.de", "a@b@c.de", "a@bcd", "a x@b.cd", "a@b.cd\n"]
+    emails = ["a@b.co", "a b@c.de", "a@b@c.de", "a@bcd", "a\u00a0x@b.cd", "a@b.cd\n"]
     rows = [(i + 1, "sale", None, json.dumps({"customer_name": "A", "customer_phone": "9876543210",
                                              "customer_email": e, "product_id": "1", "salesperson_id": "1",
                                              "sale_price": "10", "sale_date": "2026-01-01"}))

@@ -8,9 +8,12 @@ sales it selects) after the shared filter.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..schemas import PAYMENT_MODES
 from .joins import bounded_broadcast, is_small
 
 # Selected sales whose ids may be shipped to every task to prune payments.
@@ -45,19 +48,55 @@ def live_payments(payments: DataFrame, columns: tuple[str, ...] = PAYMENT_COLUMN
     return live_rows(payments).select(*columns).distinct()
 
 
+# Multiplier that separates the day count from the payment id in the
+# ordering key; any BIGINT id fits below it.
+_DAY_SCALE = "100000000000000000000"
+
+
+def _modes() -> Column:
+    return F.array(*[F.lit(m) for m in PAYMENT_MODES])
+
+
+def last_payment_key(paid_on: Column, payment_id: Column) -> Column:
+    """(paid_on, id) as one exact DECIMAL that orders like the pair."""
+    days = F.datediff(paid_on, F.lit(dt.date(1970, 1, 1))).cast("decimal(10,0)")
+    return days * F.lit(_DAY_SCALE).cast("decimal(21,0)") + payment_id.cast("decimal(20,0)")
+
+
 def payment_rollup(payments: DataFrame) -> DataFrame:
     """Per sale id over counted payments: collected, count, last date and mode.
 
     The last mode belongs to the payment with the greatest ``(paid_on, id)``,
-    not the last row stored.  Partial aggregation runs before the shuffle,
-    so a sale with very many payments does not overload one task.
+    not the last row stored.  To keep the whole rollup a hash aggregation
+    (a string-valued ``max_by`` would force a sort-based one), the pair is
+    one exact decimal key and a vocabulary mode is carried as its position;
+    only payments whose mode is outside the vocabulary (rare, dirty rows)
+    are aggregated by string and joined back per sale.  Partial aggregation
+    runs before the shuffle, so a sale with very many payments does not
+    overload one task.
     """
-    return live_payments(payments, ("id", "sale_id", "amount", "mode", "paid_on")).groupBy("sale_id").agg(
+    live = live_payments(payments, ("id", "sale_id", "amount", "mode", "paid_on")).select(
+        "sale_id", "amount", "paid_on", "mode",
+        last_payment_key(F.col("paid_on"), F.col("id")).alias("_key"),
+        F.coalesce(F.array_position(_modes(), F.col("mode")), F.lit(0)).cast("int").alias("_code"),
+    )
+    main = live.groupBy("sale_id").agg(
         F.sum("amount").alias("collected"),
         F.count(F.lit(1)).alias("payment_count"),
         F.max("paid_on").alias("last_paid_on"),
-        F.max_by("mode", F.struct("paid_on", "id")).alias("last_mode"),
-    ).select("sale_id", "collected", "payment_count", "last_paid_on", "last_mode")
+        F.max("_key").alias("_last_key"),
+        F.max_by("_code", "_key").alias("_last_code"),
+    )
+    other = live.where(F.col("_code") == 0).groupBy(F.col("sale_id").alias("_other_sale")).agg(
+        F.max_by("mode", "_key").alias("_other_mode"), F.max("_key").alias("_other_key")
+    )
+    last_mode = (
+        F.when(F.col("_last_code") > 0, F.element_at(_modes(), F.col("_last_code")))
+        .when(F.col("_last_key") == F.col("_other_key"), F.col("_other_mode"))
+    )
+    return main.join(other, F.col("sale_id") == F.col("_other_sale"), "left").select(
+        "sale_id", "collected", "payment_count", "last_paid_on", last_mode.alias("last_mode")
+    )
 
 
 def settlement_status(collected: Column, price: Column) -> Column:

@@ -142,3 +142,16 @@ def test_export_quotes_and_apostrophes(spark):
     assert lines[2].endswith('"say ""hi"", then\nleave"')
     assert lines[1].split(",")[1] == "'@cmd"
     assert lines[1].endswith("'\tx")
+
+
+def test_last_mode_outside_the_vocabulary(spark):
+    sales = spark.createDataFrame([_sale(1, "900", 1), _sale(2, "900", 1), _sale(3, "900", 1)], COURSE_SALES)
+    payments = spark.createDataFrame([
+        _pay(10, 1, "100", "UPI", 1), _pay(11, 1, "100", "GPay", 2),
+        _pay(20, 2, "100", "gpay", 1), _pay(21, 2, "100", "Cash", 2),
+        _pay(31, 3, "100", "Cash ", 3), _pay(30, 3, "100", "Card", 3),
+    ], PAYMENTS)
+    products = spark.createDataFrame([(1, "Course", D("900"), True, T0)], PRODUCTS)
+    people = spark.createDataFrame([(1, "Ravi", True, T0)], SALESPEOPLE)
+    got = {r.id: r.last_mode for r in sales_ledger(sales, payments, products, people).collect()}
+    assert got == {1: "GPay", 2: "Cash", 3: "Cash "}

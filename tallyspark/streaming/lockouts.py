@@ -1,6 +1,7 @@
 """Sign-in lockouts over a stream of attempts.
 
-Attempts arrive up to 90 minutes after their event time.  Each IP keeps its
+Attempts arrive up to 90 minutes after their event time; one arriving later
+than the watermark allows is dropped as late, not labelled.  Each IP keeps its
 failure buckets and a buffer of attempts not yet labelled in the state
 store.  An attempt is labelled once the event-time watermark has passed it:
 no later arrival can then precede it, so every attempt is labelled exactly

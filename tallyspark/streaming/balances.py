@@ -5,7 +5,8 @@ must count, so there is no watermark: the streaming aggregation keeps one
 state row per sale (or per day) for good, in the RocksDB state store.
 Delivery copies are dropped by payment id before they are counted.  Each
 micro-batch's updated groups are joined to the static sales side and
-written under the batch id; a replayed batch overwrites its own output.
+written under the batch id once; a replayed batch already committed is
+skipped.
 """
 
 from __future__ import annotations

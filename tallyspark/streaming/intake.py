@@ -5,8 +5,9 @@ Each micro-batch is handled by the batch operators against the current
 tables: the stored tables plus everything earlier batches applied (new
 sales and payments, edited values, deletions).  Every output of a batch
 (decisions with reasons, new sales, new payments, edited sales, audit
-rows) is written under the batch id, so a replayed batch replaces its own
-earlier attempt and a restart resumes from the checkpoint.
+rows) is written under the batch id once: a replayed batch whose outputs
+are already committed writes nothing again, and a restart resumes from the
+checkpoint.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from ..operators import changes, intake
 from ..operators.ledger import sales_ledger
 from ..schemas import COURSE_SALES, PAYMENTS
 from ..sources.requests import read_requests
-from .common import use_rocksdb
+from .common import has_batches, use_rocksdb, write_batch
 
 DECISION_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
@@ -32,7 +33,7 @@ DECISION_SCHEMA = T.StructType([
 ])
 
 def _read_all(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
-    if not os.path.isdir(folder) or not any(n.startswith("batch_id=") for n in os.listdir(folder)):
+    if not has_batches(spark, folder):
         return spark.createDataFrame([], schema)
     return spark.read.parquet(folder).select(*schema.fieldNames())
 
@@ -75,7 +76,7 @@ def apply_batch(state: IntakeState, requests: DataFrame, batch_id: int, now: dt.
     payments = state.payments()
 
     def write(name: str, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(os.path.join(state.folder(name), f"batch_id={batch_id}"))
+        write_batch(df, state.folder(name), batch_id)
 
     validated = intake.validate_sales(reqs, state.products, state.salespeople)
     batch = intake.ingest_sales(validated, sales, payments, now).persist()

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .. import schemas
+from . import fs
 from ..operators.joins import attach_row
 from ..session import scratch_path
 
@@ -23,9 +24,10 @@ class SchemaMismatch(ValueError):
     """A stored file does not carry the declared columns and types."""
 
 
-def table_path(folder: str, name: str) -> str:
+def table_path(spark: SparkSession, folder: str, name: str) -> str:
+    """``<folder>/<name>.parquet`` when present, else the folder ``<folder>/<name>``."""
     path = os.path.join(folder, f"{name}.parquet")
-    return path if os.path.exists(path) or "://" in folder else os.path.join(folder, name)
+    return path if fs.exists(spark, path) else os.path.join(folder, name)
 
 
 def check_schema(actual: T.StructType, expected: T.StructType, name: str) -> None:
@@ -42,13 +44,13 @@ def check_schema(actual: T.StructType, expected: T.StructType, name: str) -> Non
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
 
 
-_CHECKED: dict[tuple[str, float, str], bool] = {}
+_CHECKED: dict[tuple[str, int, str], bool] = {}
 
 
-def partition_column(path: str, name: str) -> str | None:
+def partition_column(spark: SparkSession, path: str, name: str) -> str | None:
     """The layout's partition column when the table folder is partitioned."""
     layout = schemas.LAYOUT_PARTITIONS.get(name)
-    if layout and os.path.isdir(path) and any(n.startswith(layout[0] + "=") for n in os.listdir(path)):
+    if layout and fs.is_dir(spark, path) and any(n.startswith(layout[0] + "=") for n in fs.names(spark, path)):
         return layout[0]
     return None
 
@@ -63,9 +65,9 @@ def read_table(spark: SparkSession, folder: str, name: str, schema: T.StructType
     limits the read to those month directories before the column is dropped.
     """
     schema = schema or schemas.TABLES[name]
-    path = table_path(folder, name)
-    part = partition_column(path, name)
-    stamp = os.path.getmtime(path) if os.path.exists(path) else 0.0
+    path = table_path(spark, folder, name)
+    part = partition_column(spark, path, name)
+    stamp = fs.modified(spark, path)
     key = (path, stamp, schema.json())
     if key not in _CHECKED:
         stored = spark.read.parquet(path).schema

@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-import os
 import uuid
 from collections.abc import Iterator
 
@@ -26,6 +25,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..operators.lockouts import LABEL_SCHEMA, LockoutState
 from ..schemas import LOGIN_ATTEMPTS
+from ..sources import fs
 from .common import all_rows, use_rocksdb, versioned_writer
 
 # Attempts arrive at most 90 minutes late; the watermark waits a little longer.
@@ -101,11 +101,9 @@ def start_lockout_stream(spark: SparkSession, attempt_stream: DataFrame, out_dir
 def close_input(spark: SparkSession, source_dir: str) -> None:
     """Publish the end-of-input marker into the attempt feed folder."""
     marker = spark.createDataFrame([(-1, MARKER_TS, MARKER_IP, None, False, False)], LOGIN_ATTEMPTS)
-    staging = os.path.join(os.path.dirname(source_dir.rstrip("/")), f"end-of-input-{uuid.uuid4().hex[:8]}")
+    staging = source_dir.rstrip("/") + f"-end-of-input-{uuid.uuid4().hex[:8]}"
     marker.coalesce(1).write.parquet(staging)
-    for name in os.listdir(staging):
-        if name.endswith(".parquet"):
-            os.rename(os.path.join(staging, name), os.path.join(source_dir, "end-of-input-" + name))
+    fs.publish_files(spark, staging, source_dir, "end-of-input-")
 
 
 def stream_labels(spark: SparkSession, out_dir: str) -> DataFrame:

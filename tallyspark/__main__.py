@@ -3,6 +3,7 @@
     python -m tallyspark --list
     python -m tallyspark leaderboard /data/desk --show 20
     python -m tallyspark sales_ledger /data/desk --out /data/reports/ledger
+    python -m tallyspark kpis /data/desk --filter from=2026-01-01 --filter status=partial
 
 With ``--out`` the result is written as Parquet; otherwise its first rows
 are printed.  ``--master`` defaults to the cluster's (or ``local[*]``).
@@ -15,6 +16,7 @@ import inspect
 import sys
 
 from . import jobs
+from .operators.filters import SalesFilter
 from .session import build_session
 
 
@@ -33,6 +35,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", help="write the result as Parquet to this folder")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
+    parser.add_argument("--filter", action="append", default=[], metavar="KEY=VALUE",
+                        help="sales filter for ledger jobs: from, to, product_id, salesperson_id, status, q")
     args = parser.parse_args(argv)
     if args.list or not args.job:
         print("\n".join(job_names()))
@@ -41,7 +45,14 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("give a job from --list and the table folder")
     active = _active()
     spark = active if active is not None and not args.master else build_session(args.master or "local[*]")
-    result = getattr(jobs, args.job)(spark, args.folder)
+    job = getattr(jobs, args.job)
+    if args.filter:
+        if "flt" not in inspect.signature(job).parameters:
+            parser.error(f"{args.job} takes no sales filter")
+        params = dict(item.split("=", 1) for item in args.filter)
+        result = job(spark, args.folder, flt=SalesFilter.parse(params))
+    else:
+        result = job(spark, args.folder)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:

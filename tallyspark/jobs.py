@@ -1,9 +1,9 @@
 """Whole-table jobs: each takes a session and the folder holding the stored
 tables and returns a DataFrame.
 
-These are the entry points a scheduler or notebook calls.  Reports run with
-no filter here; pass a ``SalesFilter`` to the operator functions for any
-other selection.
+These are the entry points a scheduler or notebook calls.  Jobs over the
+ledger take an optional ``SalesFilter`` (``flt``); without one they cover
+every live sale.
 """
 
 from __future__ import annotations
@@ -52,9 +52,9 @@ def load_tables(spark: SparkSession, path: str) -> DataFrame:
     return load_tables_job(spark, path)
 
 
-def sales_ledger(spark: SparkSession, path: str) -> DataFrame:
+def sales_ledger(spark: SparkSession, path: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
     """The ledger, written once as a table that later reads can share."""
-    table, _ = write_table(filtered_ledger(spark, path), spark, "sales_ledger")
+    table, _ = write_table(filtered_ledger(spark, path, flt), spark, "sales_ledger")
     return table
 
 
@@ -69,165 +69,167 @@ def payment_ledger(spark: SparkSession, path: str) -> DataFrame:
     return ledger.payment_ledger(t.raw("payments"), t.raw("course_sales"), t.products, t.salespeople)
 
 
-def scoped_payments(spark: SparkSession, path: str) -> DataFrame:
+def scoped_payments(spark: SparkSession, path: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
     """Counted payments of the sales the (empty) filter selects; date bounds select by sale date."""
-    return _scoped(spark, path)
+    return _scoped(spark, path, flt)
 
 
-def filter_sales(spark: SparkSession, path: str) -> DataFrame:
+def filter_sales(spark: SparkSession, path: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
     """The ledger rows the shared filter selects, filter columns first."""
-    rows = filters.filter_sales(filtered_ledger(spark, path), NO_FILTER)
+    rows = filters.filter_sales(filtered_ledger(spark, path, flt), NO_FILTER)
     return rows.select(*filters.FILTER_KEY_COLUMNS, *[c for c in rows.columns if c not in filters.FILTER_KEY_COLUMNS])
 
 
-def filter_recent(spark: SparkSession, path: str) -> DataFrame:
+def filter_recent(spark: SparkSession, path: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
     """Ledger rows dated in the 90 days ending on the reference day."""
-    return filters.filter_recent(filtered_ledger(spark, path), "90", DEFAULT_AS_OF).select("id", "sale_date")
+    return filters.filter_recent(filtered_ledger(spark, path, flt), "90", DEFAULT_AS_OF).select("id", "sale_date")
 
 
-def search_customers(spark: SparkSession, path: str) -> DataFrame:
+def search_customers(spark: SparkSession, path: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
     """Ledger rows whose customer name or phone contains the text '9', ignoring case."""
-    return filters.search_customers(filtered_ledger(spark, path), "9").select("id", "customer_name", "customer_phone")
+    return filters.search_customers(filtered_ledger(spark, path, flt), "9").select("id", "customer_name", "customer_phone")
 
 
-def open_balances(spark: SparkSession, path: str) -> DataFrame:
+def open_balances(spark: SparkSession, path: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
     """Ledger rows not fully paid, free unpaid sales included."""
-    return filters.open_balances(filtered_ledger(spark, path)).select("id", "outstanding", "payment_status")
+    return filters.open_balances(filtered_ledger(spark, path, flt)).select("id", "outstanding", "payment_status")
 
 
-def kpis(spark: SparkSession, path: str) -> DataFrame:
+def kpis(spark: SparkSession, path: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
     """Headline figures: sale count, expected, collected, outstanding, average ticket and status counts."""
-    return reports.kpis(filtered_ledger(spark, path))
+    return reports.kpis(filtered_ledger(spark, path, flt))
 
 
-def list_totals(spark: SparkSession, path: str) -> DataFrame:
+def list_totals(spark: SparkSession, path: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
     """Totals of the whole filtered list: count, expected, collected and outstanding."""
-    return reports.list_totals(filtered_ledger(spark, path))
+    return reports.list_totals(filtered_ledger(spark, path, flt))
 
 
-def leaderboard(spark: SparkSession, path: str) -> DataFrame:
+def leaderboard(spark: SparkSession, path: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
     """Per salesperson with sales: count, money and average ticket, most collected first."""
-    return reports.leaderboard(filtered_ledger(spark, path))
+    return reports.leaderboard(filtered_ledger(spark, path, flt))
 
 
-def leaderboard_rank(spark: SparkSession, path: str) -> DataFrame:
+def leaderboard_rank(spark: SparkSession, path: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
     """Salespeople ranked 1..n by money collected, ties broken by id."""
-    return reports.leaderboard_rank(filtered_ledger(spark, path))
+    return reports.leaderboard_rank(filtered_ledger(spark, path, flt))
 
 
-def relative_to_leader(spark: SparkSession, path: str) -> DataFrame:
+def relative_to_leader(spark: SparkSession, path: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
     """Each leaderboard row's collected as a percent of the leader's, capped at 100."""
-    return reports.relative_to_leader(reports.leaderboard(filtered_ledger(spark, path)))
+    return reports.relative_to_leader(reports.leaderboard(filtered_ledger(spark, path, flt)))
 
 
-def by_product(spark: SparkSession, path: str) -> DataFrame:
+def by_product(spark: SparkSession, path: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
     """Per product with sales: count and money, most collected first."""
-    return reports.by_product(filtered_ledger(spark, path))
+    return reports.by_product(filtered_ledger(spark, path, flt))
 
 
-def by_mode(spark: SparkSession, path: str) -> DataFrame:
+def by_mode(spark: SparkSession, path: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
     """Money and payment count per payment mode as stored."""
-    return reports.by_mode(_scoped(spark, path))
+    return reports.by_mode(_scoped(spark, path, flt))
 
 
-def mode_share(spark: SparkSession, path: str) -> DataFrame:
+def mode_share(spark: SparkSession, path: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
     """Each payment mode's whole-percent share of money collected."""
-    return reports.mode_share(_scoped(spark, path))
+    return reports.mode_share(_scoped(spark, path, flt))
 
 
-def daily_collections(spark: SparkSession, path: str) -> DataFrame:
+def daily_collections(spark: SparkSession, path: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
     """Per payment day: money collected and payment count."""
-    return reports.daily_collections(_scoped(spark, path))
+    return reports.daily_collections(_scoped(spark, path, flt))
 
 
-def fill_day_gaps(spark: SparkSession, path: str) -> DataFrame:
+def fill_day_gaps(spark: SparkSession, path: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
     """The daily series with every calendar day between the first and last payment day."""
-    return trend.fill_day_gaps(reports.daily_collections(_scoped(spark, path)))
+    return trend.fill_day_gaps(reports.daily_collections(_scoped(spark, path, flt)))
 
 
-def trend_statistics(spark: SparkSession, path: str) -> DataFrame:
+def trend_statistics(spark: SparkSession, path: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
     """Total, day count, mean per day and best day of the gap-filled series."""
-    return trend.trend_statistics(trend.fill_day_gaps(reports.daily_collections(_scoped(spark, path))))
+    return trend.trend_statistics(trend.fill_day_gaps(reports.daily_collections(_scoped(spark, path, flt))))
 
 
-def by_source(spark: SparkSession, path: str) -> DataFrame:
+def by_source(spark: SparkSession, path: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
     """Count and money per lead source, unknown sources as Not recorded."""
-    return reports.by_source(filtered_ledger(spark, path))
+    return reports.by_source(filtered_ledger(spark, path, flt))
 
 
-def source_share(spark: SparkSession, path: str) -> DataFrame:
+def source_share(spark: SparkSession, path: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
     """Each lead source's whole-percent share of the sale count."""
-    return reports.source_share(filtered_ledger(spark, path))
+    return reports.source_share(filtered_ledger(spark, path, flt))
 
 
-def by_profession(spark: SparkSession, path: str) -> DataFrame:
+def by_profession(spark: SparkSession, path: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
     """Count and money per customer profession, unknown as Not recorded."""
-    return reports.by_profession(filtered_ledger(spark, path))
+    return reports.by_profession(filtered_ledger(spark, path, flt))
 
 
-def by_gender(spark: SparkSession, path: str) -> DataFrame:
+def by_gender(spark: SparkSession, path: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
     """Count and mean age per gender, unknown as Not recorded."""
-    return reports.by_gender(filtered_ledger(spark, path))
+    return reports.by_gender(filtered_ledger(spark, path, flt))
 
 
-def known_gender_summary(spark: SparkSession, path: str) -> DataFrame:
+def known_gender_summary(spark: SparkSession, path: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
     """Recorded genders with the headline age of the largest group that has one."""
-    return reports.known_gender_summary(filtered_ledger(spark, path))
+    return reports.known_gender_summary(filtered_ledger(spark, path, flt))
 
 
-def collection_rate(spark: SparkSession, path: str) -> DataFrame:
+def collection_rate(spark: SparkSession, path: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
     """Percent of expected money collected, amount due and open sale count."""
-    return reports.collection_rate(reports.kpis(filtered_ledger(spark, path)))
+    return reports.collection_rate(reports.kpis(filtered_ledger(spark, path, flt)))
 
 
-def profile_coverage(spark: SparkSession, path: str) -> DataFrame:
+def profile_coverage(spark: SparkSession, path: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
     """Percent of sales with no lead source and with no profession."""
-    return reports.profile_coverage(filtered_ledger(spark, path))
+    return reports.profile_coverage(filtered_ledger(spark, path, flt))
 
 
-def status_summary(spark: SparkSession, path: str) -> DataFrame:
+def status_summary(spark: SparkSession, path: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
     """Count, money and share of sales per payment status."""
-    return reports.status_summary(filtered_ledger(spark, path))
+    return reports.status_summary(filtered_ledger(spark, path, flt))
 
 
-def salesperson_products(spark: SparkSession, path: str, salesperson_id: int = 1) -> DataFrame:
+def salesperson_products(spark: SparkSession, path: str, salesperson_id: int = 1,
+                         flt: SalesFilter = NO_FILTER) -> DataFrame:
     """One salesperson's sales per product name."""
-    return reports.salesperson_products(filtered_ledger(spark, path, NO_FILTER.with_salesperson(salesperson_id)))
+    return reports.salesperson_products(filtered_ledger(spark, path, flt.with_salesperson(salesperson_id)))
 
 
-def salesperson_statuses(spark: SparkSession, path: str, salesperson_id: int = 1) -> DataFrame:
+def salesperson_statuses(spark: SparkSession, path: str, salesperson_id: int = 1,
+                         flt: SalesFilter = NO_FILTER) -> DataFrame:
     """One salesperson's sale count and balance per payment status."""
-    return reports.salesperson_statuses(filtered_ledger(spark, path, NO_FILTER.with_salesperson(salesperson_id)))
+    return reports.salesperson_statuses(filtered_ledger(spark, path, flt.with_salesperson(salesperson_id)))
 
 
-def salesperson_recent(spark: SparkSession, path: str) -> DataFrame:
+def salesperson_recent(spark: SparkSession, path: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
     """The ten newest sales of every salesperson."""
-    return listing.salesperson_recent(filtered_ledger(spark, path))
+    return listing.salesperson_recent(filtered_ledger(spark, path, flt))
 
 
-def sales_page(spark: SparkSession, path: str) -> DataFrame:
+def sales_page(spark: SparkSession, path: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
     """The first page of the sales list in its default order."""
-    return listing.sales_page(filtered_ledger(spark, path)).select("position", "id")
+    return listing.sales_page(filtered_ledger(spark, path, flt)).select("position", "id")
 
 
-def page_bounds(spark: SparkSession, path: str) -> DataFrame:
+def page_bounds(spark: SparkSession, path: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
     """First and last row shown on the first page, and the page count."""
-    return listing.page_bounds(reports.list_totals(filtered_ledger(spark, path)))
+    return listing.page_bounds(reports.list_totals(filtered_ledger(spark, path, flt)))
 
 
-def top_outstanding(spark: SparkSession, path: str) -> DataFrame:
+def top_outstanding(spark: SparkSession, path: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
     """The ten open sales with the largest balance."""
-    return listing.top_outstanding(filtered_ledger(spark, path))
+    return listing.top_outstanding(filtered_ledger(spark, path, flt))
 
 
-def collections_worklist(spark: SparkSession, path: str) -> DataFrame:
+def collections_worklist(spark: SparkSession, path: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
     """Up to 200 open sales by largest balance, with every ledger column."""
-    return listing.collections_worklist(filtered_ledger(spark, path))
+    return listing.collections_worklist(filtered_ledger(spark, path, flt))
 
 
-def worklist_totals(spark: SparkSession, path: str) -> DataFrame:
+def worklist_totals(spark: SparkSession, path: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
     """Amount due and counts over exactly the worklist's rows."""
-    return listing.worklist_totals(listing.collections_worklist(filtered_ledger(spark, path)))
+    return listing.worklist_totals(listing.collections_worklist(filtered_ledger(spark, path, flt)))
 
 
 def active_options(spark: SparkSession, path: str) -> DataFrame:
@@ -334,16 +336,16 @@ def soft_delete_sales(spark: SparkSession, path: str, now: dt.datetime = DEFAULT
 
 # ------------------------------------------------------------ customers, catalogue
 
-def sale_detail(spark: SparkSession, path: str) -> DataFrame:
+def sale_detail(spark: SparkSession, path: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
     """Each live sale with its payments and edit trail, newest first."""
     t = Tables(spark, path)
     payments = ledger.live_payments(t.raw("payments"), ("id", "sale_id", "amount", "mode", "paid_on", "reference"))
-    return customers.sale_detail(filtered_ledger(spark, path), payments, t.sale_audit)
+    return customers.sale_detail(filtered_ledger(spark, path, flt), payments, t.sale_audit)
 
 
-def autofill_customer(spark: SparkSession, path: str) -> DataFrame:
+def autofill_customer(spark: SparkSession, path: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
     """Sale requests with name and email filled from the newest sale with the same phone."""
-    return customers.autofill_customer(_requests(spark, path), filtered_ledger(spark, path))
+    return customers.autofill_customer(_requests(spark, path), filtered_ledger(spark, path, flt))
 
 
 def product_catalog(spark: SparkSession, path: str) -> DataFrame:
@@ -467,14 +469,14 @@ def check_integrity(spark: SparkSession, path: str) -> DataFrame:
     return quality.check_integrity({n: t.raw(n) for n in names})
 
 
-def export_csv(spark: SparkSession, path: str) -> DataFrame:
+def export_csv(spark: SparkSession, path: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
     """Write the whole ledger as CSV under the work folder and return its lines."""
-    return export.export_csv(filtered_ledger(spark, path), scratch_path(spark, "sales-log.csv"))
+    return export.export_csv(filtered_ledger(spark, path, flt), scratch_path(spark, "sales-log.csv"))
 
 
-def formatted_ledger(spark: SparkSession, path: str) -> DataFrame:
+def formatted_ledger(spark: SparkSession, path: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
     """Display strings per ledger row: rupee amounts, compact amounts, dates, local times, initials."""
-    led = filtered_ledger(spark, path)
+    led = filtered_ledger(spark, path, flt)
     return led.select(
         "id",
         display.rupees(F.col("sale_price")).alias("price_text"),
@@ -485,23 +487,23 @@ def formatted_ledger(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def dashboard_summary(spark: SparkSession, path: str) -> DataFrame:
+def dashboard_summary(spark: SparkSession, path: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
     """The dashboard as one nested record (no filter)."""
     t = Tables(spark, path)
-    return screens.dashboard_summary(spark, t.raw("course_sales"), t.raw("payments"), t.products, t.salespeople)
+    return screens.dashboard_summary(spark, t.raw("course_sales"), t.raw("payments"), t.products, t.salespeople, flt)
 
 
-def salesperson_drilldown(spark: SparkSession, path: str) -> DataFrame:
+def salesperson_drilldown(spark: SparkSession, path: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
     """The salesperson page for every salesperson as one nested row each."""
     t = Tables(spark, path)
     return screens.salesperson_drilldown(spark, t.raw("course_sales"), t.raw("payments"), t.products,
-                                         t.salespeople)
+                                         t.salespeople, flt)
 
 
-def sales_list(spark: SparkSession, path: str) -> DataFrame:
+def sales_list(spark: SparkSession, path: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
     """The sales list screen: totals, page bounds and the first page, as one row."""
     t = Tables(spark, path)
-    return screens.sales_list(spark, t.raw("course_sales"), t.raw("payments"), t.products, t.salespeople)
+    return screens.sales_list(spark, t.raw("course_sales"), t.raw("payments"), t.products, t.salespeople, flt)
 
 
 def generate_sales(spark: SparkSession, path: str, seed: int = 1) -> DataFrame:

@@ -84,3 +84,13 @@ def test_last_logins_take_the_later_time(spark):
     ], "attempt_id long, ip string, ts timestamp, username string, label string")
     got = {r.id: r.last_login_at for r in access.last_logins(users, labelled).collect()}
     assert got == {1: stored, 2: dt.datetime(2026, 1, 20), 3: stored}
+
+
+def test_jobs_take_a_filter(spark, small):
+    from tallyspark.operators.filters import SalesFilter
+
+    flt = SalesFilter.parse({"from": "2025-01-01", "status": "partial"})
+    k = jobs.kpis(spark, small, flt).first()
+    assert k.sale_count == k.partial_count > 0
+    doc = jobs.dashboard_summary(spark, small, flt).first()
+    assert tuple(doc.kpis) == tuple(k)

@@ -94,3 +94,12 @@ def test_jobs_take_a_filter(spark, small):
     assert k.sale_count == k.partial_count > 0
     doc = jobs.dashboard_summary(spark, small, flt).first()
     assert tuple(doc.kpis) == tuple(k)
+
+
+def test_admission_job_restricted_to_targets_equals_whole_ledger(spark, small):
+    from tallyspark.operators import changes
+    from tallyspark.sources.tables import Tables
+
+    reqs = read_requests(Tables(spark, small).raw("request_log"))
+    whole = changes.admit_payments(reqs, jobs.filtered_ledger(spark, small), jobs.DEFAULT_NOW)
+    assert rows(jobs.admit_payments(spark, small)) == rows(whole)

@@ -24,7 +24,7 @@ from .sources import export
 from .sources import requests as requests_src
 from .sources.tables import Tables, load_tables_job
 
-# Reference day for the relative date presets of ``filter_recent``.
+# Day the relative date presets of ``filter_recent`` end on.
 DEFAULT_AS_OF = dt.date(2026, 12, 31)
 
 
@@ -81,7 +81,7 @@ def filter_sales(spark: SparkSession, path: str, flt: SalesFilter = NO_FILTER) -
 
 
 def filter_recent(spark: SparkSession, path: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
-    """Ledger rows dated in the 90 days ending on the reference day."""
+    """Ledger rows dated in the 90 days ending on the default report day."""
     return filters.filter_recent(filtered_ledger(spark, path, flt), "90", DEFAULT_AS_OF).select("id", "sale_date")
 
 

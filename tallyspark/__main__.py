@@ -4,6 +4,7 @@
     python -m tallyspark leaderboard /data/desk --show 20
     python -m tallyspark sales_ledger /data/desk --out /data/reports/ledger
     python -m tallyspark kpis /data/desk --filter from=2026-01-01 --filter status=partial
+    python -m tallyspark leaderboard /data/desk --explain
 
 With ``--out`` the result is written as Parquet; otherwise its first rows
 are printed.  ``--master`` defaults to the cluster's (or ``local[*]``).
@@ -34,6 +35,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     parser.add_argument("--out", help="write the result as Parquet to this folder")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
+    parser.add_argument("--explain", action="store_true", help="print the formatted physical plan instead of rows")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
     parser.add_argument("--filter", action="append", default=[], metavar="KEY=VALUE",
                         help="sales filter for ledger jobs: from, to, product_id, salesperson_id, status, q")
@@ -53,7 +55,9 @@ def main(argv: list[str] | None = None) -> int:
         result = job(spark, args.folder, flt=SalesFilter.parse(params))
     else:
         result = job(spark, args.folder)
-    if args.out:
+    if args.explain:
+        result.explain("formatted")
+    elif args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.show, truncate=60)

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.text import blank_to_null, trim_ws
+from ..functions.text import blank_to_null, is_blank, trim_ws
+from .ledger import SALES_LEDGER_SQL
 
 HISTORY_DEPTH = 5
 MIN_PROBE = 4
@@ -100,8 +101,9 @@ def customer_history_partial(ledger: DataFrame, fragments: DataFrame) -> DataFra
 def autofill_customer(requests: DataFrame, ledger: DataFrame) -> DataFrame:
     """Fill a sale request's name and email from the newest sale with its phone.
 
-    The match's value wins unless it is blank; ``matched_sale_id`` is null
-    when no sale has the phone.
+    The match's value, as stored, wins unless it is blank; otherwise the
+    request's trimmed value is used.  ``matched_sale_id`` is null when no
+    sale has the phone.
     """
     newest = _newest(ledger, F.col("customer_phone"), 1).select(
         F.col("_key").alias("_phone"), F.col("id").alias("matched_sale_id"),
@@ -115,10 +117,13 @@ def autofill_customer(requests: DataFrame, ledger: DataFrame) -> DataFrame:
         blank_to_null(F.col("fields").getItem("customer_email")).alias("_r_email"),
     )
     joined = reqs.join(newest, F.col("_req_phone") == F.col("_phone"), "left")
+    def prefer_match(match: str, typed: str) -> Column:
+        return F.when(~is_blank(F.col(match)), F.col(match)).otherwise(F.col(typed))
+
     return joined.select(
         "seq", "matched_sale_id",
-        F.coalesce(blank_to_null(F.col("_m_name")), F.col("_r_name")).alias("customer_name"),
-        F.coalesce(blank_to_null(F.col("_m_email")), F.col("_r_email")).alias("customer_email"),
+        prefer_match("_m_name", "_r_name").alias("customer_name"),
+        prefer_match("_m_email", "_r_email").alias("customer_email"),
     )
 
 
@@ -150,3 +155,24 @@ def sale_detail(ledger: DataFrame, live_payments: DataFrame, audit: DataFrame) -
         F.coalesce("payments", empty_p).alias("payments"),
         F.coalesce("audit", empty_a).alias("audit"),
     )
+
+
+# Oracle for autofill, in DuckDB SQL over the stored tables.
+AUTOFILL_CUSTOMER_SQL = """
+with ledger as (""" + SALES_LEDGER_SQL + """),
+reqs as (
+  select distinct seq, trim(json_extract_string(body, '$.customer_phone')) as phone,
+         nullif(trim(json_extract_string(body, '$.customer_name')), '') as r_name,
+         nullif(trim(json_extract_string(body, '$.customer_email')), '') as r_email
+  from request_log where kind = 'sale' and json_valid(body) and json_type(body) = 'OBJECT'
+),
+newest as (
+  select customer_phone, id, customer_name, customer_email,
+         row_number() over (partition by customer_phone order by sale_date desc, id desc) as n
+  from ledger
+)
+select r.seq, m.id as matched_sale_id,
+       case when trim(coalesce(m.customer_name, '')) <> '' then m.customer_name else r.r_name end as customer_name,
+       case when trim(coalesce(m.customer_email, '')) <> '' then m.customer_email else r.r_email end as customer_email
+from reqs r left join newest m on m.n = 1 and length(r.phone) >= 4 and m.customer_phone = r.phone
+"""

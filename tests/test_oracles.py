@@ -69,3 +69,12 @@ def test_job_matches_sql(spark, medium, name):
     cols, expected = duckdb_rows(medium, sql)
     assert df.columns == cols
     assert canonical_rows(df.collect()) == canonical_rows(expected)
+
+
+def test_autofill_matches_sql(spark, medium):
+    from tallyspark.operators import customers
+
+    df = jobs.autofill_customer(spark, medium)
+    cols, expected = duckdb_rows(medium, customers.AUTOFILL_CUSTOMER_SQL)
+    assert df.columns == cols
+    assert canonical_rows(df.collect()) == canonical_rows(expected)

@@ -57,6 +57,7 @@ CASES = {
     "account_directory": (jobs.account_directory, access.ACCOUNT_DIRECTORY_SQL),
     "delete_unused_roles": (jobs.delete_unused_roles, access.DELETE_UNUSED_ROLES_SQL),
     "deactivate_accounts": (jobs.deactivate_accounts, access.DEACTIVATE_ACCOUNTS_SQL),
+    "maintain_salespeople": (jobs.maintain_salespeople, catalog.MAINTAIN_SALESPEOPLE_SQL),
     "soft_delete_sales": (jobs.soft_delete_sales, changes.SOFT_DELETE_SALES_SQL),
     "load_tables": (jobs.load_tables, tables.LOAD_TABLES_SQL),
     "export_csv": (jobs.export_csv, export.EXPORT_CSV_SQL),

@@ -58,6 +58,7 @@ CASES = {
     "delete_unused_roles": (jobs.delete_unused_roles, access.DELETE_UNUSED_ROLES_SQL),
     "deactivate_accounts": (jobs.deactivate_accounts, access.DEACTIVATE_ACCOUNTS_SQL),
     "maintain_salespeople": (jobs.maintain_salespeople, catalog.MAINTAIN_SALESPEOPLE_SQL),
+    "maintain_accounts": (jobs.maintain_accounts, access.MAINTAIN_ACCOUNTS_SQL),
     "soft_delete_sales": (jobs.soft_delete_sales, changes.SOFT_DELETE_SALES_SQL),
     "load_tables": (jobs.load_tables, tables.LOAD_TABLES_SQL),
     "export_csv": (jobs.export_csv, export.EXPORT_CSV_SQL),

@@ -59,6 +59,7 @@ CASES = {
     "deactivate_accounts": (jobs.deactivate_accounts, access.DEACTIVATE_ACCOUNTS_SQL),
     "maintain_salespeople": (jobs.maintain_salespeople, catalog.MAINTAIN_SALESPEOPLE_SQL),
     "maintain_accounts": (jobs.maintain_accounts, access.MAINTAIN_ACCOUNTS_SQL),
+    "maintain_roles": (jobs.maintain_roles, access.MAINTAIN_ROLES_SQL),
     "soft_delete_sales": (jobs.soft_delete_sales, changes.SOFT_DELETE_SALES_SQL),
     "load_tables": (jobs.load_tables, tables.LOAD_TABLES_SQL),
     "export_csv": (jobs.export_csv, export.EXPORT_CSV_SQL),

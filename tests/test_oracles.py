@@ -60,6 +60,7 @@ CASES = {
     "maintain_salespeople": (jobs.maintain_salespeople, catalog.MAINTAIN_SALESPEOPLE_SQL),
     "maintain_accounts": (jobs.maintain_accounts, access.MAINTAIN_ACCOUNTS_SQL),
     "maintain_roles": (jobs.maintain_roles, access.MAINTAIN_ROLES_SQL),
+    "maintain_products": (jobs.maintain_products, catalog.MAINTAIN_PRODUCTS_SQL),
     "soft_delete_sales": (jobs.soft_delete_sales, changes.SOFT_DELETE_SALES_SQL),
     "load_tables": (jobs.load_tables, tables.LOAD_TABLES_SQL),
     "export_csv": (jobs.export_csv, export.EXPORT_CSV_SQL),

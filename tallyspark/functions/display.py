@@ -75,3 +75,37 @@ def csv_cell(value: Column) -> Column:
     return F.when(
         guarded.rlike('[",\\n\\r]'), F.concat(F.lit('"'), F.replace(guarded, F.lit('"'), F.lit('""')), F.lit('"'))
     ).otherwise(guarded)
+
+
+# Oracle for the display strings of every ledger row, in DuckDB SQL.  The
+# Indian grouping reverses the digits above the last three and inserts a
+# comma after every pair.
+def formatted_ledger_sql(ledger_sql: str) -> str:
+    return "with ledger as (" + ledger_sql + ")" + r"""
+, amounts as (
+  select id, sale_date, created_at, customer_name,
+         round(sale_price, 0)::decimal(38,0) as whole, sale_price,
+         abs(round(sale_price, 0)::decimal(38,0))::varchar as digits
+  from ledger
+),
+grouped as (
+  select *,
+         case when length(digits) <= 3 then digits
+              else reverse(rtrim(regexp_replace(reverse(left(digits, length(digits) - 3)), '(\d\d)', '\1,', 'g'), ','))
+                   || ',' || right(digits, 3) end as indian,
+         abs(sale_price) as a
+  from amounts
+)
+select id,
+       case when whole < 0 then '-' else '' end || '₹' || indian as price_text,
+       case when sale_price < 0 then '-' else '' end || '₹' ||
+       case when a >= 10000000 then cast(round(a / 10000000, 2) as decimal(38,2))::varchar || ' Cr'
+            when a >= 100000 then cast(round(a / 100000, 2) as decimal(38,2))::varchar || ' L'
+            when a >= 1000 then cast(round(a / 1000, 1) as decimal(38,1))::varchar || ' K'
+            else indian end as compact,
+       coalesce(strftime(sale_date, '%d %b %Y'), '-') as date_text,
+       coalesce(strftime(timezone('Asia/Kolkata', created_at), '%d %b %Y, %I:%M %p'), '-') as created_text,
+       upper(array_to_string(list_transform(
+         list_filter(string_split(trim(customer_name), ' '), lambda w: w <> '')[1:2], lambda w: w[1]), '')) as initials
+from grouped
+"""

@@ -83,3 +83,12 @@ def test_autofill_matches_sql(spark, medium):
     cols, expected = duckdb_rows(medium, customers.AUTOFILL_CUSTOMER_SQL)
     assert df.columns == cols
     assert canonical_rows(df.collect()) == canonical_rows(expected)
+
+
+def test_formatted_ledger_matches_sql(spark, medium):
+    from tallyspark.functions.display import formatted_ledger_sql
+
+    df = jobs.formatted_ledger(spark, medium)
+    cols, expected = duckdb_rows(medium, formatted_ledger_sql(ledger.SALES_LEDGER_SQL))
+    assert df.columns == cols
+    assert canonical_rows(df.collect()) == canonical_rows(expected)

@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .decontamination import benchmark_matches
 from .language import fit_languages
+from .licenses import license_notices
 from .packing import pack_documents
 from .sharding import shard_documents
 from .toxicity import fit_toxicity, labelled_sample
@@ -62,3 +64,14 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     embeddings = read(spark, folder, "embeddings").where(usable(F.col("embedding")) & F.col("vec_id").isNotNull())
     vectors = embeddings.select("vec_id", quantised(F.col("embedding"), 64).alias("vector"))
     return top_products(vectors, vectors.where("vec_id % 20 = 0"), 20)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every benchmark passage found in a document, with its place and edits."""
+    found = benchmark_matches(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+    return found.select("doc_id", F.inline("matches"))
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Every licence notice found in a document, with its place and Dice coefficient."""
+    return read(spark, folder, "documents").select("doc_id", F.inline(license_notices(F.col("text"))))

@@ -1,4 +1,4 @@
-"""Banded edit distances of many pairs of byte strings at once."""
+"""Banded edit distances of many pairs of sequences at once."""
 
 from __future__ import annotations
 
@@ -7,12 +7,12 @@ import numpy as np
 _CELLS = 1 << 19
 
 
-def banded_distances(lefts: list[bytes], rights: list[bytes], band: np.ndarray, free_ends: bool = False) -> np.ndarray:
+def banded_distances(lefts: list[np.ndarray], rights: list[np.ndarray], band: np.ndarray, free_ends: bool = False) -> np.ndarray:
     """Edit distance of each pair, or ``band + 1`` where it is larger than the pair's ``band``.
 
     With ``free_ends``, ``lefts`` are aligned anywhere inside ``rights``: what
     lies before and after the match costs nothing.  A match may then begin at
-    any of the first ``2 * band + 1`` bytes.
+    any of the first ``2 * band + 1`` places.
     """
     out = np.zeros(len(lefts), np.int64)
     order = np.argsort([len(a) * 4096 + int(k) for a, k in zip(lefts, band)], kind="stable")
@@ -25,15 +25,15 @@ def banded_distances(lefts: list[bytes], rights: list[bytes], band: np.ndarray,
     return np.minimum(out, band + 1)
 
 
-def _matrix(strings: list[bytes], before: int, width: int, fill: int) -> np.ndarray:
-    out = np.full((len(strings), width), fill, np.int16)
+def _matrix(strings: list[np.ndarray], before: int, width: int, fill: int) -> np.ndarray:
+    out = np.full((len(strings), width), fill, np.int32)
     for row, string in enumerate(strings):
-        own = np.frombuffer(string[:width - before], np.uint8)
+        own = string[:width - before]
         out[row, before:before + own.size] = own
     return out
 
 
-def _distances(lefts: list[bytes], rights: list[bytes], k: int, free_ends: bool) -> np.ndarray:
+def _distances(lefts: list[np.ndarray], rights: list[np.ndarray], k: int, free_ends: bool) -> np.ndarray:
     """Row ``i`` of the table holds the columns ``i - k`` to ``i + k`` (``i`` to ``i + 2k`` with free ends)."""
     height, width = max(map(len, lefts)), 2 * k + 1
     shift = 0 if free_ends else k
@@ -41,11 +41,11 @@ def _distances(lefts: list[bytes], rights: list[bytes], k: int, free_ends: bool)
     right_lengths = np.array([len(b) for b in rights])
     a = _matrix(lefts, 0, height + 1, -1)
     b = _matrix(rights, shift, height + width + 1, -2)
-    place = np.arange(width, dtype=np.int16)
-    far = np.int16(20_000)
+    place = np.arange(width, dtype=np.int32)
+    far = np.int32(1 << 30)
     column = place - shift
-    row = np.where(column < 0, far, 0 if free_ends else column).astype(np.int16)
-    row = np.where(column[None, :] > right_lengths[:, None], far, row[None, :]).astype(np.int16)
+    row = np.where(column < 0, far, 0 if free_ends else column).astype(np.int32)
+    row = np.where(column[None, :] > right_lengths[:, None], far, row[None, :]).astype(np.int32)
     out = np.full(len(lefts), int(far))
 
     def finish(i, row):
@@ -64,8 +64,8 @@ def _distances(lefts: list[bytes], rights: list[bytes], k: int, free_ends: bool)
         new[:, :-1] = np.minimum(new[:, :-1], row[:, 1:] + 1)
         column = place + (i - shift)
         new[:, column < 0] = far
-        new = np.where(column[None, :] > right_lengths[:, None], far, new).astype(np.int16)
+        new = np.where(column[None, :] > right_lengths[:, None], far, new).astype(np.int32)
         new = np.minimum.accumulate(new - place, axis=1) + place
-        row = np.minimum(new, far).astype(np.int16)
+        row = np.minimum(new, far).astype(np.int32)
         finish(i, row)
     return out

@@ -116,10 +116,10 @@ class PassageIndex:
             if exact >= 0:
                 best[row, p, exact - a] = 0
             elif k:
-                open_pairs.append((row, p, left - a, raw[left:right], min(k + (2 + k) // 2 + 1, len(passage))))
+                open_pairs.append((row, p, left - a, text[left:right], min(k + (2 + k) // 2 + 1, len(passage))))
         if open_pairs:
             bands = np.array([x[4] for x in open_pairs])
-            edits = banded_distances([self.passages[x[1]] for x in open_pairs], [x[3] for x in open_pairs], bands, free_ends=True)
+            edits = banded_distances([np.frombuffer(self.passages[x[1]], np.uint8) for x in open_pairs], [x[3] for x in open_pairs], bands, free_ends=True)
             for (row, p, start, _, _), d in zip(open_pairs, edits.tolist()):
                 if d <= self.edits[p]:
                     best[row, p, start] = d

@@ -8,9 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .decontamination import benchmark_matches
+from .jaccard import near_copies
 from .language import fit_languages
 from .licenses import license_notices
+from .lines import repeated_lines
 from .packing import pack_documents
+from .passages import cut_passages, repeated_passages
 from .sharding import shard_documents
 from .toxicity import fit_toxicity, labelled_sample
 from .vectors import quantised, top_products, usable
@@ -75,3 +78,20 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Every licence notice found in a document, with its place and Dice coefficient."""
     return read(spark, folder, "documents").select("doc_id", F.inline(license_notices(F.col("text"))))
+
+
+def jaccard_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near-copies, named by its smallest id."""
+    return near_copies(read(spark, folder, "documents"))
+
+
+def line_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Which lines of every document repeat, nearly or exactly, an earlier line of the corpus."""
+    return repeated_lines(read(spark, folder, "documents"))
+
+
+def passage_cuts(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document is passages of 200 bytes or more that repeat, and a digest of the rest."""
+    found = repeated_passages(read(spark, folder, "documents"))
+    cut = found.select("doc_id", cut_passages(F.col("text"), F.col("passages")).alias("cut"))
+    return cut.select("doc_id", "cut.n_bytes", "cut.n_removed", "cut.n_spans", F.sha2("cut.kept", 256).alias("kept_sha256"))

@@ -97,7 +97,7 @@ def _range_of(hashes: Column, ids: Column, cuts: list[tuple]) -> Column:
     return key_range(hashes, ids)
 
 
-def shard_documents(documents: DataFrame, shards: int, range_bytes: int = 1 << 30, group_share: float = 0.05) -> DataFrame:
+def shard_documents(documents: DataFrame, shards: int, range_bytes: int = 128 << 20, group_share: float = 0.05) -> DataFrame:
     """``documents`` with ``size``, ``shard`` and ``slot``, in shards of nearly equal bytes.
 
     ``size`` is the text's UTF-8 bytes (0 if null) plus 16.  Equal texts share

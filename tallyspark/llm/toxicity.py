@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import write_table
 from .arrays import LOWER, hash_spans, spans, text_parts
 
 IDENTITY_TERMS = (
@@ -141,7 +142,7 @@ def fit_toxicity(
     per text with its selected features reaches the driver.  Without labelled
     rows the model scores every text 0.  Null texts count as empty.
     """
-    sample = sample.coalesce(8)
+    sample, _ = write_table(sample.repartition(8), sample.sparkSession, "labelled")
 
     def count(batches):
         seen, toxic = np.zeros(1 << _BITS, np.int64), np.zeros(1 << _BITS, np.int64)

@@ -46,12 +46,12 @@ def _scan(batches):
         ids = batch.column("doc_id")
         for first, end, values, bounds, keys in _sets(batch.column("text")):
             yield pa.RecordBatch.from_pydict({
-                "common": pa.array([False] * (end - first)), "doc_id": ids.slice(first, end - first).cast(pa.int64()),
+                "common": pa.array([False] * (end - first), pa.bool_()), "doc_id": ids.slice(first, end - first).cast(pa.int64()),
                 "key": keys, "n": np.diff(bounds).astype(np.int64)})
             shingle, count = np.unique(values, return_counts=True)
             often = count >= max(3, (end - first) // 1000)
             yield pa.RecordBatch.from_pydict({
-                "common": pa.array([True] * int(often.sum())), "doc_id": pa.nulls(int(often.sum()), pa.int64()),
+                "common": pa.array([True] * int(often.sum()), pa.bool_()), "doc_id": pa.nulls(int(often.sum()), pa.int64()),
                 "key": shingle[often].view(np.int64), "n": count[often].astype(np.int64)})
 
 

@@ -51,6 +51,19 @@ def like_pattern(text: str) -> str:
     return "".join(out)
 
 
+def like_tokens(c: Column) -> Column:
+    """A LIKE text column cut into its characters, each with the backslash before it."""
+    return F.regexp_extract_all(c, F.lit(r"(?s)(\\.|.)"), F.lit(1))
+
+
+def like_patterns(c: Column) -> Column:
+    """``like_pattern`` for a column."""
+    return F.array_join(F.transform(like_tokens(c), lambda t: (
+        F.when(t == "\\", F.lit("\\\\"))
+        .when((F.length(t) == 2) & ~F.right(t, F.lit(1)).isin("%", "_", "\\"), F.right(t, F.lit(1)))
+        .otherwise(t))), "")
+
+
 def contains_pattern(text: str) -> str:
     return "%" + like_pattern(text) + "%"
 

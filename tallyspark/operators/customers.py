@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.text import blank_to_null, is_blank, trim_ws
+from ..functions.text import blank_to_null, is_blank, like_patterns, like_tokens, trim_ws
 from .ledger import SALES_LEDGER_SQL
 
 HISTORY_DEPTH = 5
@@ -50,7 +50,8 @@ KEY_LENGTH = 6
 def customer_history_partial(ledger: DataFrame, fragments: DataFrame) -> DataFrame:
     """For each fragment, the five newest sales whose phone contains it (case-sensitive).
 
-    ``%`` and ``_`` in a fragment are wildcards.  Instead of testing every
+    ``%`` and ``_`` in a fragment are wildcards, unless a backslash precedes
+    them; one of wildcards alone matches every phone that is long enough.  Instead of testing every
     fragment against every phone, each fragment is keyed by the first
     characters (at most ``KEY_LENGTH``) of its longest wildcard-free run,
     each distinct phone is cut into its substrings of the key lengths in
@@ -58,16 +59,19 @@ def customer_history_partial(ledger: DataFrame, fragments: DataFrame) -> DataFra
     candidates.  The work grows with the number of phones, not with phones
     times fragments.
     """
-    runs = F.filter(F.split(F.col("fragment"), "[%_]"), lambda r: F.length(r) > 0)
+    tokens = like_tokens(F.col("fragment"))
+    literal = F.array_join(F.transform(tokens, lambda t: F.when(t.isin("%", "_"), F.lit("\n")).otherwise(F.right(t, F.lit(1)))), "")
+    runs = F.filter(F.split(literal, "\n"), lambda r: F.length(r) > 0)
     longest = F.try_element_at(
         F.array_sort(F.transform(runs, lambda r: F.struct((-F.length(r)).alias("neg"), r.alias("run")))), F.lit(1)
     )["run"]
     frags = (
         fragments.select("fragment").where(F.length("fragment") >= MIN_PROBE).distinct()
         .withColumn("_key", F.substring(longest, 1, KEY_LENGTH))
-        .where(F.col("_key").isNotNull())
         .withColumn("_len", F.length("_key"))
+        .withColumn("_least", F.size(F.filter(tokens, lambda t: t == "_")))
     )
+    open_frags, frags = frags.where(F.col("_key").isNull()), frags.where(F.col("_key").isNotNull())
     # At most KEY_LENGTH distinct values by construction.
     key_lengths = sorted(r[0] for r in frags.select("_len").distinct().collect())
 
@@ -79,17 +83,19 @@ def customer_history_partial(ledger: DataFrame, fragments: DataFrame) -> DataFra
             "phone", F.explode(F.sequence(F.lit(1), F.length("phone") - n + 1)).alias("_start")
         ).select("phone", F.lit(n).alias("_plen"), F.substring("phone", F.col("_start"), F.lit(n)).alias("_piece"))
         pieces = cut if pieces is None else pieces.unionByName(cut)
-    if pieces is None:
-        return top.limit(0).select(
-            F.lit(None).cast("string").alias("fragment"), F.lit(None).cast("long").alias("rank"),
-            "id", "customer_name", "customer_phone",
+    found = ["fragment", "id", "customer_name", "customer_phone", "sale_date"]
+    # Wildcards alone ask only for a length: the newest sales of each length answer them all.
+    by_length = Window.partitionBy("_chars").orderBy(F.col("sale_date").desc(), F.col("id").desc())
+    newest = top.drop("_rank").withColumn("_chars", F.length("_key")).withColumn("_rank", F.row_number().over(by_length))
+    newest = newest.where(F.col("_rank") <= HISTORY_DEPTH).withColumn("_fits", F.explode(F.sequence(F.lit(0), "_chars")))
+    cands = open_frags.join(newest, F.col("_least") == F.col("_fits")).select(*found)
+    if pieces is not None:
+        pairs = (
+            frags.join(pieces.distinct(), (F.col("_key") == F.col("_piece")) & (F.col("_len") == F.col("_plen")))
+            .where(F.like(F.col("phone"), F.concat(F.lit("%"), like_patterns(F.col("fragment")), F.lit("%"))))
+            .select("fragment", "phone").distinct()
         )
-    pairs = (
-        frags.join(pieces.distinct(), (F.col("_key") == F.col("_piece")) & (F.col("_len") == F.col("_plen")))
-        .where(F.like(F.col("phone"), F.concat(F.lit("%"), F.col("fragment"), F.lit("%"))))
-        .select("fragment", "phone").distinct()
-    )
-    cands = pairs.join(top.drop("_rank"), F.col("phone") == F.col("_key"))
+        cands = cands.unionByName(pairs.join(top, F.col("phone") == F.col("_key")).select(*found))
     w = Window.partitionBy("fragment").orderBy(F.col("sale_date").desc(), F.col("id").desc())
     return (
         cands.withColumn("rank", F.row_number().over(w).cast("long"))

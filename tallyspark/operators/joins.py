@@ -1,40 +1,10 @@
-"""Join helpers.
-
-Dimension tables (products, salespeople, users, roles) are small and do not
-grow with the facts.  They are broadcast only after their row count has been
-checked against a bound; above it the join stays a shuffle join and adaptive
-execution picks the strategy at run time.
-"""
+"""Join helpers."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows of a dimension that may be shipped to every executor.
-BROADCAST_ROW_LIMIT = 200_000
-
-
-_SMALL: dict[tuple[int, int], bool] = {}
-
-
-def is_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows (remembered per plan)."""
-    key = (df.semanticHash(), max_rows)
-    if key not in _SMALL:
-        _SMALL[key] = df.limit(max_rows + 1).count() <= max_rows
-    return _SMALL[key]
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
-
-    The check reads at most ``max_rows + 1`` rows of the (small) side; its
-    answer is remembered per query plan, so repeated jobs over the same
-    dimension pay for it once per process.
-    """
-    return F.broadcast(df) if is_small(df, max_rows) else df
-
 
 def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Add the columns of a one-row frame (a global aggregate) to every row.

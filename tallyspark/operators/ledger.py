@@ -14,10 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..schemas import PAYMENT_MODES
-from .joins import bounded_broadcast, is_small
-
-# Selected sales whose ids may be shipped to every task to prune payments.
-PRUNE_ID_LIMIT = 5_000_000
 
 LEDGER_COLUMNS = (
     "id", "customer_name", "customer_phone", "customer_email", "product_id",
@@ -112,11 +108,10 @@ def named_sales(sales: DataFrame, products: DataFrame, salespeople: DataFrame) -
     """Live sales with their product and salesperson names.
 
     Inner joins: a sale whose product or salesperson is missing is not in
-    the ledger; inactive dimensions still are.  Dimensions are broadcast
-    behind a row-count check.
+    the ledger; inactive dimensions still are.
     """
-    prod = bounded_broadcast(products.select(F.col("id").alias("_pid"), F.col("name").alias("product_name")))
-    people = bounded_broadcast(
+    prod = products.select(F.col("id").alias("_pid"), F.col("name").alias("product_name"))
+    people = (
         salespeople.select(F.col("id").alias("_spid"), F.col("name").alias("salesperson_name"))
     )
     return (
@@ -130,12 +125,10 @@ def named_sales(sales: DataFrame, products: DataFrame, salespeople: DataFrame) -
 def restrict_to_ids(df: DataFrame, key: str, ids: DataFrame) -> DataFrame:
     """Rows of ``df`` whose ``key`` is among ``ids`` (one column of ids).
 
-    The ids are broadcast when they are few enough, so the large side is
-    filtered where it is scanned; otherwise the semi join shuffles.
+    Adaptive execution ships few ids to every task and shuffles many.
     """
     keep = ids.select(F.col(ids.columns[0]).alias("_keep_id")).distinct()
-    side = F.broadcast(keep) if is_small(keep, PRUNE_ID_LIMIT) else keep
-    return df.join(side, F.col(key) == F.col("_keep_id"), "left_semi")
+    return df.join(keep, F.col(key) == F.col("_keep_id"), "left_semi")
 
 
 def sales_ledger(sales: DataFrame, payments: DataFrame, products: DataFrame, salespeople: DataFrame,
@@ -144,8 +137,7 @@ def sales_ledger(sales: DataFrame, payments: DataFrame, products: DataFrame, sal
 
     ``sale_filter`` is a condition on stored sale columns (date range,
     product, salesperson, customer).  It is applied to the sales scan, and
-    when the selected sales are few enough their ids are broadcast to drop
-    other sales' payments before de-duplication and the rollup, so a narrow
+    a semi join with the selected sales' ids drops other sales' payments before de-duplication and the rollup, so a narrow
     report does not aggregate every payment.  ``sale_ids`` (one column)
     restricts the ledger to those sales the same way, for jobs that only
     touch the sales named by a batch of requests.
@@ -156,8 +148,7 @@ def sales_ledger(sales: DataFrame, payments: DataFrame, products: DataFrame, sal
     if sale_filter is not None:
         sales = sales.where(sale_filter)
         ids = live_rows(sales).select(F.col("id").alias("_keep_id"))
-        if is_small(ids, PRUNE_ID_LIMIT):
-            payments = payments.join(F.broadcast(ids), F.col("sale_id") == F.col("_keep_id"), "left_semi")
+        payments = payments.join(ids, F.col("sale_id") == F.col("_keep_id"), "left_semi")
     rollup = payment_rollup(payments).withColumnRenamed("sale_id", "_sale_id")
     joined = named_sales(sales, products, salespeople).join(
         rollup, F.col("id") == F.col("_sale_id"), "left"

@@ -1,13 +1,13 @@
 """The daily collection trend: calendar gap fill and its statistics.
 
-The calendar is generated from the first and last payment day of the
-daily series, which is already aggregated to one row per day, so the
-generated rows are bounded by the number of calendar days, not by data.
+Each day of the series is stretched to the day before the next one.  The
+series is already aggregated to one row per day, so the single window over it
+is bounded by the number of calendar days, not by data.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -17,18 +17,13 @@ def fill_day_gaps(daily: DataFrame, max_days: int | None = None) -> DataFrame:
     ``max_days`` keeps only the first so many days (the original screen
     stopped at 2,000); ``None`` keeps them all.  No payments, no rows.
     """
-    bounds = daily.agg(F.min("date").alias("_first"), F.max("date").alias("_last"))
+    days = Window.partitionBy(F.lit(0)).orderBy("date")
+    until = F.coalesce(F.date_sub(F.lead("date").over(days), 1), F.col("date"))
+    spans = daily.select("date", "collected", until.alias("_until"), F.first("date").over(days).alias("_first"))
+    series = spans.select("_first", "collected", F.posexplode(F.sequence("date", "_until")).alias("_gap", "date"))
     if max_days is not None:
-        bounds = bounds.withColumn(
-            "_last", F.least(F.col("_last"), F.date_add(F.col("_first"), max_days - 1))
-        )
-    calendar = bounds.where(F.col("_first").isNotNull()).select(
-        F.explode(F.sequence(F.col("_first"), F.col("_last"))).alias("date")
-    )
-    amounts = daily.select(F.col("date").alias("_d"), F.col("collected").alias("_c"))
-    return calendar.join(amounts, F.col("date") == F.col("_d"), "left").select(
-        "date", F.coalesce(F.col("_c"), F.lit(0)).alias("collected")
-    )
+        series = series.where(F.datediff("date", "_first") < max_days)
+    return series.select("date", F.when(F.col("_gap") == 0, F.col("collected")).otherwise(0).alias("collected"))
 
 
 def trend_statistics(series: DataFrame) -> DataFrame:

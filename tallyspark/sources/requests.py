@@ -13,23 +13,26 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 FIELDS = T.MapType(T.StringType(), T.StringType(), True)
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_body(body: Column) -> tuple[Column, Column, Column]:
     """(fields, malformed, reason) for one JSON body.
 
-    ``from_json`` into a string map renders numbers as their JSON text and
-    lists and objects as compact JSON; it is null for anything but an
-    object.  ``try_parse_json`` then tells unparsable text from valid JSON
-    that is not an object.
+    The body is read as the only element of a JSON list, so text after the
+    object, a second object, single quotes and NaN make it malformed.  A
+    string map renders numbers as text and lists and objects as compact JSON.
     """
-    fields = F.from_json(body, FIELDS)
-    variant = F.try_parse_json(body)
-    reason = (
-        F.when(fields.isNotNull(), F.lit(None).cast("string"))
-        .when(variant.isNull(), F.lit("not_json"))
-        .otherwise(F.lit("not_object"))
-    )
+    listed = F.concat(F.lit("["), body, F.lit("]"))
+
+    def only(element: T.DataType) -> tuple[Column, Column]:
+        values = F.from_json(listed, T.ArrayType(element), _STRICT)
+        return values, F.coalesce(F.size(values) == 1, F.lit(False))
+
+    maps, one_map = only(FIELDS)
+    fields = F.when(one_map, F.get(maps, F.lit(0)))
+    _, one_value = only(T.StringType())
+    reason = F.when(fields.isNull(), F.when(one_value, F.lit("not_object")).otherwise(F.lit("not_json")))
     return fields, fields.isNull(), reason
 
 

@@ -50,13 +50,19 @@ class IntakeState:
     def folder(self, name: str) -> str:
         return os.path.join(self.out_dir, name)
 
+    def earlier(self, name: str, schema: T.StructType, before: int) -> DataFrame:
+        """Rows that batches before ``before`` wrote, with their batch as ``_v``."""
+        if not has_batches(self.spark, self.folder(name)):
+            return self.spark.createDataFrame([], schema).withColumn("_v", F.lit(-1))
+        rows = self.spark.read.parquet(self.folder(name)).where(F.col("batch_id") < before)
+        return rows.select(*schema.fieldNames(), F.col("batch_id").alias("_v"))
+
     def sales(self, before: int) -> DataFrame:
-        new = _read_all(self.spark, self.folder("new_sales"), COURSE_SALES)
-        edited = _read_all(self.spark, self.folder("edited_sales"), COURSE_SALES)
-        deleted = _read_all(self.spark, self.folder("deleted_sales"), T.StructType([
-            T.StructField("id", T.LongType()), T.StructField("deleted_at", T.TimestampType())]))
-        rows = self.base_sales.withColumn("_v", F.lit(-1)).unionByName(new.withColumn("_v", F.lit(0)))
-        rows = rows.unionByName(edited.withColumn("_v", F.lit(1)))
+        """The sales as they stood when batch ``before`` began; the latest batch's values win."""
+        deleted = self.earlier("deleted_sales", T.StructType([
+            T.StructField("id", T.LongType()), T.StructField("deleted_at", T.TimestampType())]), before)
+        rows = self.base_sales.withColumn("_v", F.lit(-1)).unionByName(self.earlier("new_sales", COURSE_SALES, before))
+        rows = rows.unionByName(self.earlier("edited_sales", COURSE_SALES, before))
         latest = rows.withColumn("_n", F.row_number().over(Window.partitionBy("id").orderBy(F.col("_v").desc())))
         current = latest.where("_n = 1").drop("_v", "_n")
         gone = deleted.select(F.col("id").alias("_gid"), F.col("deleted_at").alias("_gat"))
@@ -64,8 +70,8 @@ class IntakeState:
             "deleted_at", F.coalesce(F.col("deleted_at"), F.col("_gat"))
         ).drop("_gid", "_gat").select(*COURSE_SALES.fieldNames())
 
-    def payments(self) -> DataFrame:
-        return self.base_payments.unionByName(_read_all(self.spark, self.folder("new_payments"), PAYMENTS))
+    def payments(self, before: int) -> DataFrame:
+        return self.base_payments.unionByName(self.earlier("new_payments", PAYMENTS, before).drop("_v"))
 
 
 def apply_batch(state: IntakeState, requests: DataFrame, batch_id: int, now: dt.datetime) -> None:
@@ -73,7 +79,7 @@ def apply_batch(state: IntakeState, requests: DataFrame, batch_id: int, now: dt.
     spark = state.spark
     reqs = read_requests(requests).persist()
     sales = state.sales(batch_id).persist()
-    payments = state.payments()
+    payments = state.payments(batch_id)
 
     def write(name: str, df: DataFrame) -> None:
         write_batch(df, state.folder(name), batch_id)

@@ -253,3 +253,32 @@ def test_email_shapes(spark):
     out = intake.check_entry_quality(intake.normalize_requests(read_requests(log(spark, rows))))
     got = {r.seq: r.errors.get("customer_email") for r in out.collect()}
     assert got == {1: None, 2: "bad_email", 3: "bad_email", 4: "bad_email", 5: "bad_email", 6: None}
+
+
+def test_bodies_that_are_not_exactly_one_json_object_are_set_aside(spark):
+    # deliberately broken bodies, made up for the test
+    bodies = ['{"a":1} xyz', '{"a":1}{"b":2}', "{'a':1}", '{"a":NaN}', '{"a":1},{"b":2}', "5", "null", '{"a":1}']
+    reqs = read_requests(log(spark, [(i, "sale", None, b) for i, b in enumerate(bodies)])).orderBy("seq").collect()
+    assert [r.reason for r in reqs] == ["not_json"] * 5 + ["not_object"] * 2 + [None]
+    assert [r.fields for r in reqs] == [None] * 7 + [{"a": "1"}]
+
+
+def test_stray_spaces_of_a_stored_name_can_be_corrected(spark, dims):
+    stored = list(_sale(1, "100"))
+    stored[1] = " Asha "
+    sales = spark.createDataFrame([tuple(stored)], COURSE_SALES)
+    reqs = read_requests(log(spark, [(1, "edit", 1, '{"customer_name": "Asha"}'), (2, "edit", 1, '{"customer_name": "Asha"}')]))
+    decided = changes.edit_decisions(reqs, sales, *dims)
+    assert {r.seq: r.reason for r in changes.patch_results(decided).collect()} == {1: None, 2: "no_change"}
+    assert changes.apply_sale_edits(decided, sales, NOW).first().customer_name == "Asha"
+    assert changes.audit_changes(decided, NOW).count() == 1
+
+
+def test_edits_in_different_batches_keep_the_latest_value(spark, dims, tmp_path):
+    from tallyspark.streaming.intake import IntakeState, apply_batch
+
+    state = IntakeState(spark, str(tmp_path), spark.createDataFrame([_sale(1, "100")], COURSE_SALES),
+                        spark.createDataFrame([], PAYMENTS), *dims)
+    for batch, price in enumerate((200, 300, 400)):
+        apply_batch(state, log(spark, [(batch, "edit", 1, json.dumps({"sale_price": price}))]), batch, NOW)
+    assert [state.sales(n).first().sale_price for n in range(4)] == [100, 200, 300, 400]

@@ -250,7 +250,7 @@ def _requests(spark: SparkSession, path: str) -> DataFrame:
 
 def read_requests(spark: SparkSession, path: str) -> DataFrame:
     """The request log parsed into typed requests, malformed bodies set aside with a reason."""
-    return _requests(spark, path)
+    return _requests(spark, path).drop("quoted")
 
 
 def normalize_requests(spark: SparkSession, path: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 FIELDS = T.MapType(T.StringType(), T.StringType(), True)
+TYPED = ("active", "delete", "permissions")
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -36,8 +37,18 @@ def parse_body(body: Column) -> tuple[Column, Column, Column]:
     return fields, fields.isNull(), reason
 
 
+def quoted_fields(body: Column) -> Column:
+    """Which fields that must be booleans or lists hold JSON text instead.
+
+    The text of ``"true"`` and that of ``true`` are the same in ``fields``.
+    """
+    value = F.try_parse_json(body)
+    is_text = [F.schema_of_variant(F.try_variant_get(value, f"$.{name}", "variant")) == "STRING" for name in TYPED]
+    return F.array_compact(F.array(*[F.when(text, F.lit(name)) for text, name in zip(is_text, TYPED)]))
+
+
 def read_requests(request_log: DataFrame) -> DataFrame:
-    """One row per distinct ``seq`` with parsed fields and malformed flag.
+    """One row per distinct ``seq`` with parsed fields, malformed flag and ``quoted`` fields.
 
     Redelivered copies share their ``seq`` and are identical, so a plain
     distinct drops them exactly, with a hash aggregation.
@@ -46,6 +57,7 @@ def read_requests(request_log: DataFrame) -> DataFrame:
     return request_log.distinct().select(
         "seq", "received_at", "kind", "target_id",
         fields.alias("fields"), malformed.alias("malformed"), reason.alias("reason"),
+        quoted_fields(F.col("body")).alias("quoted"),
     )
 
 
@@ -58,6 +70,11 @@ def field(name: str) -> Column:
     return F.col("fields").getItem(name)
 
 
+def typed_field(name: str) -> Column:
+    """The text of a field that must be a boolean or a list; null also when the body gives it as JSON text."""
+    return F.when(~F.array_contains("quoted", name), field(name))
+
+
 def has_key(name: str) -> Column:
     """Whether the body names the key at all (even with a null value)."""
     return F.coalesce(F.map_contains_key(F.col("fields"), F.lit(name)), F.lit(False))

@@ -56,15 +56,16 @@ def load_encoder(path: str) -> tiktoken.Encoding:
 def encode(data: np.ndarray, offsets: np.ndarray, encoder: tiktoken.Encoding) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of all texts one after the other, and where each text's begin.
 
-    No token spans a space or line feed and the visible character after it, so
-    texts are cut there and every distinct cut is encoded once.
+    Of the white space before a visible character, the last one never shares a
+    token with what precedes it.  So texts are cut before it where it is a space
+    or line feed, and every distinct cut is encoded once.
     """
     if not data.size:
         return np.zeros(0, np.uint32), np.zeros(offsets.size, np.int64)
     cut = np.zeros(data.size + 1, bool)
     ink = _INK[data[1:]]
-    cut[:-2] = (data[:-1] == 32) & ink
-    cut[1:-1] |= (data[:-1] == 10) & ink
+    ink[offsets[(offsets > 0) & (offsets < data.size)] - 1] = False  # the next text's first character
+    cut[:-2] = ((data[:-1] == 32) | (data[:-1] == 10)) & ink
     cut[offsets] = True
     at = np.flatnonzero(cut)
     code, kinds = pd.factorize(hash_spans(data, at[:-1], at[1:]))

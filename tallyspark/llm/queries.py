@@ -7,6 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import write_table
+from .codes import fit_codebooks
 from .decontamination import benchmark_matches
 from .jaccard import near_copies
 from .language import fit_languages
@@ -14,7 +16,9 @@ from .licenses import license_notices
 from .lines import repeated_lines
 from .packing import pack_documents
 from .passages import cut_passages, repeated_passages
+from .periods import periodic_runs, strongest
 from .sharding import shard_documents
+from .sketches import sketch_groups
 from .toxicity import fit_toxicity, labelled_sample
 from .vectors import quantised, top_products, usable
 
@@ -95,3 +99,33 @@ def passage_cuts(spark: SparkSession, folder: str) -> DataFrame:
     found = repeated_passages(read(spark, folder, "documents"))
     cut = found.select("doc_id", cut_passages(F.col("text"), F.col("passages")).alias("cut"))
     return cut.select("doc_id", "cut.n_bytes", "cut.n_removed", "cut.n_spans", F.sha2("cut.kept", 256).alias("kept_sha256"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """A 16-byte code for every vector, with its error and that of all vectors of its label."""
+    vectors = read(spark, folder, "embeddings").where(usable(F.col("embedding"))).select("vec_id", "label", F.col("embedding").alias("vector"))
+    books = fit_codebooks(vectors)
+    if books is None:
+        return spark.createDataFrame([], "vec_id long, code string, error long, label_error long, codebooks_sha256 string")
+    found = vectors.select("vec_id", "label", books.encode(F.col("vector")).alias("found")).where("found is not null")
+    coded, _ = write_table(found.select("vec_id", "label", F.lower(F.hex("found.code")).alias("code"), "found.error"), spark, "vector-codes")
+    labels, _ = write_table(coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")), spark, "label-errors")
+    return coded.join(labels, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(books.digest()).alias("codebooks_sha256"))
+
+
+def sketched_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of close copies, and whether it is the one to keep."""
+    groups = sketch_groups(read(spark, folder, "documents"))
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def run_report(documents: DataFrame) -> DataFrame:
+    """The periodic runs of every document: their number, the strongest one, and digests of all runs and of the collapsed text."""
+    found = documents.select("doc_id", periodic_runs(F.col("text")).alias("found")).select("doc_id", "found.*")
+    best = strongest(F.col("runs"))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), best.alias("best"), lines.alias("lines"), "collapsed").select(
+        "doc_id", "n_runs", "best.start", "best.length", "best.period",
+        F.expr("best.length * 1000 div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join("lines", ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))

@@ -19,8 +19,9 @@ from __future__ import annotations
 from functools import cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import write_table
@@ -33,7 +34,11 @@ REGISTERS = 96
 _BITS = 52
 _MANTISSA = 10
 _BAND_COUNTS = np.array([2, 3, 4, 6, 8, 12, 16, 24])
-_BLOCK = 256
+#: A band with at most so many sets has them paired.
+_FEW = 16
+#: A block holds so many sets and shingles, or about twice as many.
+_BLOCK, _BLOCK_SHINGLES = 1024, 1 << 20
+_COLUMNS = 1024
 #: Standard deviations by which an estimate may miss before a pair is ruled out.
 _DOUBT = 6
 
@@ -169,55 +174,87 @@ def _pair(pairs: DataFrame, rows: DataFrame) -> DataFrame:
     return pairs
 
 
+def _shared(sets: list[np.ndarray], probes: np.ndarray) -> np.ndarray:
+    """How many shingles each probe shares with each set, by products of 0/1 matrices over some shingles at a time."""
+    codes, _ = pd.factorize(np.concatenate(sets))
+    row = np.repeat(np.arange(len(sets)), [s.size for s in sets])
+    often = np.bincount(codes)[codes] > 1
+    codes, kinds = pd.factorize(codes[often])
+    order = np.argsort(codes, kind="stable")
+    codes, row = codes[order], row[often][order]
+    both = np.zeros((probes.size, len(sets)), np.float32)
+    for start in range(0, len(kinds), _COLUMNS):
+        own = slice(*np.searchsorted(codes, [start, start + _COLUMNS]))
+        matrix = np.zeros((len(sets), _COLUMNS), np.float32)
+        matrix[row[own], codes[own] - start] = 1
+        both += matrix[probes] @ matrix.T
+    return both.astype(np.int64)
+
+
 def _block_links(table: pa.Table) -> pa.Table:
     """Groups that a link joins, among the sets of one block: each probe against all others."""
-    probe = table["probe"].to_numpy()
-    group, rows = table["group"].to_numpy(), _matrix(table["registers"].combine_chunks())
+    group = table["group"].to_numpy()
     sets = [np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()]
     size = np.array([s.size for s in sets])
-    root = {int(g): int(g) for g in group}
+    probes = np.flatnonzero(table["probe"].to_numpy())
+    both = _shared(sets, probes)
+    linked = (100 * both >= PERCENT * (size[probes][:, None] + size - both)) & (group[probes][:, None] != group)
+    i, j = np.nonzero(linked)
+    root: dict[int, int] = {}
 
     def find(g: int) -> int:
-        while root[g] != g:
+        while root.get(g, g) != g:
             g = root[g]
         return g
 
-    for i in np.flatnonzero(probe).tolist():
-        others = np.flatnonzero(_may_link(rows[i], rows, size[i], size) & (group != group[i]))
-        for j in others.tolist():
-            a, b = find(int(group[i])), find(int(group[j]))
-            if a != b:
-                both = np.intersect1d(sets[i], sets[j], assume_unique=True).size
-                if 100 * both >= PERCENT * (size[i] + size[j] - both):
-                    root[max(a, b)] = min(a, b)
-    joined = [(a, find(a)) for a in root if find(a) != a]
-    return pa.table({"a": pa.array([a for a, _ in joined], pa.int64()), "b": pa.array([b for _, b in joined], pa.int64())})
+    for a, b in np.unique(np.stack([group[probes[i]], group[j]], axis=1), axis=0).tolist():
+        a, b = find(a), find(b)
+        if a != b:
+            root[max(a, b)] = min(a, b)
+    return pa.table({"a": pa.array(list(root), pa.int64()), "b": pa.array(list(root.values()), pa.int64())})
+
+
+def _links(documents: DataFrame, pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Those ``pairs`` of set keys (``a``, ``b``) that link: by sketches first, then by full sets."""
+    spark = documents.sparkSession
+    near, _ = write_table(_pair(pairs, sketches).mapInArrow(_promising, "a long, b long"), spark, "promising-pairs")
+    sets, _ = write_table(_with_sets(documents, near.selectExpr("a key").unionByName(near.selectExpr("b key"))), spark, "shingle-sets")
+    return _pair(near, sets).mapInArrow(_linked, "a long, b long")
 
 
 def _links_across(documents: DataFrame, sketches: DataFrame, members: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs of groups (``a``, ``b``) that a link joins, for bands whose sets are in several groups."""
+    """Links that join groups, in bands whose sets are in several groups.
+
+    Few sets are paired; of many, those outside the band's largest group meet
+    all others in a grid of blocks.
+    """
     spark = documents.sparkSession
     members = members.join(groups.withColumnRenamed("node", "key"), "key", "left").select("band", "key", F.coalesce("component", "key").alias("group"))
-    counts = members.groupBy("band", "group").agg(F.count(F.lit(1)).alias("n"))
-    split = counts.groupBy("band").agg(F.max_by("group", F.struct("n", "group")).alias("largest"), F.sum("n").alias("n"), F.max("n").alias("most"))
-    split, _ = write_table(split.where("most < n"), spark, "split-bands")
-    members, _ = write_table(members.join(split, "band"), spark, "split-members")
+    members = members.join(sketches.select("key", "n"), "key")
+    counts = members.groupBy("band", "group").agg(F.count(F.lit(1)).alias("sets"), F.sum("n").alias("n"))
+    split = counts.groupBy("band").agg(
+        F.sum("sets").alias("sets"), F.sum("n").alias("size"), F.max(F.struct("sets", "group", "n")).alias("most")).where("most.sets < sets")
+    blocks = F.ceil(F.greatest(F.col("sets") / _BLOCK, F.col("size") / _BLOCK_SHINGLES)).cast("int")
+    outside = F.ceil(F.greatest((F.col("sets") - F.col("most.sets")) / _BLOCK, (F.col("size") - F.col("most.n")) / _BLOCK_SHINGLES)).cast("int")
+    split, _ = write_table(split.select("band", "sets", F.col("most.group").alias("largest"), blocks.alias("columns"), outside.alias("rows")), spark, "split-bands")
+    members, _ = write_table(members.drop("n").join(split, "band"), spark, "split-members")
 
-    def blocks(n) -> F.Column:
-        return F.ceil(n / _BLOCK).cast("int")
+    few = members.where(F.col("sets") <= _FEW).groupBy("band").agg(F.collect_list(F.struct("key", "group")).alias("sets"))
+    pairs = few.select(F.explode(F.expr(
+        "flatten(transform(sets, x -> transform(filter(sets, y -> y.`group` > x.`group`), y -> struct(x.key a, y.key b))))")).alias("pair"))
+    paired = _links(documents, pairs.select("pair.*").distinct(), sketches)
 
-    def own(count) -> F.Column:
-        return F.pmod(F.xxhash64("key"), count).cast("int")
+    def own(count: str) -> Column:
+        return F.expr(f"int(pmod(xxhash64(key), {count}))")
 
-    def each(count) -> F.Column:
-        return F.explode(F.sequence(F.lit(0), count - 1))
+    def each(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
-    all_blocks, probe_blocks = blocks(F.col("n")), blocks(F.col("n") - F.col("most"))
-    probes = members.where("`group` <> largest").select("band", own(probe_blocks).alias("row"), each(all_blocks).alias("column"), "key", "group", F.lit(True).alias("probe"))
-    others = members.select("band", each(probe_blocks).alias("row"), own(all_blocks).alias("column"), "key", "group", F.lit(False).alias("probe"))
-    rows = sketches.join(_with_sets(documents, members), "key")
-    placed = probes.unionByName(others).join(rows, "key").select("band", "row", "column", "group", "probe", "registers", "shingles")
-    return placed.groupBy("band", "row", "column").applyInArrow(_block_links, "a long, b long")
+    many = members.where(F.col("sets") > _FEW)
+    probes = many.where("`group` <> largest").select("band", own("rows").alias("row"), each("columns").alias("column"), "key", "group", F.lit(True).alias("probe"))
+    others = many.select("band", each("rows").alias("row"), own("columns").alias("column"), "key", "group", F.lit(False).alias("probe"))
+    placed = probes.unionByName(others).join(_with_sets(documents, many), "key").select("band", "row", "column", "group", "probe", "shingles")
+    return paired.unionByName(placed.groupBy("band", "row", "column").applyInArrow(_block_links, "a long, b long"))
 
 
 def sketch_groups(documents: DataFrame) -> DataFrame:
@@ -241,14 +278,11 @@ def sketch_groups(documents: DataFrame) -> DataFrame:
     pairs = members.where("key <> first").select(F.col("key").alias("a"), F.col("first").alias("b")).distinct()
     sketches = sketched.join(members.select("key").distinct(), "key", "left_semi").select("key", F.col("n_shingles").alias("n"), "registers").dropDuplicates(["key"])
     sketches, _ = write_table(sketches, spark, "met-sketches")
-    near, _ = write_table(_pair(pairs, sketches).mapInArrow(_promising, "a long, b long"), spark, "promising-pairs")
-    sets, _ = write_table(_with_sets(documents, near.selectExpr("a key").unionByName(near.selectExpr("b key"))), spark, "shingle-sets")
-    groups, _ = write_table(connected_components(_pair(near, sets).mapInArrow(_linked, "a long, b long")), spark, "groups")
-    across, _ = write_table(connected_components(_links_across(documents, sketches.drop("n"), members, groups)), spark, "joined-groups")
-
-    groups = groups.unionByName(across.join(groups, "node", "left_anti"))
-    groups = groups.join(across.selectExpr("node component", "component wider"), "component", "left").select(
-        F.col("node").alias("key"), F.coalesce("wider", "component").alias("group"))
+    groups, _ = write_table(connected_components(_links(documents, pairs, sketches)), spark, "groups")
+    across, _ = write_table(_links_across(documents, sketches, members, groups), spark, "links-across")
+    if not across.isEmpty():
+        groups, _ = write_table(connected_components(groups.selectExpr("node a", "component b").unionByName(across)), spark, "groups")
+    groups = groups.select(F.col("node").alias("key"), F.col("component").alias("group"))
     rows, _ = write_table(
         sketched.select("doc_id", "n_shingles", "key").join(groups, "key", "left").select(
             "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("group", "key")).alias("group")), spark, "grouped")

@@ -18,7 +18,7 @@ from .operators import (access, catalog, changes, customers, filters, generate,
                         lockouts, quality, reports, trend)
 from .operators.filters import NO_FILTER, SalesFilter
 from .operators.joins import attach_row
-from .plans import screens
+from .plans import request_log, screens
 from .session import scratch_path, write_table
 from .sources import export
 from .sources import requests as requests_src
@@ -334,6 +334,15 @@ def soft_delete_sales(spark: SparkSession, path: str, now: dt.datetime = DEFAULT
     return decided
 
 
+def apply_request_log(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
+    """Bring all tables up to date from the whole request log; returns the resulting ledger.
+
+    ``target`` names the folder that keeps what runs have applied: a later run with
+    the same folder goes on from there.  Without it the run stands alone.
+    """
+    return request_log.apply_request_log(spark, Tables(spark, path), target or scratch_path(spark, "desk"))
+
+
 # ------------------------------------------------------------ customers, catalogue
 
 def sale_detail(spark: SparkSession, path: str, flt: SalesFilter = NO_FILTER) -> DataFrame:

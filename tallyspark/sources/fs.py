@@ -29,6 +29,11 @@ def names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(hpath)]
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    fs, hpath = _fs_path(spark, path)
+    fs.mkdirs(hpath)
+
+
 def modified(spark: SparkSession, path: str) -> int:
     """Modification time in milliseconds; 0 when the path does not exist."""
     fs, hpath = _fs_path(spark, path)

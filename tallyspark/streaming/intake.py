@@ -1,142 +1,79 @@
-"""Continuous intake: validate and apply sale, payment, edit and delete
-requests as they arrive.
-
-Each micro-batch is handled by the batch operators against the current
-tables: the stored tables plus everything earlier batches applied (new
-sales and payments, edited values, deletions).  Every output of a batch
-(decisions with reasons, new sales, new payments, edited sales, audit
-rows) is written under the batch id once: a replayed batch whose outputs
-are already committed writes nothing again, and a restart resumes from the
-checkpoint.
+"""Continuous intake: sale, payment, edit and delete requests applied as they arrive.
+
+Each micro-batch is decided in ``seq`` order against the stored tables and all
+that earlier batches led to, by the same rules as a run over a whole log, so it
+does not matter how the requests fall into batches.  A batch writes its decisions
+first, once under its id; its other outputs are read off them.  A batch replayed
+after a stop finds its decisions and completes the outputs.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from ..operators import changes, intake
-from ..operators.ledger import sales_ledger
-from ..schemas import COURSE_SALES, PAYMENTS
+from ..operators import replay
 from ..sources.requests import read_requests
-from .common import has_batches, use_rocksdb, write_batch
-
-DECISION_SCHEMA = T.StructType([
-    T.StructField("seq", T.LongType()),
-    T.StructField("kind", T.StringType()),
-    T.StructField("accepted", T.BooleanType()),
-    T.StructField("reason", T.StringType()),
-])
-
-def _read_all(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
-    if not has_batches(spark, folder):
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(folder).select(*schema.fieldNames())
-
-
-class IntakeState:
-    """The stored tables plus the rows applied by earlier batches."""
-
-    def __init__(self, spark: SparkSession, out_dir: str, sales: DataFrame, payments: DataFrame,
-                 products: DataFrame, salespeople: DataFrame):
-        self.spark, self.out_dir = spark, out_dir
-        self.base_sales, self.base_payments = sales, payments
-        self.products, self.salespeople = products, salespeople
-
-    def folder(self, name: str) -> str:
-        return os.path.join(self.out_dir, name)
-
-    def earlier(self, name: str, schema: T.StructType, before: int) -> DataFrame:
-        """Rows that batches before ``before`` wrote, with their batch as ``_v``."""
-        if not has_batches(self.spark, self.folder(name)):
-            return self.spark.createDataFrame([], schema).withColumn("_v", F.lit(-1))
-        rows = self.spark.read.parquet(self.folder(name)).where(F.col("batch_id") < before)
-        return rows.select(*schema.fieldNames(), F.col("batch_id").alias("_v"))
-
-    def sales(self, before: int) -> DataFrame:
-        """The sales as they stood when batch ``before`` began; the latest batch's values win."""
-        deleted = self.earlier("deleted_sales", T.StructType([
-            T.StructField("id", T.LongType()), T.StructField("deleted_at", T.TimestampType())]), before)
-        rows = self.base_sales.withColumn("_v", F.lit(-1)).unionByName(self.earlier("new_sales", COURSE_SALES, before))
-        rows = rows.unionByName(self.earlier("edited_sales", COURSE_SALES, before))
-        latest = rows.withColumn("_n", F.row_number().over(Window.partitionBy("id").orderBy(F.col("_v").desc())))
-        current = latest.where("_n = 1").drop("_v", "_n")
-        gone = deleted.select(F.col("id").alias("_gid"), F.col("deleted_at").alias("_gat"))
-        return current.join(gone, F.col("id") == F.col("_gid"), "left").withColumn(
-            "deleted_at", F.coalesce(F.col("deleted_at"), F.col("_gat"))
-        ).drop("_gid", "_gat").select(*COURSE_SALES.fieldNames())
-
-    def payments(self, before: int) -> DataFrame:
-        return self.base_payments.unionByName(self.earlier("new_payments", PAYMENTS, before).drop("_v"))
-
-
-def apply_batch(state: IntakeState, requests: DataFrame, batch_id: int, now: dt.datetime) -> None:
-    """Decide and apply one micro-batch of raw requests."""
-    spark = state.spark
-    reqs = read_requests(requests).persist()
-    sales = state.sales(batch_id).persist()
-    payments = state.payments(batch_id)
-
-    def write(name: str, df: DataFrame) -> None:
-        write_batch(df, state.folder(name), batch_id)
-
-    validated = intake.validate_sales(reqs, state.products, state.salespeople)
-    batch = intake.ingest_sales(validated, sales, payments, now).persist()
-    write("new_sales", intake.intake_sales(batch))
-    sale_decisions = validated.select(
-        "seq", F.lit("sale").alias("kind"), "accepted", F.array_join("errors", ",").alias("reason"))
-
-    ledger = sales_ledger(sales.unionByName(intake.intake_sales(batch)),
-                          payments.unionByName(intake.intake_payments(batch)), state.products, state.salespeople)
-    admitted = changes.admit_payments(reqs, ledger, now).persist()
-    write("new_payments", changes.admitted_payments(admitted, reqs, payments.unionByName(
-        intake.intake_payments(batch)), now).unionByName(intake.intake_payments(batch)))
-    pay_decisions = admitted.select("seq", F.lit("payment").alias("kind"), "accepted", "reason")
-
-    edits = changes.edit_decisions(reqs, sales, state.products, state.salespeople).persist()
-    write("edited_sales", changes.apply_sale_edits(edits, sales, now).join(
-        sales.select("id", "deleted_at", "created_at", "gender", "age", "profession", "source", "city"), "id"
-    ).select(*COURSE_SALES.fieldNames()))
-    edit_decisions = changes.patch_results(edits).select(
-        "seq", F.lit("edit").alias("kind"), "accepted", "reason")
-
-    deletes = changes.soft_delete_sales(reqs, sales)
-    _, delete_audit = changes.deleted_sales(sales, deletes, now)
-    write("deleted_sales", deletes.where("found").select(
-        F.col("sale_id").alias("id"), F.lit(now).cast(T.TimestampType()).alias("deleted_at")))
-    delete_decisions = deletes.select(
-        "seq", F.lit("delete").alias("kind"), F.col("found").alias("accepted"),
-        F.when(~F.col("found"), F.lit("not_found")).alias("reason"))
-
-    audit = changes.audit_changes(edits, now).unionByName(delete_audit)
-    write("audit", audit.select(F.lit(None).cast("long").alias("id"), "seq", "sale_id", "field", "old_value",
-                                "new_value", "changed_at"))
-    write("decisions", sale_decisions.unionByName(pay_decisions).unionByName(edit_decisions)
-          .unionByName(delete_decisions))
-    for df in (reqs, sales, batch, admitted, edits):
-        df.unpersist()
+from .common import read_batches, use_rocksdb, write_batch
+
+
+def decisions_before(spark: SparkSession, out_dir: str, batch_id: int | None = None) -> DataFrame:
+    """Every decision of the batches below ``batch_id``, or of all."""
+    return read_batches(spark, os.path.join(out_dir, "decisions"), replay.DECISIONS, batch_id).drop("batch_id")
+
+
+def apply_batch(requests: DataFrame, sales: DataFrame, payments: DataFrame, products: DataFrame, salespeople: DataFrame,
+                out_dir: str, batch_id: int) -> None:
+    """Decide one micro-batch of raw requests and write all that it leads to.
+
+    Requests delivered again, in this batch or a later one, are passed over.
+    """
+    spark = requests.sparkSession
+    earlier = decisions_before(spark, out_dir, batch_id)
+    new = read_requests(requests).where(F.col("kind").isin(*replay.KINDS)).join(earlier.select("seq"), "seq", "left_anti")
+    sales, payments = replay.sales_after(sales, earlier), replay.payments_after(payments, earlier)
+    write_batch(replay.decide_in_order(new, sales, payments, replay.always(products), replay.always(salespeople)),
+                os.path.join(out_dir, "decisions"), batch_id)
+    decided = read_batches(spark, os.path.join(out_dir, "decisions"), replay.DECISIONS).where(F.col("batch_id") == batch_id)
+    touched = decided.where("accepted").select("sale_id")
+    outputs = {
+        "course_sales": replay.sales_after(sales, decided).join(touched.selectExpr("sale_id id").distinct(), "id", "left_semi"),
+        "payments": decided.where("payment is not null").select("payment.*"),
+        "sale_audit": replay.audit_rows(decided),
+        "refused": decided.where("not accepted").select("seq", "received_at", "kind", "sale_id", "reason"),
+    }
+    for name, rows in outputs.items():
+        write_batch(rows, os.path.join(out_dir, name), batch_id)
 
 
 def start_intake_stream(spark: SparkSession, request_stream: DataFrame, sales: DataFrame, payments: DataFrame,
-                        products: DataFrame, salespeople: DataFrame, out_dir: str, now: dt.datetime):
+                        products: DataFrame, salespeople: DataFrame, out_dir: str):
     """A stream writer applying each micro-batch of requests in arrival order."""
     use_rocksdb(spark)
-    state = IntakeState(spark, out_dir, sales, payments, products, salespeople)
-    # Redelivered requests share their seq; the stream drops repeats across batches.
-    feed = request_stream.dropDuplicates(["seq"])
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        apply_batch(state, batch, batch_id, now)
+        apply_batch(batch, sales, payments, products, salespeople, out_dir, batch_id)
 
     return lambda checkpoint: (
-        feed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(per_batch)
+        request_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(per_batch)
     )
 
 
-def intake_decisions(spark: SparkSession, out_dir: str) -> DataFrame:
-    return _read_all(spark, os.path.join(out_dir, "decisions"), DECISION_SCHEMA)
-
+def intake_outputs(decisions: DataFrame) -> DataFrame:
+    """One row for each decision, new sale, new payment and changed field, with the request behind it."""
+    def rows(frame: DataFrame, output: str, **columns) -> DataFrame:
+        kinds = {"field": "string", "accepted": "boolean", "reason": "string", "new_id": "long", "amount": "decimal(12,2)",
+                 "row_date": "date", "old_value": "string", "new_value": "string"}
+        values = {"field": F.lit("")} | columns
+        return frame.select("seq", F.lit(output).alias("output"), values["field"].alias("field"), "sale_id", *[
+            values.get(n, F.lit(None)).cast(t).alias(n) for n, t in kinds.items() if n != "field"])
+
+    sales, payments = decisions.where("sale is not null"), decisions.where("payment is not null")
+    return (
+        rows(decisions, "decision", accepted=F.col("accepted"), reason=F.col("reason"))
+        .unionByName(rows(sales, "course_sales", new_id=F.col("sale.id"), amount=F.col("sale.sale_price"), row_date=F.col("sale.sale_date")))
+        .unionByName(rows(payments, "payments", new_id=F.col("payment.id"), amount=F.col("payment.amount"), row_date=F.col("payment.paid_on")))
+        .unionByName(rows(replay.audit_rows(decisions), "sale_audit", field=F.col("field"), old_value=F.col("old_value"), new_value=F.col("new_value")))
+    )

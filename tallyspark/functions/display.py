@@ -19,12 +19,12 @@ def indian_grouping(digits: Column) -> Column:
     return F.regexp_replace(digits, _GROUP, "$1,")
 
 
-def _signed(prefix_negative: Column, body: Column) -> Column:
-    return F.concat(F.when(prefix_negative, F.lit("-")).otherwise(F.lit("")), F.lit(RUPEE), body)
+def _signed(negative: Column, body: Column) -> Column:
+    return F.concat(F.lit(RUPEE), F.when(negative, F.lit("-")).otherwise(F.lit("")), body)
 
 
 def rupees(amount: Column) -> Column:
-    """'₹1,23,45,678' rounded half up to whole rupees; the minus sign comes before ₹."""
+    """'₹1,23,45,678' rounded half up to whole rupees; the minus sign follows the ₹."""
     whole = F.round(amount, 0).cast("decimal(38,0)")
     return _signed(whole < 0, indian_grouping(F.abs(whole).cast("string")))
 
@@ -35,12 +35,12 @@ def _fixed(value: Column, places: int) -> Column:
 
 
 def compact_rupees(amount: Column) -> Column:
-    """'₹1.23 Cr', '₹4.50 L', '₹7.5 K' or the whole number, by absolute value."""
+    """'₹1.23Cr', '₹4.50L', '₹7.5K' or the whole number, by absolute value."""
     a = F.abs(amount)
     body = (
-        F.when(a >= 10**7, F.concat(_fixed(a / 10**7, 2), F.lit(" Cr")))
-        .when(a >= 10**5, F.concat(_fixed(a / 10**5, 2), F.lit(" L")))
-        .when(a >= 10**3, F.concat(_fixed(a / 10**3, 1), F.lit(" K")))
+        F.when(a >= 10**7, F.concat(_fixed(a / 10**7, 2), F.lit("Cr")))
+        .when(a >= 10**5, F.concat(_fixed(a / 10**5, 2), F.lit("L")))
+        .when(a >= 10**3, F.concat(_fixed(a / 10**3, 1), F.lit("K")))
         .otherwise(indian_grouping(F.round(a, 0).cast("decimal(38,0)").cast("string")))
     )
     return _signed(amount < 0, body)
@@ -97,11 +97,11 @@ grouped as (
   from amounts
 )
 select id,
-       case when whole < 0 then '-' else '' end || '₹' || indian as price_text,
-       case when sale_price < 0 then '-' else '' end || '₹' ||
-       case when a >= 10000000 then cast(round(a / 10000000, 2) as decimal(38,2))::varchar || ' Cr'
-            when a >= 100000 then cast(round(a / 100000, 2) as decimal(38,2))::varchar || ' L'
-            when a >= 1000 then cast(round(a / 1000, 1) as decimal(38,1))::varchar || ' K'
+       '₹' || case when whole < 0 then '-' else '' end || indian as price_text,
+       '₹' || case when sale_price < 0 then '-' else '' end ||
+       case when a >= 10000000 then cast(round(a / 10000000, 2) as decimal(38,2))::varchar || 'Cr'
+            when a >= 100000 then cast(round(a / 100000, 2) as decimal(38,2))::varchar || 'L'
+            when a >= 1000 then cast(round(a / 1000, 1) as decimal(38,1))::varchar || 'K'
             else indian end as compact,
        coalesce(strftime(sale_date, '%d %b %Y'), '-') as date_text,
        coalesce(strftime(timezone('Asia/Kolkata', created_at), '%d %b %Y, %I:%M %p'), '-') as created_text,

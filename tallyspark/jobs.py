@@ -14,13 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions import display
-from .operators import (access, catalog, changes, customers, filters, generate, intake, ledger, listing,
+from .operators import (access, books, catalog, changes, customers, filters, generate, intake, ledger, listing,
                         lockouts, quality, reports, trend)
 from .operators.filters import NO_FILTER, SalesFilter
 from .operators.joins import attach_row
 from .plans import request_log, screens
 from .session import scratch_path, write_table
-from .sources import export
+from .sources import export, layout
 from .sources import requests as requests_src
 from .sources.tables import Tables, load_tables_job
 
@@ -238,6 +238,32 @@ def active_options(spark: SparkSession, path: str) -> DataFrame:
     return filters.active_options(t.products, t.salespeople)
 
 
+def month_end_receivables(spark: SparkSession, path: str) -> DataFrame:
+    """What customers owed at each month's end, by the books as they stood then."""
+    t = Tables(spark, path)
+    return books.month_end_receivables(t.raw("course_sales"), t.raw("payments"), t.products, t.salespeople, t.sale_audit)
+
+
+def collection_cohorts(spark: SparkSession, path: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
+    """How much of each sale month's expected money had come in so many months later."""
+    selected, _ = write_table(filtered_ledger(spark, path, flt).select("id", "sale_date", "sale_price"), spark, "cohort_sales")
+    paid = ledger.live_payments(Tables(spark, path).raw("payments"), ("id", "sale_id", "amount", "paid_on"))
+    return books.collection_cohorts(selected, paid.join(selected.select(F.col("id").alias("sale_id"), "sale_date"), "sale_id"))
+
+
+def repeated_sales(spark: SparkSession, path: str, flt: SalesFilter = NO_FILTER, max_minutes: int = 60) -> DataFrame:
+    """Sales entered again within ``max_minutes``, with what was paid on each copy."""
+    return books.repeated_sales(filtered_ledger(spark, path, flt), max_minutes)
+
+
+def layout_tables(spark: SparkSession, path: str, first: dt.date | None = None, last: dt.date | None = None,
+                  target: str | None = None) -> DataFrame:
+    """Store sales and payments by month of sale; returns the sizes of the months in range, read from the stored files."""
+    t, target = Tables(spark, path), target or scratch_path(spark, "by_month")
+    layout.write_by_month(t.raw("course_sales"), t.raw("payments"), target)
+    return layout.month_sizes(spark, target, first, last)
+
+
 # ----------------------------------------------------------------- requests
 
 # Processing time of the change jobs; a parameter so reruns give equal results.

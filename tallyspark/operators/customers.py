@@ -28,7 +28,7 @@ def _newest(ledger: DataFrame, key: Column, k: int) -> DataFrame:
 def customer_history(ledger: DataFrame, probes: DataFrame) -> DataFrame:
     """For each phone probe, the five newest sales with exactly that (trimmed) phone.
 
-    The newest sale supplies the contact name and email.  Probes shorter
+    The newest sale supplies the contact name, phone (as stored) and email.  Probes shorter
     than four characters match nothing.
     """
     top = _newest(ledger, trim_ws(F.col("customer_phone")), HISTORY_DEPTH)
@@ -39,6 +39,7 @@ def customer_history(ledger: DataFrame, probes: DataFrame) -> DataFrame:
         "probe", F.col("_rank").cast("long").alias("rank"), "id", "product_name", "sale_price",
         "payment_status", "sale_date",
         F.first("customer_name").over(lead).alias("name"),
+        F.first("customer_phone").over(lead).alias("phone"),
         F.first("customer_email").over(lead).alias("email"),
     )
 

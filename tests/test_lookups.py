@@ -94,9 +94,9 @@ def test_display_strings(spark):
         display.initials(F.col("name")).alias("i"),
     ).collect()
     assert [tuple(r) for r in rows] == [
-        ("₹1,23,45,678", "₹1.23 Cr", "05 Sep 2026", "05 Sep 2026, 03:07 PM", "AR"),
+        ("₹1,23,45,678", "₹1.23Cr", "05 Sep 2026", "05 Sep 2026, 03:07 PM", "AR"),
         ("₹1,000", "₹1,000", "15 Jan 2026", "16 Jan 2026, 01:30 AM", "ज"),
-        ("-₹1,50,000", "-₹1.50 L", "-", "-", ""),
+        ("₹-1,50,000", "₹-1.50L", "-", "-", ""),
     ]
 
 

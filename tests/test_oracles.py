@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 
 from tallyspark import jobs
-from tallyspark.operators import access, catalog, changes, filters, ledger, listing, quality, reports
-from tallyspark.sources import export, tables
+from tallyspark.operators import access, books, catalog, changes, filters, ledger, listing, quality, reports
+from tallyspark.sources import export, layout, tables
 
 from .conftest import canonical_rows, duckdb_rows
 
@@ -64,6 +64,10 @@ CASES = {
     "soft_delete_sales": (jobs.soft_delete_sales, changes.SOFT_DELETE_SALES_SQL),
     "load_tables": (jobs.load_tables, tables.LOAD_TABLES_SQL),
     "export_csv": (jobs.export_csv, export.EXPORT_CSV_SQL),
+    "month_end_receivables": (jobs.month_end_receivables, books.MONTH_END_RECEIVABLES_SQL),
+    "collection_cohorts": (jobs.collection_cohorts, books.COLLECTION_COHORTS_SQL),
+    "repeated_sales": (jobs.repeated_sales, books.REPEATED_SALES_SQL),
+    "layout_tables": (jobs.layout_tables, layout.LAYOUT_TABLES_SQL),
 }
 
 

@@ -275,10 +275,11 @@ def test_stray_spaces_of_a_stored_name_can_be_corrected(spark, dims):
 
 
 def test_edits_in_different_batches_keep_the_latest_value(spark, dims, tmp_path):
-    from tallyspark.streaming.intake import IntakeState, apply_batch
+    from tallyspark.operators.replay import sales_after
+    from tallyspark.streaming.intake import apply_batch, decisions_before
 
-    state = IntakeState(spark, str(tmp_path), spark.createDataFrame([_sale(1, "100")], COURSE_SALES),
-                        spark.createDataFrame([], PAYMENTS), *dims)
+    stored = spark.createDataFrame([_sale(1, "100")], COURSE_SALES)
     for batch, price in enumerate((200, 300, 400)):
-        apply_batch(state, log(spark, [(batch, "edit", 1, json.dumps({"sale_price": price}))]), batch, NOW)
-    assert [state.sales(n).first().sale_price for n in range(4)] == [100, 200, 300, 400]
+        apply_batch(log(spark, [(batch, "edit", 1, json.dumps({"sale_price": price}))]), stored, spark.createDataFrame([], PAYMENTS), *dims, str(tmp_path), batch)
+    prices = [sales_after(stored, decisions_before(spark, str(tmp_path), n)).first().sale_price for n in range(4)]
+    assert prices == [100, 200, 300, 400]

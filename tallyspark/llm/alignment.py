@@ -5,6 +5,8 @@ from __future__ import annotations
 import numpy as np
 
 _CELLS = 1 << 19
+#: Rows after which settled and hopeless pairs are looked for.
+_LOOK = 8
 
 
 def banded_distances(lefts: list[np.ndarray], rights: list[np.ndarray], band: np.ndarray, free_ends: bool = False) -> np.ndarray:
@@ -21,7 +23,7 @@ def banded_distances(lefts: list[np.ndarray], rights: list[np.ndarray], band: np
         width = 2 * int(band[order[at]]) + 1
         own = order[at:at + max(1, _CELLS // width // 8)]
         at += own.size
-        out[own] = _distances([lefts[i] for i in own], [rights[i] for i in own], int(band[own].max()), free_ends)
+        out[own] = _distances([lefts[i] for i in own], [rights[i] for i in own], band[own], free_ends)
     return np.minimum(out, band + 1)
 
 
@@ -33,8 +35,13 @@ def _matrix(strings: list[np.ndarray], before: int, width: int, fill: int) -> np
     return out
 
 
-def _distances(lefts: list[np.ndarray], rights: list[np.ndarray], k: int, free_ends: bool) -> np.ndarray:
-    """Row ``i`` of the table holds the columns ``i - k`` to ``i + k`` (``i`` to ``i + 2k`` with free ends)."""
+def _distances(lefts: list[np.ndarray], rights: list[np.ndarray], band: np.ndarray, free_ends: bool) -> np.ndarray:
+    """Row ``i`` of the table holds the columns ``i - k`` to ``i + k`` (``i`` to ``i + 2k`` with free ends), for the widest band k.
+
+    The least value of a row never falls from row to row, so a pair whose whole
+    row exceeds its band is given up.
+    """
+    k = int(band.max())
     height, width = max(map(len, lefts)), 2 * k + 1
     shift = 0 if free_ends else k
     lengths = np.array([len(a) for a in lefts])
@@ -46,17 +53,17 @@ def _distances(lefts: list[np.ndarray], rights: list[np.ndarray], k: int, free_e
     column = place - shift
     row = np.where(column < 0, far, 0 if free_ends else column).astype(np.int32)
     row = np.where(column[None, :] > right_lengths[:, None], far, row[None, :]).astype(np.int32)
-    out = np.full(len(lefts), int(far))
+    out, pair = np.full(len(lefts), int(far)), np.arange(len(lefts))
 
     def finish(i, row):
         done = np.flatnonzero(lengths == i)
         if done.size:
             if free_ends:
-                out[done] = row[done].min(axis=1)
+                out[pair[done]] = row[done].min(axis=1)
             else:
                 last = right_lengths[done] - i + k
                 inside = (last >= 0) & (last < width)
-                out[done[inside]] = row[done[inside], last[inside]]
+                out[pair[done[inside]]] = row[done[inside], last[inside]]
 
     finish(0, row)
     for i in range(1, height + 1):
@@ -68,4 +75,10 @@ def _distances(lefts: list[np.ndarray], rights: list[np.ndarray], k: int, free_e
         new = np.minimum.accumulate(new - place, axis=1) + place
         row = np.minimum(new, far).astype(np.int32)
         finish(i, row)
+        if i % _LOOK == 0:
+            going = (lengths > i) & (row.min(axis=1) <= band)
+            if not going.any():
+                break
+            if going.mean() < 0.75:
+                a, b, row, lengths, right_lengths, band, pair = (x[going] for x in (a, b, row, lengths, right_lengths, band, pair))
     return out

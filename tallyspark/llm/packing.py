@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from bisect import bisect_left, insort
 from functools import lru_cache
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import write_table
-from .arrays import hash_spans, text_parts
+from .arrays import WHITE, hash_spans, text_parts
 
 _PART_BYTES = 32 << 20
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -58,7 +59,8 @@ def encode(data: np.ndarray, offsets: np.ndarray, encoder: tiktoken.Encoding) ->
 
     Of the white space before a visible character, the last one never shares a
     token with what precedes it.  So texts are cut before it where it is a space
-    or line feed, and every distinct cut is encoded once.
+    or line feed, and every distinct cut is encoded once.  A special token that a
+    text spells out ends the text before it, with all of its white space.
     """
     if not data.size:
         return np.zeros(0, np.uint32), np.zeros(offsets.size, np.int64)
@@ -66,12 +68,19 @@ def encode(data: np.ndarray, offsets: np.ndarray, encoder: tiktoken.Encoding) ->
     ink = _INK[data[1:]]
     ink[offsets[(offsets > 0) & (offsets < data.size)] - 1] = False  # the next text's first character
     cut[:-2] = ((data[:-1] == 32) | (data[:-1] == 10)) & ink
+    raw = data.tobytes()
+    if encoder.special_tokens_set:
+        special = re.compile(b"|".join(re.escape(t.encode()) for t in sorted(encoder.special_tokens_set, key=len, reverse=True)))
+        for found in special.finditer(raw):
+            start, end = found.span()
+            if start and np.searchsorted(offsets, start, "right") == np.searchsorted(offsets, end, "left"):  # within one text
+                cut[start - 1:start + 1] = cut[start - 1] and not WHITE[data[start - 1]], True
     cut[offsets] = True
     at = np.flatnonzero(cut)
     code, kinds = pd.factorize(hash_spans(data, at[:-1], at[1:]))
     example = np.empty(len(kinds), np.int64)
     example[code[::-1]] = np.arange(code.size)[::-1]
-    raw, encode_one = data.tobytes(), encoder.encode
+    encode_one = encoder.encode
     ids = [encode_one(raw[a:b].decode("utf-8", "replace"), allowed_special="all")
            for a, b in zip(at[example].tolist(), at[example + 1].tolist())]
     count = np.fromiter(map(len, ids), np.int64, len(ids))

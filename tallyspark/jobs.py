@@ -18,7 +18,7 @@ from .operators import (access, books, catalog, changes, customers, filters, gen
                         lockouts, quality, reports, trend)
 from .operators.filters import NO_FILTER, SalesFilter
 from .operators.joins import attach_row
-from .plans import request_log, screens
+from .plans import request_log, screens, steps
 from .session import scratch_path, write_table
 from .sources import export, layout
 from .sources import requests as requests_src
@@ -299,65 +299,43 @@ def validate_sales(spark: SparkSession, path: str) -> DataFrame:
     return checked
 
 
-def ingest_sales(spark: SparkSession, path: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
-    """Append accepted sale requests as new sales and first payments.
+def _desk(spark: SparkSession, path: str, target: str | None) -> request_log.Desk:
+    return request_log.Desk(spark, Tables(spark, path), target or scratch_path(spark, "desk"))
 
-    Both come from one written intake batch, so a sale and its payment are
-    written together or not at all; rejects are written with reasons.
-    """
-    t = Tables(spark, path)
-    validated = intake.validate_sales(_requests(spark, path), t.products, t.salespeople)
-    write_table(intake.validation_result(validated).where(~F.col("accepted")), spark, "rejected_sales")
-    batch, _ = write_table(intake.ingest_sales(validated, t.raw("course_sales"), t.payments, now), spark,
-                           "intake_batch")
-    return intake.intake_log(batch)
 
+# The next five jobs and ``apply_request_log`` share one way of going on: ``target``
+# names the folder that keeps what runs have done, and a run with the same folder
+# takes only requests that are new since.  Without it a run stands alone.
 
-def admit_payments(spark: SparkSession, path: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
-    """Decide payment requests and append the accepted ones as payments."""
-    t = Tables(spark, path)
-    reqs = _requests(spark, path)
-    targets = reqs.where(F.col("kind") == "payment").select("target_id")
-    touched = ledger.sales_ledger(t.raw("course_sales"), t.raw("payments"), t.products, t.salespeople,
-                                  sale_ids=targets)
-    decided, _ = write_table(changes.admit_payments(reqs, touched, now), spark, "payment_decisions")
-    write_table(changes.admitted_payments(decided, _requests(spark, path), t.payments, now), spark,
-                "admitted_payments")
-    return decided
+def ingest_sales(spark: SparkSession, path: str, now: dt.datetime = DEFAULT_NOW, target: str | None = None) -> DataFrame:
+    """Add accepted sale requests as new sales and first payments, both or neither; refusals are kept with reasons."""
+    return steps.ingest_sales(_desk(spark, path, target), now)
 
 
-def _edits(spark: SparkSession, path: str) -> DataFrame:
-    t = Tables(spark, path)
-    decided, _ = write_table(
-        changes.edit_decisions(_requests(spark, path), t.raw("course_sales"), t.products, t.salespeople),
-        spark, "edit_decisions")
-    return decided
+def admit_payments(spark: SparkSession, path: str, now: dt.datetime = DEFAULT_NOW, target: str | None = None) -> DataFrame:
+    """Decide payment requests and add the accepted ones as payments."""
+    return steps.admit_payments(_desk(spark, path, target), now)
 
 
-def apply_sale_edits(spark: SparkSession, path: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
-    """Apply edit patches; write rejected patches and the edited sales."""
-    decided = _edits(spark, path)
-    sales = Tables(spark, path).raw("course_sales")
-    write_table(changes.patch_results(decided).where(~F.col("accepted")), spark, "rejected_edits")
-    edited, _ = write_table(changes.apply_sale_edits(decided, sales, now), spark, "edited_sales")
-    write_table(changes.sales_after_edits(sales, edited), spark, "course_sales")
-    return edited
+def apply_sale_edits(spark: SparkSession, path: str, now: dt.datetime = DEFAULT_NOW, target: str | None = None) -> DataFrame:
+    """Apply edit patches with their audit rows; returns the edited sales."""
+    return steps.edit_sales(_desk(spark, path, target), now)[0]
 
 
-def audit_changes(spark: SparkSession, path: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
-    """Audit rows for every field an accepted edit changed, appended to the audit table."""
-    audit, _ = write_table(changes.audit_changes(_edits(spark, path), now), spark, "audit_rows")
-    return audit
+def audit_changes(spark: SparkSession, path: str, now: dt.datetime = DEFAULT_NOW, target: str | None = None) -> DataFrame:
+    """Apply edit patches as ``apply_sale_edits`` does; returns an audit row for every field that changed."""
+    return steps.edit_sales(_desk(spark, path, target), now)[1]
 
 
-def soft_delete_sales(spark: SparkSession, path: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
-    """Soft-delete requested sales; write the updated sales and the audit rows."""
-    sales = Tables(spark, path).raw("course_sales")
-    decided, _ = write_table(changes.soft_delete_sales(_requests(spark, path), sales), spark, "delete_decisions")
-    updated, audit = changes.deleted_sales(sales, decided, now)
-    write_table(updated, spark, "sales_after_delete")
-    write_table(audit, spark, "delete_audit")
-    return decided
+def soft_delete_sales(spark: SparkSession, path: str, now: dt.datetime = DEFAULT_NOW, target: str | None = None) -> DataFrame:
+    """Soft-delete requested sales and add their audit rows."""
+    return steps.delete_sales(_desk(spark, path, target), now)
+
+
+def applied_ledger(spark: SparkSession, path: str, target: str) -> DataFrame:
+    """The ledger of the stored tables with everything that runs under ``target`` have done."""
+    desk = _desk(spark, path, target)
+    return ledger.sales_ledger(desk.sales(), desk.payments(), desk.dimension("products"), desk.dimension("salespeople"))
 
 
 def apply_request_log(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:

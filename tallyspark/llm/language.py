@@ -29,15 +29,32 @@ _SPACE = 0
 
 
 @lru_cache(maxsize=1)
-def _letters() -> np.ndarray:
-    """For every code point, its lower-case letter's code point, or 0 if it is no letter."""
-    table = np.zeros(0x110000, np.uint32)
+def _letters() -> tuple[np.ndarray, np.ndarray]:
+    """For every code point, its lower-case letter's code point, or 0 if it is no letter, and whether it is a mark."""
+    table, marks = np.zeros(0x110000, np.uint32), np.zeros(0x110000, bool)
     for code in range(0x110000):
         char = chr(code)
-        if char.isalpha() or unicodedata.category(char)[0] == "M":
+        marks[code] = unicodedata.category(char)[0] == "M"
+        if char.isalpha() or marks[code]:
             low = char.lower()
             table[code] = ord(low) if len(low) == 1 else code
-    return table
+    return table, marks
+
+
+def _text_letters(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The letters of all texts, 0 for other characters, and where each text starts.
+
+    A mark is a letter only after one: those of emoji are not.
+    """
+    codes = np.frombuffer(data.tobytes().decode("utf-8", "replace").encode("utf-32-le"), "<u4")
+    char = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])[offsets]
+    table, marks = _letters()
+    letter, mark = table[codes], np.flatnonzero(marks[codes])
+    if mark.size:
+        before = np.maximum.accumulate(np.where(marks[codes], -1, np.arange(codes.size)))[mark]
+        start = char[np.searchsorted(char, mark, "right") - 1]
+        letter[mark[(before < start) | (letter[before] == _SPACE)]] = _SPACE
+    return letter, char
 
 
 def _letter_vectors(letters: np.ndarray, dimensions: int) -> np.ndarray:
@@ -48,14 +65,17 @@ def _letter_vectors(letters: np.ndarray, dimensions: int) -> np.ndarray:
 
 
 def _text_vectors(data: np.ndarray, offsets: np.ndarray, dimensions: int, n: int) -> np.ndarray:
-    """The bundled n-gram vectors of each text; a text without letters has zeros."""
+    """The bundled n-gram vectors of each text; a text without letters has zeros.
+
+    Every word has a space on both sides, also at the ends of a text.
+    """
     rows = offsets.size - 1
-    codes = np.frombuffer(data.tobytes().decode("utf-8", "replace").encode("utf-32-le"), "<u4")
-    char = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])[offsets]
-    letter = _letters()[codes]
-    row = np.repeat(np.arange(rows), np.diff(char))
+    letter, char = _text_letters(data, offsets)
+    row = np.repeat(np.arange(rows), np.diff(char) + 2)
+    letter = np.insert(letter, np.concatenate([char[:-1], char[1:]]), _SPACE)
     keep = letter != _SPACE
     keep[1:] |= letter[:-1] != _SPACE
+    keep[char[:-1] + 2 * np.arange(rows)] = True
     letter, row = letter[keep], row[keep]
     code, alphabet = pd.factorize(letter)
     vectors = _letter_vectors(np.asarray(alphabet), dimensions)
@@ -91,9 +111,8 @@ def _directions(vectors: np.ndarray) -> np.ndarray:
 
 
 def _has_letter(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    codes = np.frombuffer(data.tobytes().decode("utf-8", "replace").encode("utf-32-le"), "<u4")
-    char = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])[offsets]
-    return np.diff(np.concatenate([[0], np.cumsum(_letters()[codes] != _SPACE)])[char]) > 0
+    letter, char = _text_letters(data, offsets)
+    return np.diff(np.concatenate([[0], np.cumsum(letter != _SPACE)])[char]) > 0
 
 
 @dataclass(frozen=True)

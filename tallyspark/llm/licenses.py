@@ -8,6 +8,8 @@ of them; these bounds leave few windows to compare.
 
 from __future__ import annotations
 
+from bisect import bisect_right
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
@@ -15,8 +17,31 @@ from pyspark.sql import functions as F
 
 from .arrays import LOWER, hash_spans, ngram_hashes, spans, text_parts
 
-#: Notices by SPDX identifier, as their licences or common usage word them.
+_BSD_TWO = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+    "conditions are met: Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer."
+    " Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer"
+    " in the documentation and/or other materials provided with the distribution.")
+_BSD_THREE = _BSD_TWO + (
+    " Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived"
+    " from this software without specific prior written permission.")
+
+
+def _gnu(work: str, name: str, version: str, stop: str) -> str:
+    """The notice that the GNU licences ask for; the older ones have semicolons, which do not count."""
+    return (
+        f"This {work} is free software{stop} you can redistribute it and/or modify it under the terms of the GNU {name} as published "
+        f"by the Free Software Foundation, either version {version} of the License, or (at your option) any later version.")
+
+
+def _creative_commons(terms: str) -> str:
+    return f"This work is licensed under a Creative Commons {terms} 4.0 International License."
+
+
+#: Notices by SPDX identifier, as their licences or common usage word them.  Similar
+#: licences all have a notice here, so that each text is nearest to its own.
 TEMPLATES = (
+    ("Apache-1.1", "This product includes software developed by the Apache Software Foundation (http://www.apache.org/)."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
      "compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
@@ -24,17 +49,31 @@ TEMPLATES = (
     ("MIT", "Licensed under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
      "documentation files (the \"Software\"), to deal in the Software without restriction"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+     "granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("GPL-2.0-only", "This work is licensed under the GNU General Public License, version 2."),
+    ("GPL-2.0-or-later", _gnu("program", "General Public License", "2", ";")),
     ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-     "General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-     "option) any later version."),
+    ("GPL-3.0-or-later", _gnu("program", "General Public License", "3", ":")),
+    ("LGPL-2.1-or-later", _gnu("library", "Lesser General Public License", "2.1", ";")),
+    ("LGPL-3.0-or-later", _gnu("library", "Lesser General Public License", "3", ":")),
+    ("AGPL-3.0-or-later", _gnu("program", "Affero General Public License", "3", ":")),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
-     "provided that the following conditions are met"),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0"),
+    ("BSD-2-Clause", _BSD_TWO),
+    ("BSD-3-Clause", _BSD_THREE),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("CC-BY-4.0", _creative_commons("Attribution")),
+    ("CC-BY-SA-4.0", _creative_commons("Attribution-ShareAlike")),
+    ("CC-BY-NC-4.0", _creative_commons("Attribution-NonCommercial")),
+    ("CC-BY-ND-4.0", _creative_commons("Attribution-NoDerivatives")),
+    ("CC-BY-NC-SA-4.0", _creative_commons("Attribution-NonCommercial-ShareAlike")),
+    ("CC-BY-NC-ND-4.0", _creative_commons("Attribution-NonCommercial-NoDerivatives")),
 )
 
 _WORD = np.zeros(256, bool)
@@ -70,11 +109,25 @@ def _best_windows(at: np.ndarray, gram: np.ndarray, end: np.ndarray, size: int,
     return out
 
 
+def _apart(windows: list[tuple]) -> list[tuple]:
+    """Those windows (first and last bigram in places 2 and 3) that overlap no earlier one of the list."""
+    starts, out = [], {}
+    for window in windows:
+        a, b = window[2:4]
+        at = bisect_right(starts, a)
+        if (at == 0 or out[starts[at - 1]][3] < a) and (at == len(starts) or starts[at] > b):
+            starts.insert(at, a)
+            out[a] = window
+    return list(out.values())
+
+
 def license_notices(text: Column, templates: tuple[tuple[str, str], ...] = TEMPLATES, least: float = 0.8) -> Column:
     """The notices in a text: ``license``, ``dice``, and ``start`` and ``length`` in bytes.
 
-    The whole text is scanned.  Of overlapping windows the one with the largest
-    coefficient counts, then the longer one.  Null and empty texts have none.
+    The whole text is scanned.  Of a template's overlapping windows the one with
+    the largest coefficient counts, then the longer one; of different templates
+    that with the most shared bigrams, so that a licence's further clauses tell
+    it from a shorter one.  Null and empty texts have none.
     """
     sets = []
     for _, template in templates:
@@ -99,16 +152,14 @@ def license_notices(text: Column, templates: tuple[tuple[str, str], ...] = TEMPL
             found = []
             for t, own in enumerate(sets):
                 has = member[t, place]
-                found += [(-dice, a - b, a, b, t) for dice, a, b in _best_windows(
-                    at[has], place[has], bounds[row[has] + 1], own.size, least)]
-            taken: dict[int, list] = {}
-            for dice, _, a, b, t in sorted(found):
+                windows = _best_windows(at[has], place[has], bounds[row[has] + 1], own.size, least)
+                best = _apart(sorted((-dice, a - b, a, b) for dice, a, b in windows))
+                found += [(round(dice * (own.size + b - a + 1) / 2), dice, a, b, t) for dice, _, a, b in best]
+            for _, dice, a, b, t in _apart(sorted(found)):
                 r = int(np.searchsorted(bounds, a, "right")) - 1
-                if all(b < x or a > y for x, y in taken.setdefault(r, [])):
-                    taken[r].append((a, b))
-                    word = word_bounds[r] - bounds[r]
-                    start, end = starts[a + word], ends[min(b + word + 1, word_bounds[r + 1] - 1)]
-                    out[first + r].append({"license": names[t], "dice": -dice, "start": int(start - offsets[r]), "length": int(end - start)})
+                word = word_bounds[r] - bounds[r]
+                start, end = starts[a + word], ends[min(b + word + 1, word_bounds[r + 1] - 1)]
+                out[first + r].append({"license": names[t], "dice": -dice, "start": int(start - offsets[r]), "length": int(end - start)})
         return pa.array([sorted(x, key=lambda n: n["start"]) for x in out], pa.list_(_NOTICE_TYPE))
 
     return find_notices(text)

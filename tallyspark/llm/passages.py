@@ -157,10 +157,12 @@ def repeated_passages(documents: DataFrame, length: int = LENGTH) -> DataFrame:
 
     A byte repeats if a string of ``length`` bytes around it starts anywhere
     else too, in the same text or another; a null text is empty.  Ranges may
-    overlap.  The text of a repeated row is one range.
+    overlap.  The text of a repeated row is one range.  A column ``passages`` of
+    the input is replaced.
     """
     spark = documents.sparkSession
-    keyed = documents.withColumn("_key", F.xxhash64(F.coalesce("text", F.lit(""))))
+    kept = [F.col(f"row.`{name}`") for name in documents.columns if name != "passages"]
+    keyed = documents.select(F.struct("*").alias("row"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key"))
     texts = documents.select(F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key"), F.col("text")).where(F.octet_length("text") >= length)
     runs = texts.mapInArrow(_scan(length), "least long, own long, text_key long, start long, size int, inner boolean")
     of_hash, of_run = Window.partitionBy("least"), Window.partitionBy("least", "own")
@@ -178,7 +180,7 @@ def repeated_passages(documents: DataFrame, length: int = LENGTH) -> DataFrame:
         .groupBy("text_key").agg(F.array_sort(F.collect_set(F.struct("start", "size"))).alias("passages"))
     )
     found, _ = write_table(found, spark, "passages")
-    return keyed.drop("passages").join(found, F.col("_key") == F.col("text_key"), "left").drop("_key", "text_key")
+    return keyed.join(found, "text_key", "left").select(*kept, "passages")
 
 
 def cut_passages(text: Column, passages: Column) -> Column:

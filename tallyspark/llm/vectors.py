@@ -83,11 +83,12 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int, lanes: int | No
 
     Both inputs have ``vec_id`` and an integer array ``vector``; rows of the
     query's own id are no candidates, ties go to the smaller id, and missing
-    trailing components count as 0.  Scores are exact below 2**63.  Query
+    trailing components count as 0.  Scores are exact below 2**63.  A query
+    stored twice is asked once, a vector stored twice is two candidates.  Query
     blocks are copied to ``lanes`` groups of candidate blocks, never broadcast.
     """
     lanes = lanes or vectors.sparkSession.sparkContext.defaultParallelism
-    asked = _blocks(queries, _QUERIES).select(
+    asked = _blocks(queries.select("vec_id", "vector").distinct(), _QUERIES).select(
         F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))).alias("lane"),
         F.col("ids").alias("q_ids"), F.col("terms").alias("q_terms"), F.col("weights").alias("q_weights"))
     stored = _blocks(vectors, _BLOCK).withColumn("lane", (F.abs(F.hash("ids")) % lanes).cast("int"))

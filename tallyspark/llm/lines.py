@@ -57,13 +57,18 @@ def _words(lower: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return spans(inside | signs, cuts_too) if signs.any() else (starts, ends)
 
 
-def _lines(data: np.ndarray, offsets: np.ndarray):
-    """For each line that is not blank: row, line number, word hashes, which words are long, where they start, their number, the line's key, and its characters."""
+def _hashed_words(data: np.ndarray, offsets: np.ndarray):
+    """The lower-cased text, where its lines end and are cut, and all words: their starts, ends and hashes."""
     lower = LOWER[data]
     ends = np.flatnonzero(data == 10) + 1
     cuts = np.unique(np.concatenate([offsets, ends]))
     word_starts, word_ends = _words(lower, cuts)
-    hashes = hash_spans(lower, word_starts, word_ends)
+    return lower, ends, cuts, word_starts, word_ends, hash_spans(lower, word_starts, word_ends)
+
+
+def _lines(data: np.ndarray, offsets: np.ndarray):
+    """For each line that is not blank: row, line number, word hashes, which words are long, where they start, their number, the line's key, and its characters."""
+    lower, ends, cuts, word_starts, word_ends, hashes = _hashed_words(data, offsets)
     bounds = np.searchsorted(word_starts, cuts)
     filled = np.flatnonzero(np.diff(bounds))
     row = np.searchsorted(offsets, cuts[filled], "right") - 1
@@ -107,45 +112,50 @@ def _word_counts(batches):
     counts = np.zeros(1 << _RARITY_BITS, np.int64)
     for batch in batches:
         for _, _, data, offsets in text_parts(batch.column("text"), _PART_BYTES):
-            words = _lines(data, offsets)[2]
+            words = _hashed_words(data, offsets)[-1]
             counts += np.bincount((words >> _RARITY_SHIFT).astype(np.int64), minlength=counts.size)
     used = np.flatnonzero(counts)
     yield pa.RecordBatch.from_pydict({"word": used.astype(np.int32), "n": counts[used]})
 
 
 def _commonness(documents: DataFrame) -> np.ndarray:
-    """How common words are, as the logarithm of their number, by the first bits of their hashes.
+    """How common words are in all documents, by the first bits of their hashes: 0 for words that stand only once.
 
-    It only orders words, so a sixteenth of the documents is enough.
+    Words that stand 2 to 15 times count as equally rare.  Otherwise an edit's
+    own words would be rarer than those that a line shares with its near ones.
     """
-    sample = documents.where(F.xxhash64("doc_id") % 16 == 0).select("text")
-    counts = sample.mapInArrow(_word_counts, "word int, n long").groupBy("word").agg(F.sum("n").alias("n")).toArrow()
+    counts = documents.select("text").mapInArrow(_word_counts, "word int, n long").groupBy("word").agg(F.sum("n").alias("n")).toArrow()
     out = np.zeros(1 << _RARITY_BITS, np.uint8)
-    out[counts["word"].to_numpy()] = np.log2(counts["n"].to_numpy()) + 1
+    n = counts["n"].to_numpy()
+    out[counts["word"].to_numpy()] = np.where(n > 1, np.log2(np.maximum(n, 8)) - 2, 0)
     return out
 
 
 def _marks(words: np.ndarray, starts: np.ndarray, size: np.ndarray, edits: np.ndarray, commonness: np.ndarray) -> pa.Array:
     """For each line that ``edits`` allows any, hashes of pairs of its rare words, in the order in which they stand.
 
-    With k edits at most k words of a line have no partner in the other one, so
-    the two rarest that have are among its k + 2 rarest.
+    With k edits at most k words of a line have no partner in the other one.
+    Words that stand nowhere else are among them and make no marks.  If they are
+    m, the two rarest words with a partner are among the k - m + 2 rarest others.
     """
     line = np.repeat(np.arange(size.size), size)
     common = commonness[words >> _RARITY_SHIFT].astype(np.uint64)
+    lone = np.bincount(line[common == 0], minlength=size.size)
+    left = np.where(edits > 0, edits - lone, -1)
     rarest = np.lexsort((common << np.uint64(58) | words >> np.uint64(6), line))
+    others = starts + lone
     owners, marks = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
 
     def add(owner: np.ndarray, one: np.ndarray, other: np.ndarray) -> None:
         owners.append(owner)
         marks.append(mix(mix(words[np.minimum(one, other)]) + words[np.maximum(one, other)]))
 
-    short = (edits > 0) & (size - edits < _SHORT)
-    for k in np.unique(edits[short]).tolist():
-        own = np.flatnonzero(short & (edits == k) & (size >= k + 2))
+    short = (left >= 0) & (size - edits < _SHORT)
+    for k in np.unique(left[short]).tolist():
+        own = np.flatnonzero(short & (left == k) & (size >= edits + 2))
         for i, j in combinations(range(k + 2), 2):
-            add(own, rarest[starts[own] + i], rarest[starts[own] + j])
-    rarest = rarest[((edits > 0) & (size >= _SHORT))[line]]
+            add(own, rarest[others[own] + i], rarest[others[own] + j])
+    rarest = rarest[((left >= 0) & (size >= _SHORT))[line] & (common[rarest] > 0)]
     part = words[rarest] % np.uint64(_PARTS)
     for n in range(_PARTS):
         own = rarest[part == n]

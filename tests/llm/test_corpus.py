@@ -16,7 +16,7 @@ from tallyspark.llm.decontamination import benchmark_matches
 from tallyspark.llm.jaccard import near_copies
 from tallyspark.llm.language import fit_languages
 from tallyspark.llm.licenses import _BSD_THREE, _BSD_TWO, license_notices
-from tallyspark.llm.lines import _simhash, drop_repeated_lines
+from tallyspark.llm.lines import _commonness, _simhash, drop_repeated_lines
 from tallyspark.llm.packing import encode, load_encoder, pack_documents
 from tallyspark.llm.passages import cut_passages, repeated_passages
 from tallyspark.llm.sharding import shard_documents
@@ -185,6 +185,11 @@ def test_crowded_near_lines_form_one_group(spark):
     assert sorted(r.doc_id for r in kept) == [0, *range(100, 110)]
 
 
+def test_words_of_every_document_are_counted(spark):
+    rows = [(i, f"shared{i % 40} own{i}", "a") for i in range(80)]
+    assert np.count_nonzero(_commonness(spark.createDataFrame(rows, SCHEMA))) == 40
+
+
 @pytest.mark.parametrize("longest", [9, 70_000])
 def test_simhash_is_the_majority_of_each_bit(longest):
     rng = np.random.default_rng(6)

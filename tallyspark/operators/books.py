@@ -13,6 +13,8 @@ from .ledger import SALES_LEDGER_SQL, settlement_status
 ALIKE = ("customer_name", "customer_phone", "customer_email", "product_id", "salesperson_id", "sale_price", "sale_date",
          "notes", "gender", "age", "profession", "source", "city")
 
+ROWS_A_TASK = 500_000
+
 _DECIMAL = r"^\s*[+-]?(\d+\.?\d*|\.\d+)\s*$"
 
 
@@ -24,20 +26,20 @@ def _months(first: Column, last: Column) -> Column:
     return F.explode(F.sequence(first, last, F.expr("interval 1 month")))
 
 
-def _prices(sales: DataFrame, audit: DataFrame) -> DataFrame:
+def _prices(sales: DataFrame, edits: DataFrame) -> DataFrame:
     """Each sale's first price, and the change of price in every month that had some: ``sale_id``, ``month``, ``price``.
 
     An edit's old price held until then, so a month leaves the price at the
     next edit's old one, or at the current price.  Edits are first reduced to
-    one row for each sale and month.
+    one row for each sale and month.  Both tables come split by sale.
     """
-    old = audit.where("field = 'sale_price'").withColumn("old", F.when(F.col("old_value").rlike(_DECIMAL), F.trim("old_value").try_cast("decimal(12,2)")))
+    old = edits.withColumn("old", F.when(F.col("old_value").rlike(_DECIMAL), F.trim("old_value").try_cast("decimal(12,2)")))
     edited = old.where("old is not null").groupBy("sale_id", _month(F.col("changed_at")).alias("month")).agg(
         F.min_by("old", F.struct("changed_at", "id")).alias("old"))
     order = Window.partitionBy("sale_id").orderBy("month")
-    known = edited.join(sales.select(F.col("id").alias("sale_id"), "sale_price"), "sale_id").select(
+    known = edited.join(sales.select("sale_id", "sale_price"), "sale_id").select(
         "sale_id", "month", "old", F.coalesce(F.lead("old").over(order), "sale_price").alias("new"), F.row_number().over(order).alias("nth"))
-    start = sales.select(F.col("id").alias("sale_id"), "sale_price").join(
+    start = sales.select("sale_id", "sale_price").join(
         known.where("nth = 1").select("sale_id", "old"), "sale_id", "left").select(
         "sale_id", F.lit(None).cast("date").alias("month"), F.coalesce("old", "sale_price").alias("price"))
     return start.unionByName(known.select("sale_id", "month", (F.col("new") - F.col("old")).alias("price")))
@@ -50,7 +52,15 @@ def month_end_receivables(sales: DataFrame, payments: DataFrame, products: DataF
     whatever day they speak of.  Each becomes a dated plus or minus of one sale;
     a sale's running sums give its state after each month in which something
     happened, and only the differences between states are added up over months.
+    Sales are spread over as many tasks as their number asks for, so that no task
+    grows with the tables.
     """
+    rows = sum(table.count() for table in (sales, payments, audit))
+    tasks = max(int(sales.sparkSession.conf.get("spark.sql.shuffle.partitions")), rows // ROWS_A_TASK)
+
+    def by_sale(table: DataFrame) -> DataFrame:
+        return table.repartition(tasks, "sale_id")
+
     span = sales.agg(_month(F.min("created_at")).alias("first"), _month(F.max("created_at")).alias("last"))
     named = sales.join(products.select(F.col("id").alias("product_id")), "product_id", "left_semi").join(
         salespeople.select(F.col("id").alias("salesperson_id")), "salesperson_id", "left_semi")
@@ -59,13 +69,14 @@ def month_end_receivables(sales: DataFrame, payments: DataFrame, products: DataF
         return rows.select("sale_id", month.alias("month"), F.lit(live).cast("int").alias("live"),
                            F.lit(price).cast("decimal(22,2)").alias("price"), F.lit(paid).cast("decimal(22,2)").alias("paid"))
 
-    entered = named.select(F.col("id").alias("sale_id"), "created_at", "deleted_at")
-    received = payments.select("id", "sale_id", "amount", "created_at", "deleted_at").distinct()
+    entered = by_sale(named.select(F.col("id").alias("sale_id"), "sale_price", "created_at", "deleted_at"))
+    edits = by_sale(audit.where("field = 'sale_price'").select("id", "sale_id", "old_value", "changed_at"))
+    received = by_sale(payments.select("id", "sale_id", "amount", "created_at", "deleted_at")).distinct()
     gone = _month(F.greatest("created_at", "deleted_at"))
     all_events = (
         events(entered, _month(F.col("created_at")), live=1)
         .unionByName(events(entered.where("deleted_at is not null"), gone, live=-1))
-        .unionByName(events(_prices(named, audit), F.col("month"), price=F.col("price")))
+        .unionByName(events(_prices(entered, edits), F.col("month"), price=F.col("price")))
         .unionByName(events(received, _month(F.col("created_at")), paid=F.col("amount")))
         .unionByName(events(received.where("deleted_at is not null"), gone, paid=-F.col("amount"))))
     steps = all_events.groupBy("sale_id", "month").agg(*[F.sum(c).alias(c) for c in ("live", "price", "paid")])

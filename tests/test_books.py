@@ -40,6 +40,15 @@ def test_month_ends_show_the_books_of_the_day(spark):
     assert books.month_end_receivables(*empty, *dimensions(spark), spark.createDataFrame([], TABLES["sale_audit"])).count() == 0
 
 
+def test_month_ends_take_more_tasks_for_more_sales(spark, monkeypatch):
+    monkeypatch.setattr(books, "ROWS_A_TASK", 10)
+    sales = spark.createDataFrame([sale(i, 1, at(1)) for i in range(400)], TABLES["course_sales"])
+    found = books.month_end_receivables(sales, spark.createDataFrame([], TABLES["payments"]), *dimensions(spark), spark.createDataFrame([], TABLES["sale_audit"]))
+    shuffles = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "hashpartitioning(sale_id" in line]
+    assert shuffles and all(", 40)" in line for line in shuffles)
+    assert found.first().sale_count == 400
+
+
 def test_a_long_series_of_like_sales_is_not_paired_up(spark):
     same = dict(zip(TABLES["course_sales"].names, sale(0, 9, at(1))))
     rows = spark.range(10_000).withColumns({f.name: F.lit(same[f.name]).cast(f.dataType) for f in TABLES["course_sales"][1:]})

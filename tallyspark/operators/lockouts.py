@@ -76,7 +76,7 @@ def with_islands(attempts: DataFrame) -> DataFrame:
     )
     a = a.join(starts, (F.col("ip") == F.col("_sip")) & (F.col("_bucket") == F.col("_sb")), "left")
     return a.withColumn("_island", F.coalesce(F.col("_own_start"), F.col("_carried"))).select(
-        "attempt_id", "ts", "ip", "username", "has_password", "credentials_ok", "_us", "_island"
+        *attempts.columns, "_us", "_island"
     )
 
 
@@ -111,6 +111,18 @@ class LockoutState:
             self.accounts = {k: v for k, v in self.accounts.items() if now - v[0] <= WINDOW_MICROS}
         return "failed"
 
+    def restore(self, key: str | None, first: int, count: int) -> None:
+        """Put back a bucket that ``since`` gave: an account's, or the IP's if ``key`` is null."""
+        if key is None:
+            self.ip_bucket = (first, count)
+        else:
+            self.accounts[key] = (first, count)
+
+    def since(self, first: int) -> list[tuple[str | None, int, int]]:
+        """The buckets whose first failure is not before ``first``: account key, that time and count."""
+        buckets = [(None, self.ip_bucket), *self.accounts.items()]
+        return [(key, *bucket) for key, bucket in buckets if bucket is not None and bucket[0] >= first]
+
 
 def _label_sorted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Label a partition sorted by (ip, island, time, attempt_id)."""

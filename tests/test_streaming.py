@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import os
+import random
 import tempfile
 
 from tallyspark.operators.ledger import sales_ledger
@@ -87,3 +88,22 @@ def test_lockout_stream_waits_for_late_attempts(spark):
     expected = login_lockouts(spark.createDataFrame(early + late, LOGIN_ATTEMPTS))
     assert rows(got) == rows(expected)
     assert {r.attempt_id: r.label for r in got.collect()}[11] == "locked"
+
+
+def test_lockout_steps_keep_only_the_latest_attempts(spark):
+    # Made-up sign-in attempts of two addresses that never pause, delivered up to 80 minutes late in six parts.
+    rng = random.Random(5)
+    attempts = [(i, T0 + dt.timedelta(seconds=9 * i + rng.random()), f"10.0.0.{i % 2}", rng.choice(["Asha", "ravi", None, "mina"]),
+                 rng.random() < 0.95, rng.random() < 0.04) for i in range(1, 6001)]
+    arrival = sorted(attempts, key=lambda a: a[1] + dt.timedelta(minutes=rng.random() * 80))
+    done, before = [], spark.createDataFrame([], lockouts.STEP_SCHEMA)
+    for part in range(6):
+        arrived = spark.createDataFrame(arrival[part * 1000:part * 1000 + 1000] + arrival[part * 1000:part * 1000 + 9], LOGIN_ATTEMPTS)
+        step = lockouts.label_step(arrived, before).collect()
+        done += [(r.attempt_id, r.ip, r.ts, r.label) for r in step if r.label]
+        before = spark.createDataFrame(step, lockouts.STEP_SCHEMA)
+        assert sum(r.label is None for r in step) < 700  # 91 minutes hold 607 attempts
+    end = spark.createDataFrame([(-1, lockouts.MARKER_TS, lockouts.MARKER_IP, None, False, False)], LOGIN_ATTEMPTS)
+    done += [(r.attempt_id, r.ip, r.ts, r.label) for r in lockouts.label_step(end, before).collect() if r.label]
+    assert sorted(done) == sorted(map(tuple, login_lockouts(spark.createDataFrame(attempts, LOGIN_ATTEMPTS)).collect()))
+    assert {label for *_, label in done} == {"locked", "invalid", "ok", "failed"}

@@ -8,11 +8,13 @@ ones have some for each of several parts of the vocabulary, of which near lines
 rarely miss all.  Candidates are verified by edit similarity.  First each line
 is compared with its neighbours among the lines of a mark, sorted by SimHash,
 which joins most of every group of near-copies; then all candidates that are
-still in different groups are.  One occurrence of each connected group is kept.
+still in different groups are, unless the counts of their words rule them out.
+One occurrence of each connected group is kept.
 """
 
 from __future__ import annotations
 
+import math
 from itertools import combinations
 
 import numpy as np
@@ -26,10 +28,12 @@ from .arrays import LOWER, WHITE, hash_spans, mix, spans, text_parts
 from .components import KeyFilter, connected_components
 
 MIN_CHARS = 9  # no line of five words, the fewest that may differ by one at 0.8, is shorter
-_PART_BYTES = 2 << 20
+_PART_BYTES = 256 << 10  # the arrays made of so much text fit a processor's cache
 _WORD = np.zeros(256, bool)
 _WORD[48:58] = _WORD[97:123] = _WORD[128:] = True
 _NEIGHBOURS = 3
+_BAG = 32  # counts of a line's words, by hash
+_RECENT = 1 << 16
 _SHORT = 20  # lines of fewer words meet all their near lines
 _PARTS = 8  # of the vocabulary, for longer lines
 _RARITY_BITS = 18
@@ -142,7 +146,8 @@ def _marks(words: np.ndarray, starts: np.ndarray, size: np.ndarray, edits: np.nd
     common = commonness[words >> _RARITY_SHIFT].astype(np.uint64)
     lone = np.bincount(line[common == 0], minlength=size.size)
     left = np.where(edits > 0, edits - lone, -1)
-    rarest = np.lexsort((common << np.uint64(58) | words >> np.uint64(6), line))
+    rarest = np.argsort(common << np.uint64(58) | words >> np.uint64(6), kind="stable")
+    rarest = rarest[np.argsort(line[rarest].astype(np.min_scalar_type(size.size)), kind="stable")]  # small integers sort fast
     others = starts + lone
     owners, marks = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
 
@@ -188,19 +193,73 @@ def _scan(min_chars: int, commonness: np.ndarray, least: float):
     return emit
 
 
+def _bags(words: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """For each line, how many of its words fall into each of ``_BAG`` classes, up to 127."""
+    line = np.repeat(np.arange(size.size), size)
+    counts = np.bincount(line * _BAG + (words % np.uint64(_BAG)).astype(np.int64), minlength=size.size * _BAG)
+    return np.minimum(counts, 127).astype(np.int8)
+
+
 def _line_texts(wanted: KeyFilter):
     def emit(batches):
-        seen: set[int] = set()
+        recent = ~np.arange(_RECENT)  # the last key of each slot; most copies of a line are left out here
         for batch in batches:
             for _, _, data, offsets in text_parts(batch.column("text"), _PART_BYTES):
                 _, _, words, _, starts, size, key, _ = _lines(data, offsets)
-                words, keys, texts = (words >> np.uint64(33)).astype(np.int32), [], []
-                for i in np.flatnonzero(wanted.may_hold(key)).tolist():
-                    if key[i] not in seen:
-                        seen.add(key[i])
-                        keys.append(key[i])
-                        texts.append(words[starts[i]:starts[i] + size[i]])
-                yield pa.RecordBatch.from_pydict({"key": pa.array(keys, pa.int64()), "words": pa.array(texts, pa.list_(pa.int32()))})
+                own = np.flatnonzero(wanted.may_hold(key))
+                own = own[np.unique(key[own], return_index=True)[1]]
+                own = own[recent[key[own] & (_RECENT - 1)] != key[own]]
+                recent[key[own] & (_RECENT - 1)] = key[own]
+                size, ends = size[own], np.cumsum(size[own])
+                words = words[np.repeat(starts[own] - (ends - size), size) + np.arange(size.sum())]
+                yield pa.RecordBatch.from_pydict({
+                    "key": key[own],
+                    "words": pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array((words >> np.uint64(33)).astype(np.int32))),
+                    "bag": pa.ListArray.from_arrays(pa.array(np.arange(own.size + 1) * _BAG, pa.int32()), pa.array(_bags(words, size)))})
+
+    return emit
+
+
+def _neighbours(least: float):
+    """Of lines sorted by mark, those with possible partners shortly ``before`` them and those of ``crowded`` marks.
+
+    A mark is crowded if it has more lines than are compared that way.
+    """
+    reach = _NEIGHBOURS + 1
+
+    def found(rows: pa.Table, first: int, end: int) -> pa.RecordBatch:
+        mark, key, parity, words = (rows.column(name).to_numpy() for name in ("mark", "key", "parity", "words"))
+        # Lines that begin a stretch of more than _NEIGHBOURS + 1 of their mark, and all lines of such stretches.
+        begins = np.zeros(mark.size, bool)
+        begins[:max(0, mark.size - reach)] = mark[:-reach] == mark[reach:]
+        crowded = begins.copy()
+        possible = np.zeros((mark.size, _NEIGHBOURS), bool)
+        others = np.zeros((mark.size, _NEIGHBOURS), np.int64)
+        for k in range(1, reach + 1):
+            crowded[k:] |= begins[:-k]
+            if k < reach:
+                edits = ((1 - least) * np.maximum(words[k:], words[:-k]) + 1e-9).astype(np.int64)
+                apart = np.bitwise_count(parity[k:].view(np.uint64) ^ parity[:-k].view(np.uint64))
+                possible[k:, k - 1] = (mark[k:] == mark[:-k]) & (np.abs(words[k:] - words[:-k]) + apart <= 2 * edits)
+                others[k:, k - 1] = key[:-k]
+        own = np.flatnonzero(possible.any(axis=1) | crowded)
+        own = own[(own >= first) & (own < end)]
+        ends = np.concatenate([[0], np.cumsum(possible[own].sum(axis=1))])
+        before = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(others[own][possible[own]]))
+        return pa.RecordBatch.from_pydict({
+            "key": key[own], "mark": mark[own], "parity": parity[own], "words": words[own], "crowded": crowded[own], "before": before})
+
+    def emit(batches):
+        rows, done = None, 0
+        for batch in batches:
+            batch = pa.Table.from_batches([batch])
+            rows = batch if rows is None else pa.concat_tables([rows, batch])
+            end = rows.num_rows - reach  # later ones may have neighbours in the next batch
+            if end > done:
+                yield found(rows, done, end)
+                rows, done = rows.slice(max(0, end - reach)), min(end, reach)
+        if rows is not None:
+            yield found(rows, done, rows.num_rows)
 
     return emit
 
@@ -253,8 +312,22 @@ def _edits(a: Column, b: Column, least: float) -> Column:
 
 def _possible(a: Column, b: Column, least: float) -> Column:
     """Whether the lengths and parities of two lines allow them to be alike."""
-    edits = _edits(a["words"], b["words"], least)
-    return (F.abs(a["words"] - b["words"]) <= edits) & (F.bit_count(a["parity"].bitwiseXOR(b["parity"])) <= 2 * edits)
+    longer = F.abs(a["words"] - b["words"])
+    return longer + F.bit_count(a["parity"].bitwiseXOR(b["parity"])) <= 2 * _edits(a["words"], b["words"], least)
+
+
+def _bags_allow(a: Column, b: Column, least: float) -> Column:
+    """Whether the counts of their words allow two lines to be alike.
+
+    Of k edits each takes away at most one word and adds at most one.
+    """
+    apart = F.zip_with(a["bag"], b["bag"], lambda x, y: F.abs(x.cast("int") - y))
+    return F.aggregate(apart, F.abs(a["words"] - b["words"]), lambda x, y: x + y) <= 2 * _edits(a["words"], b["words"], least)
+
+
+def _length_class(words: Column, least: float) -> Column:
+    """Lines that are alike have the same class or neighbouring ones."""
+    return F.floor(F.log(words) / max(-1.000001 * math.log(least), 1e-3)).cast("int")
 
 
 def _tasks(spark: SparkSession) -> int:
@@ -290,37 +363,35 @@ def repeated_lines(documents: DataFrame, least: float = 0.8, min_chars: int = MI
     lines, _ = write_table(
         documents.select("doc_id", "text").mapInArrow(scan, "doc_id long, line int, key long, sim long, parity long, words int, marks array<long>"),
         spark, "lines")
-    about = F.struct("key", "sim", "parity", "words")
+    about = [F.first(name).alias(name) for name in ("sim", "parity", "words", "marks")]
     kinds, _ = write_table(
-        lines.groupBy("key").agg(F.first(about).alias("about"), F.first("marks").alias("marks"), F.min(F.struct("doc_id", "line")).alias("at"), F.count(F.lit(1)).alias("n")),
+        lines.groupBy("key").agg(*about, F.min(F.struct("doc_id", "line")).alias("at"), F.count(F.lit(1)).alias("n")),
         spark, "distinct-lines")
 
-    listed = kinds.select("about", F.explode(F.array_distinct("marks")).alias("mark"))
-    order = Window.partitionBy("mark").orderBy("about.sim", "about.key")
-    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    steps = range(1, _NEIGHBOURS + 1)
-    listed = listed.select("*", F.count(F.lit(1)).over(whole).alias("size"), *[F.lag("about", k).over(order).alias(f"about{k}") for k in steps])
-    before = [F.when(_possible(F.col("about"), F.col(f"about{k}"), least), F.col(f"about{k}.key")) for k in steps]
-    listed = listed.where((F.coalesce(*before).isNotNull()) | (F.col("size") > _NEIGHBOURS + 1))
-    listed, _ = write_table(listed.select("about.key", "about", "mark", "size", F.array_compact(F.array(*before)).alias("before")), spark, "line-marks")
+    listed = kinds.select("key", "sim", "parity", "words", F.explode(F.array_distinct("marks")).alias("mark"))
+    listed = listed.repartition("mark").sortWithinPartitions("mark", "sim", "key").select("mark", "key", "parity", "words")
+    listed, _ = write_table(
+        listed.mapInArrow(_neighbours(least), "key long, mark long, parity long, words int, crowded boolean, before array<long>"),
+        spark, "line-marks")
 
     near = listed.select("key", F.explode("before").alias("other"))
     wanted = KeyFilter(listed.select("key").unionByName(near.selectExpr("other key")), "key")
-    texts = documents.select("text").mapInArrow(_line_texts(wanted), "key long, words array<int>")
+    texts = documents.select("text").mapInArrow(_line_texts(wanted), "key long, words array<int>, bag array<tinyint>")
     texts, _ = write_table(texts.repartition(_tasks(spark), "key").dropDuplicates(["key"]), spark, "line-words")
     alike = _alike(near.selectExpr("least(key, other) a", "greatest(key, other) b"), texts, least)
 
-    crowded = listed.where(F.col("size") > _NEIGHBOURS + 1).select("mark", "key", "about")
-    crowded = crowded.join(connected_components(alike), F.col("key") == F.col("node"), "left").select(
-        "mark", "key", "about", F.coalesce("component", "key").alias("group"))
+    joined = connected_components(alike)
+    crowded = listed.where("crowded").select("mark", "key", "parity", "words").join(texts.select("key", "bag"), "key")
+    crowded = crowded.join(joined, F.col("key") == F.col("node"), "left").select(
+        "mark", "key", "parity", "words", "bag", _length_class(F.col("words"), least).alias("length"), F.coalesce("component", "key").alias("group"))
     # One side leaves out each mark's largest group, whose lines need not meet each other.
     largest = crowded.groupBy("mark", "group").count().groupBy("mark").agg(F.max_by("group", "count").alias("largest"))
     others = crowded.join(largest, "mark").where(F.col("group") != F.col("largest")).drop("largest")
-    apart = (
-        (F.col("a.mark") == F.col("b.mark")) & (F.col("a.group") != F.col("b.group"))
-        & _possible(F.col("a.about"), F.col("b.about"), least))
+    others = others.withColumn("length", F.explode(F.array(*[F.col("length") + i for i in (-1, 0, 1)])))
+    a, b = ({name: F.col(f"{side}.{name}") for name in crowded.columns} for side in "ab")
+    apart = (a["mark"] == b["mark"]) & (a["length"] == b["length"]) & (a["group"] != b["group"]) & _possible(a, b, least) & _bags_allow(a, b, least)
     rest = others.alias("a").join(crowded.alias("b"), apart).selectExpr("least(a.key, b.key) a", "greatest(a.key, b.key) b")
-    alike = connected_components(alike.unionByName(_alike(rest, texts, least)))
+    alike = connected_components(joined.selectExpr("node a", "component b").unionByName(_alike(rest, texts, least)))
 
     groups = kinds.join(alike, F.col("key") == F.col("node"), "left").select("key", "at", "n", F.coalesce("component", "key").alias("group"))
     kept = groups.groupBy("group").agg(F.min("at").alias("kept"), F.sum("n").alias("n")).where("n > 1")

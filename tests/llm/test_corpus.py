@@ -6,6 +6,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from tallyspark.llm.decontamination import benchmark_matches
 from tallyspark.llm.jaccard import near_copies
 from tallyspark.llm.language import fit_languages
 from tallyspark.llm.licenses import _BSD_THREE, _BSD_TWO, license_notices
-from tallyspark.llm.lines import _commonness, _simhash, drop_repeated_lines
+from tallyspark.llm.lines import _bags, _bags_allow, _commonness, _neighbours, _simhash, drop_repeated_lines
 from tallyspark.llm.packing import encode, load_encoder, pack_documents
 from tallyspark.llm.passages import cut_passages, repeated_passages
 from tallyspark.llm.sharding import shard_documents
@@ -185,6 +186,29 @@ def test_crowded_near_lines_form_one_group(spark):
     assert sorted(r.doc_id for r in kept) == [0, *range(100, 110)]
 
 
+def test_word_counts_rule_out_unlike_lines_only(spark):
+    rng = np.random.default_rng(8)
+    line = rng.choice(40, 300, p=np.arange(1, 41) / 820).astype(np.uint64)  # the same words in other amounts are another line
+    near = np.concatenate([line[30:], rng.choice(40, 30).astype(np.uint64)])
+    bags = _bags(np.concatenate([line, near, 39 - line]), np.array([300, 300, 300])).reshape(3, -1).tolist()
+    rows = spark.createDataFrame([(i, 300, bags[0], bags[i]) for i in (1, 2)], "i int, words int, a array<int>, b array<int>")
+    a, b = ({"words": F.col("words"), "bag": F.col(side)} for side in "ab")
+    assert [r.i for r in rows.where(_bags_allow(a, b, 0.8)).collect()] == [1]
+
+
+def test_neighbours_do_not_depend_on_batches():
+    rng = np.random.default_rng(9)
+    mark = np.repeat(np.arange(200), rng.choice([1, 2, 4, 5, 30], 200))
+    rows = pa.RecordBatch.from_pydict({
+        "mark": mark, "key": np.arange(mark.size), "parity": np.zeros(mark.size, np.int64), "words": np.full(mark.size, 9, np.int32)})
+    size = np.bincount(mark)[mark]
+    place = np.arange(mark.size) - np.searchsorted(mark, mark)
+    expected = [(i, size[i] > 4, [i - k for k in range(1, 1 + min(3, place[i]))]) for i in range(mark.size) if size[i] > 4 or place[i]]
+    for step in (1, 3, 7, 1000, mark.size):
+        found = [r for batch in _neighbours(0.8)(rows.slice(i, step) for i in range(0, mark.size, step)) for r in batch.to_pylist()]
+        assert [(r["key"], r["crowded"], r["before"]) for r in found] == expected
+
+
 def test_words_of_every_document_are_counted(spark):
     rows = [(i, f"shared{i % 40} own{i}", "a") for i in range(80)]
     assert np.count_nonzero(_commonness(spark.createDataFrame(rows, SCHEMA))) == 40

@@ -58,13 +58,13 @@ def spans(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     """Starts and ends of the runs of true bytes; a run never crosses a text's end."""
     if not inside.size:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    first, last = inside.copy(), inside.copy()
-    first[1:] &= ~inside[:-1]
-    last[:-1] &= ~inside[1:]
-    edges = offsets[(offsets > 0) & (offsets < inside.size)]
-    first[edges] = inside[edges]
-    last[edges - 1] = inside[edges - 1]
-    return np.flatnonzero(first), np.flatnonzero(last) + 1
+    edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
+    cuts = np.unique(offsets[(offsets > 0) & (offsets < inside.size)])
+    cuts = cuts[inside[cuts] & inside[cuts - 1]]  # runs that a text's end parts
+    edges = np.concatenate([np.arange(int(inside[0])), edges, cuts, cuts, np.full(int(inside[-1]), inside.size)])
+    if cuts.size:
+        edges.sort()
+    return np.ascontiguousarray(edges[::2]), np.ascontiguousarray(edges[1::2])
 
 
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

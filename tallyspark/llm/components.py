@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +34,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return pairs.selectExpr("a node", "b component").unionByName(pairs.selectExpr("b node", "b component").distinct())
 
 
+def _key_bits(bits: int):
+    def emit(batches):
+        held = np.zeros(1 << bits, bool)
+        for batch in batches:
+            held[batch.column("key").drop_null().to_numpy() & ((1 << bits) - 1)] = True
+        blocks = np.packbits(held, bitorder="little").reshape(-1, 4096)
+        used = np.flatnonzero(blocks.any(axis=1))
+        yield pa.RecordBatch.from_pydict({"bucket": used.astype(np.int32), "bits": pa.array([block.tobytes() for block in blocks[used]], pa.binary())})
+
+    return emit
+
+
 class KeyFilter:
     """A bit for each hashed key: says "no" only for keys that are not in the table.
 
@@ -43,15 +56,14 @@ class KeyFilter:
     BITS = 26
 
     def __init__(self, keys: DataFrame, column: str):
-        bit = F.col(column).bitwiseAND(F.lit((1 << self.BITS) - 1)) + 1
         rows = (
-            keys.select(F.bitmap_bucket_number(bit).alias("bucket"), F.bitmap_bit_position(bit).alias("bit"))
-            .groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("bits")).collect()
+            keys.select(F.col(column).alias("key")).mapInArrow(_key_bits(self.BITS), "bucket int, bits binary")
+            .groupBy("bucket").agg(F.bitmap_or_agg("bits").alias("bits")).collect()
         )
         self.bits = np.zeros(1 << (self.BITS - 3), np.uint8)
         for bucket, bits in rows:
             own = np.frombuffer(bits, np.uint8)
-            self.bits[(bucket - 1) * 4096:(bucket - 1) * 4096 + own.size] = own
+            self.bits[bucket * 4096:bucket * 4096 + own.size] = own
 
     def may_hold(self, keys: np.ndarray) -> np.ndarray:
         at = keys.astype(np.uint64) & np.uint64((1 << self.BITS) - 1)

@@ -33,11 +33,16 @@ _WORD = np.zeros(256, bool)
 _WORD[48:58] = _WORD[97:123] = _WORD[128:] = True
 _NEIGHBOURS = 3
 _BAG = 32  # counts of a line's words, by hash
+_LEVELS = _BAG // 8  # numbers with a bit for each of the first eight words of a class
 _RECENT = 1 << 16
 _SHORT = 20  # lines of fewer words meet all their near lines
 _PARTS = 8  # of the vocabulary, for longer lines
 _RARITY_BITS = 18
 _RARITY_SHIFT = np.uint64(64 - _RARITY_BITS)
+_COUNT_BLOCKS = 64
+_PACKED_LINES = 1 << 17
+_BUCKETS = 1 << 12  # of marks, each sorted in memory
+_MARK = np.dtype([("mark", "<i8"), ("key", "<i8"), ("parity", "<i8"), ("sim", "<i4"), ("words", "<i4")])
 
 
 def _unspaced(lower: np.ndarray) -> np.ndarray:
@@ -51,14 +56,23 @@ def _unspaced(lower: np.ndarray) -> np.ndarray:
     return np.concatenate([at[three], at[three] + 3, at[four], at[four] + 4])
 
 
+def _ranges(first: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """``size`` consecutive numbers from each ``first`` on."""
+    return np.repeat(first - (np.cumsum(size) - size), size) + np.arange(size.sum())
+
+
 def _words(lower: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of all words; in a line without letters and digits, of its other visible parts."""
     cuts_too = np.unique(np.concatenate([cuts, _unspaced(lower)]))
     inside = _WORD[lower]
     starts, ends = spans(inside, cuts_too)
-    bare = np.diff(np.searchsorted(starts, cuts)) == 0
-    signs = np.repeat(bare, np.diff(cuts)) & ~WHITE[lower]
-    return spans(inside | signs, cuts_too) if signs.any() else (starts, ends)
+    bare = np.flatnonzero(np.diff(np.searchsorted(starts, cuts)) == 0)
+    signs = _ranges(cuts[bare], np.diff(cuts)[bare])
+    signs = signs[~WHITE[lower[signs]]]
+    if not signs.size:
+        return starts, ends
+    inside[signs] = True
+    return spans(inside, cuts_too)
 
 
 def _hashed_words(data: np.ndarray, offsets: np.ndarray):
@@ -72,20 +86,19 @@ def _hashed_words(data: np.ndarray, offsets: np.ndarray):
 
 def _lines(data: np.ndarray, offsets: np.ndarray):
     """For each line that is not blank: row, line number, word hashes, which words are long, where they start, their number, the line's key, and its characters."""
-    lower, ends, cuts, word_starts, word_ends, hashes = _hashed_words(data, offsets)
+    lower, ends, cuts, word_starts, word_ends, words = _hashed_words(data, offsets)
     bounds = np.searchsorted(word_starts, cuts)
     filled = np.flatnonzero(np.diff(bounds))
     row = np.searchsorted(offsets, cuts[filled], "right") - 1
     number = np.searchsorted(ends, cuts[filled], "right") - np.searchsorted(ends, offsets[row], "right")
-    first, last = bounds[filled], bounds[filled + 1]
-    size = last - first
-    at = np.repeat(first - (np.cumsum(size) - size), size) + np.arange(size.sum())
-    words, starts = hashes[at], np.cumsum(size) - size
-    place = (np.arange(at.size) - np.repeat(starts, size)).astype(np.uint64)
+    starts, last = bounds[filled], bounds[filled + 1]
+    size = last - starts
+    place = (np.arange(words.size) - np.repeat(starts, size)).astype(np.uint64)
     key = mix(np.add.reduceat(mix(words + place * np.uint64(0x9E3779B97F4A7C15)), starts)) if size.size else words
-    characters = np.concatenate([[0], np.cumsum(lower & 0xC0 != 0x80)])
-    chars = characters[word_ends[last - 1]] - characters[word_starts[first]]
-    return row, number, words, (word_ends - word_starts > 3)[at], starts, size, key.view(np.int64), chars
+    begin, end = word_starts[starts], word_ends[last - 1]
+    inner = np.flatnonzero(lower & 0xC0 == 0x80)  # bytes that continue a character
+    chars = end - begin - (np.searchsorted(inner, end) - np.searchsorted(inner, begin))
+    return row, number, words, word_ends - word_starts > 3, starts, size, key.view(np.int64), chars
 
 
 def _simhash(words: np.ndarray, is_long: np.ndarray, starts: np.ndarray, size: np.ndarray) -> np.ndarray:
@@ -113,13 +126,24 @@ def _simhash(words: np.ndarray, is_long: np.ndarray, starts: np.ndarray, size: n
 
 
 def _word_counts(batches):
+    """How often words with the same first bits stand in the texts, in blocks of neighbouring ones."""
     counts = np.zeros(1 << _RARITY_BITS, np.int64)
     for batch in batches:
+        words = [np.zeros(0, np.int64)]
         for _, _, data, offsets in text_parts(batch.column("text"), _PART_BYTES):
-            words = _hashed_words(data, offsets)[-1]
-            counts += np.bincount((words >> _RARITY_SHIFT).astype(np.int64), minlength=counts.size)
-    used = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_pydict({"word": used.astype(np.int32), "n": counts[used]})
+            words.append((_hashed_words(data, offsets)[-1] >> _RARITY_SHIFT).astype(np.int64))
+        counts += np.bincount(np.concatenate(words), minlength=counts.size)
+    blocks = counts.reshape(_COUNT_BLOCKS, -1)
+    used = np.flatnonzero(blocks.any(axis=1))
+    yield pa.RecordBatch.from_pydict({"block": used.astype(np.int32), "counts": pa.array([row.tobytes() for row in blocks[used]], pa.binary())})
+
+
+def _added_counts(batches):
+    sums = {}
+    for batch in batches:
+        for block, counts in zip(batch.column("block").to_pylist(), batch.column("counts").to_pylist()):
+            sums[block] = sums.get(block, 0) + np.frombuffer(counts, np.int64)
+    yield pa.RecordBatch.from_pydict({"block": pa.array(sums, pa.int32()), "counts": pa.array([row.tobytes() for row in sums.values()], pa.binary())})
 
 
 def _commonness(documents: DataFrame) -> np.ndarray:
@@ -128,11 +152,36 @@ def _commonness(documents: DataFrame) -> np.ndarray:
     Words that stand 2 to 15 times count as equally rare.  Otherwise an edit's
     own words would be rarer than those that a line shares with its near ones.
     """
-    counts = documents.select("text").mapInArrow(_word_counts, "word int, n long").groupBy("word").agg(F.sum("n").alias("n")).toArrow()
-    out = np.zeros(1 << _RARITY_BITS, np.uint8)
-    n = counts["n"].to_numpy()
-    out[counts["word"].to_numpy()] = np.where(n > 1, np.log2(np.maximum(n, 8)) - 2, 0)
-    return out
+    blocks = documents.select("text").mapInArrow(_word_counts, "block int, counts binary")
+    counts = np.zeros((_COUNT_BLOCKS, (1 << _RARITY_BITS) // _COUNT_BLOCKS), np.int64)
+    for block, own in blocks.repartition("block").mapInArrow(_added_counts, blocks.schema).collect():
+        counts[block] = np.frombuffer(own, np.int64)
+    return np.where(counts > 1, np.log2(np.maximum(counts, 8)) - 2, 0).astype(np.uint8).ravel()
+
+
+def _rarest_first(words: np.ndarray, line: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """The places of all words, line by line from the rarest on; equally rare ones by hash, then by place."""
+    place_bits, line_bits = int(words.size).bit_length(), int(line[-1]).bit_length() if line.size else 0
+    hash_bits = 64 - 6 - place_bits - line_bits
+    order = line.astype(np.uint64) << np.uint64(6) | common
+    order = order << np.uint64(hash_bits) | words >> np.uint64(64 - hash_bits)
+    order = order << np.uint64(place_bits) | np.arange(words.size, dtype=np.uint64)
+    order.sort()  # whole numbers sort several times as fast as places by them
+    return (order & np.uint64((1 << place_bits) - 1)).astype(np.int64)
+
+
+def _binary(values: np.ndarray, size: np.ndarray) -> pa.Array:
+    """The bytes of ``values``, the next ``size`` of them in each row."""
+    ends = np.concatenate([[0], np.cumsum(size)]) * values.itemsize
+    return pa.Array.from_buffers(pa.binary(), size.size, [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(values))])
+
+
+def _values(rows: pa.Array, dtype) -> tuple[np.ndarray, np.ndarray]:
+    """What ``_binary`` made bytes of: all values, and where those of each row begin and end."""
+    bounds = np.frombuffer(rows.buffers()[1], np.int32)[rows.offset:rows.offset + len(rows) + 1] if len(rows) else np.zeros(1, np.int32)
+    data = rows.buffers()[2]
+    flat = np.frombuffer(data, np.uint8)[bounds[0]:bounds[-1]] if data else np.zeros(0, np.uint8)
+    return flat.view(dtype), (bounds - bounds[0]) // np.dtype(dtype).itemsize
 
 
 def _marks(words: np.ndarray, starts: np.ndarray, size: np.ndarray, edits: np.ndarray, commonness: np.ndarray) -> pa.Array:
@@ -146,8 +195,7 @@ def _marks(words: np.ndarray, starts: np.ndarray, size: np.ndarray, edits: np.nd
     common = commonness[words >> _RARITY_SHIFT].astype(np.uint64)
     lone = np.bincount(line[common == 0], minlength=size.size)
     left = np.where(edits > 0, edits - lone, -1)
-    rarest = np.argsort(common << np.uint64(58) | words >> np.uint64(6), kind="stable")
-    rarest = rarest[np.argsort(line[rarest].astype(np.min_scalar_type(size.size)), kind="stable")]  # small integers sort fast
+    rarest = _rarest_first(words, line, common)
     others = starts + lone
     owners, marks = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
 
@@ -168,9 +216,7 @@ def _marks(words: np.ndarray, starts: np.ndarray, size: np.ndarray, edits: np.nd
         first = np.flatnonzero(new[:-1] & ~new[1:])
         add(line[own[first]], own[first], own[first + 1])
     owner = np.concatenate(owners)
-    ends = np.cumsum(np.bincount(owner, minlength=size.size))
-    values = np.concatenate(marks)[np.argsort(owner, kind="stable")].view(np.int64)
-    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(values))
+    return _binary(np.concatenate(marks)[np.argsort(owner.astype(np.min_scalar_type(size.size)), kind="stable")], np.bincount(owner, minlength=size.size))
 
 
 def _parity(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -187,7 +233,7 @@ def _scan(min_chars: int, commonness: np.ndarray, least: float):
                 edits = np.where(chars >= min_chars, (1 - least) * size + 1e-9, 0).astype(np.int64)
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": ids.take(pa.array(row + first)), "line": number.astype(np.int32), "key": key,
-                    "sim": _simhash(words, is_long, starts, size), "parity": _parity(words, starts),
+                    "sim": (_simhash(words, is_long, starts, size) >> 32).astype(np.int32), "parity": _parity(words, starts),
                     "words": size.astype(np.int32), "marks": _marks(words, starts, size, edits, commonness)})
 
     return emit
@@ -210,12 +256,92 @@ def _line_texts(wanted: KeyFilter):
                 own = own[np.unique(key[own], return_index=True)[1]]
                 own = own[recent[key[own] & (_RECENT - 1)] != key[own]]
                 recent[key[own] & (_RECENT - 1)] = key[own]
-                size, ends = size[own], np.cumsum(size[own])
-                words = words[np.repeat(starts[own] - (ends - size), size) + np.arange(size.sum())]
+                words, size = words[_ranges(starts[own], size[own])], size[own]
+                bags = _bags(words, size)
+                levels = ((1 << np.minimum(bags, 8).astype(np.int16)) - 1).astype(np.uint8).view(np.int64).reshape(-1, _LEVELS)
+                yield pa.RecordBatch.from_pydict({
+                    "key": key[own], "words": _binary((words >> np.uint64(33)).astype(np.int32), size),
+                    "bag": _binary(bags, np.full(own.size, _BAG)).cast(pa.string()),
+                    "has_more": bags.reshape(-1, _BAG).max(axis=1, initial=0) > 8,
+                    **{f"level{i}": levels[:, i].copy() for i in range(_LEVELS)}})
+
+    return emit
+
+
+def _packed_marks(batches):
+    """The marks of all lines with what is needed to compare these, packed by bucket; equal lines of a part stand once."""
+    def packed(part: pa.Table) -> pa.RecordBatch:
+        key, own = np.unique(part["key"].to_numpy(), return_index=True)
+        own = np.sort(own)
+        part = part.take(pa.array(own)).combine_chunks()
+        marks, bounds = _values(part["marks"].combine_chunks() if part.num_rows else pa.array([], pa.binary()), np.int64)
+        rows = np.empty(marks.size, _MARK)
+        rows["mark"] = marks
+        for name in ("key", "parity", "sim", "words"):
+            rows[name] = np.repeat(part[name].to_numpy(), np.diff(bounds))
+        bucket = (marks & (_BUCKETS - 1)).astype(np.uint16)
+        size = np.bincount(bucket, minlength=_BUCKETS)
+        used = np.flatnonzero(size)
+        return pa.RecordBatch.from_pydict({"bucket": used.astype(np.int32), "marks": _binary(rows[np.argsort(bucket, kind="stable")], size[used])})
+
+    waiting, lines = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        lines += batch.num_rows
+        if lines >= _PACKED_LINES:
+            yield packed(pa.Table.from_batches(waiting))
+            waiting, lines = [], 0
+    if waiting:
+        yield packed(pa.Table.from_batches(waiting))
+
+
+def _sorted_marks(blocks: list[bytes], alone_too: bool) -> pa.RecordBatch:
+    """Unpacked lines by mark, SimHash and key, each once; without marks of a single line unless ``alone_too``."""
+    rows = np.frombuffer(b"".join(blocks), _MARK)
+    if not alone_too:
+        order = np.argsort(rows["mark"])
+        mark = rows["mark"][order]
+        shared = np.zeros(mark.size + 1, bool)
+        shared[1:-1] = mark[1:] == mark[:-1]
+        rows = rows[order[shared[1:] | shared[:-1]]]
+    rows = rows[np.lexsort((rows["key"], rows["sim"], rows["mark"]))]
+    new = np.ones(rows.size, bool)
+    new[1:] = (rows["mark"][1:] != rows["mark"][:-1]) | (rows["key"][1:] != rows["key"][:-1])
+    return pa.RecordBatch.from_pydict({name: rows[name][new] for name in ("mark", "key", "parity", "words")})
+
+
+def _near_marks(least: float, few: int = 1 << 18, most: int = 1 << 22):
+    """``_neighbours`` of packed marks that come bucket by bucket.
+
+    Of a bucket with more than ``most`` rows only so many are held at once, and
+    all of its marks count as crowded.
+    """
+    find = _neighbours(least)
+
+    def parts(batches):
+        blocks, size, bucket, is_cut = [], 0, None, False
+        for batch in batches:
+            for own, block in zip(batch.column("bucket").to_pylist(), batch.column("marks").to_pylist()):
+                is_new = own != bucket
+                if size >= (few if is_new and not is_cut else most) or (is_new and is_cut):
+                    is_cut |= not is_new
+                    yield _sorted_marks(blocks, is_cut), is_cut
+                    blocks, size = [], 0
+                is_cut &= not is_new
+                bucket = own
+                blocks.append(block)
+                size += len(block) // _MARK.itemsize
+        if blocks:
+            yield _sorted_marks(blocks, is_cut), is_cut
+
+    def emit(batches):
+        for rows, is_cut in parts(batches):
+            if is_cut:
+                none = pa.ListArray.from_arrays(pa.array(np.zeros(rows.num_rows + 1, np.int32)), pa.array([], pa.int64()))
                 yield pa.RecordBatch.from_pydict({
-                    "key": key[own],
-                    "words": pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array((words >> np.uint64(33)).astype(np.int32))),
-                    "bag": pa.ListArray.from_arrays(pa.array(np.arange(own.size + 1) * _BAG, pa.int32()), pa.array(_bags(words, size)))})
+                    **{name: rows.column(name) for name in ("key", "mark", "parity", "words")}, "crowded": np.ones(rows.num_rows, bool), "before": none})
+            else:
+                yield from find([rows])
 
     return emit
 
@@ -264,20 +390,29 @@ def _neighbours(least: float):
     return emit
 
 
-def _rows(lists: pa.Array) -> list[np.ndarray]:
-    values, offsets = lists.values.to_numpy(), lists.offsets.to_numpy()
-    return [values[i:j] for i, j in zip(offsets, offsets[1:])]
+def _lacking(pairs: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """For each pair of lines, how many different words one of them has and the other lacks, whichever are more."""
+    size = np.array([(a.size, b.size) for a, b in pairs], np.int64).reshape(-1)
+    words = np.concatenate([np.zeros(0, np.int32), *[line for pair in pairs for line in pair]]).astype(np.int64)
+    line = np.repeat(np.arange(size.size), size)
+    words = np.sort(line >> 1 << 32 | words << 1 | line & 1)  # by pair, word and side
+    words = words[np.diff(words, prepend=-1) != 0]
+    shared = np.flatnonzero(words[1:] ^ words[:-1] == 1)
+    kinds = np.bincount(words >> 32 << 1 | words & 1, minlength=size.size).reshape(-1, 2)
+    return kinds.max(axis=1) - np.bincount(words[shared] >> 32, minlength=len(pairs))
 
 
 def _similar(least: float):
     @F.arrow_udf("boolean")
     def similar_lines(a: pa.Array, b: pa.Array) -> pa.Array:
-        pairs = [_trim(x, y) for x, y in zip(_rows(a), _rows(b))]
-        allowed = np.array([int((1 - least) * longest + 1e-9) for _, _, longest in pairs], np.int64)
-        # Replacing word by word bounds the edits from above, the difference in length from below.
-        out = np.array([_replacements(x, y) <= k for (x, y, _), k in zip(pairs, allowed)], bool)
-        possible = np.array([abs(x.size - y.size) <= k for (x, y, _), k in zip(pairs, allowed)], bool)
-        left, band = np.flatnonzero(possible & ~out), 16
+        (a, a_bounds), (b, b_bounds) = _values(a, np.int32), _values(b, np.int32)
+        allowed = ((1 - least) * np.maximum(np.diff(a_bounds), np.diff(b_bounds)) + 1e-9).astype(np.int64)
+        places = zip(a_bounds.tolist(), a_bounds[1:].tolist(), b_bounds.tolist(), b_bounds[1:].tolist())
+        pairs = [_trim(a[i:j], b[k:m]) for i, j, k, m in places]
+        # Replacing word by word bounds the edits from above, the words that the other line lacks from below.
+        out = np.array([_replacements(x, y) for x, y in pairs], np.int64) <= allowed
+        left = np.flatnonzero(~out & (np.array([abs(x.size - y.size) for x, y in pairs], np.int64) <= allowed))
+        left, band = left[_lacking([pairs[i] for i in left]) <= allowed[left]], 16
         while left.size:  # most pairs are settled in a narrow band
             bands = np.minimum(allowed[left], band)
             distance = banded_distances([pairs[i][0] for i in left], [pairs[i][1] for i in left], bands)
@@ -294,15 +429,14 @@ def _replacements(a: np.ndarray, b: np.ndarray) -> int:
     return int(np.count_nonzero(a[:size] != b[:size])) + max(a.size, b.size) - size
 
 
-def _trim(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
-    """Both lines without their common beginning and end, which no edit needs, and the longer one's length."""
-    longest = max(a.size, b.size)
+def _trim(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Both lines without their common beginning and end, which no edit needs."""
     for _ in range(2):  # once from the front, once from the back
         size = min(a.size, b.size)
         differ = a[:size] != b[:size]
         same = int(differ.argmax()) if differ.any() else size
         a, b = a[same:][::-1], b[same:][::-1]
-    return a, b, longest
+    return a, b
 
 
 def _edits(a: Column, b: Column, least: float) -> Column:
@@ -325,6 +459,19 @@ def _bags_allow(a: Column, b: Column, least: float) -> Column:
     return F.aggregate(apart, F.abs(a["words"] - b["words"]), lambda x, y: x + y) <= 2 * _edits(a["words"], b["words"], least)
 
 
+def _unpacked(line: dict[str, Column]) -> dict[str, Column]:
+    """A line whose counts of words, up to 127, are the characters of a string, with an array of them instead."""
+    return line | {"bag": F.array(*[F.ascii(F.substring(line["bag"], i + 1, 1)) for i in range(_BAG)])}
+
+
+def _levels_allow(a: Column, b: Column, least: float) -> Column:
+    """Like ``_bags_allow`` with the first eight words of each class only: rules out less, but takes few steps."""
+    apart = F.abs(a["words"] - b["words"])
+    for i in range(_LEVELS):
+        apart += F.bit_count(a[f"level{i}"].bitwiseXOR(b[f"level{i}"]))
+    return apart <= 2 * _edits(a["words"], b["words"], least)
+
+
 def _length_class(words: Column, least: float) -> Column:
     """Lines that are alike have the same class or neighbouring ones."""
     return F.floor(F.log(words) / max(-1.000001 * math.log(least), 1e-3)).cast("int")
@@ -340,14 +487,21 @@ def _alike(near: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     spark = near.sparkSession
     near, _ = write_table(near.repartition(_tasks(spark), "a", "b").distinct(), spark, "near-lines")
     pairs = near.join(texts.selectExpr("key a", "words a_words"), "a").join(texts.selectExpr("key b", "words b_words"), "b")
-    # Every word that the other line lacks costs an edit, which settles most unlike pairs without an alignment.
-    edits = _edits(F.size("a_words"), F.size("b_words"), least)
-    lacking = F.greatest(F.size(F.array_except("a_words", "b_words")), F.size(F.array_except("b_words", "a_words")))
-    pairs = pairs.where(lacking <= edits)
     alike, _ = write_table(pairs.where(_similar(least)("a_words", "b_words")).select("a", "b"), spark, "alike-lines")
     return alike
 
 
+def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` (``node``, ``component``) after ``links`` (``a``, ``b``) between their nodes or others joined some of them."""
+    of = groups.select(F.col("node").alias("of"), "component")
+    for side in "ab":
+        links = links.join(of, F.col(side) == F.col("of"), "left").withColumn(side, F.coalesce("component", side)).select("a", "b")
+    merged, _ = write_table(connected_components(links), groups.sparkSession, "merged-groups")
+    above = merged.select(F.col("node").alias("component"), F.col("component").alias("above"))
+    return groups.join(above, "component", "left").select("node", F.coalesce("above", "component").alias("component")).unionByName(
+        merged.join(groups, "node", "left_anti"))
+
+
 def repeated_lines(documents: DataFrame, least: float = 0.8, min_chars: int = MIN_CHARS) -> DataFrame:
     """For each ``doc_id`` with lines that are not blank: ``n_lines`` and the sorted numbers of the ``repeated`` ones.
 
@@ -361,46 +515,52 @@ def repeated_lines(documents: DataFrame, least: float = 0.8, min_chars: int = MI
     documents = documents.where("doc_id is not null")
     scan = _scan(min_chars, _commonness(documents), least)
     lines, _ = write_table(
-        documents.select("doc_id", "text").mapInArrow(scan, "doc_id long, line int, key long, sim long, parity long, words int, marks array<long>"),
+        documents.select("doc_id", "text").mapInArrow(scan, "doc_id long, line int, key long, sim int, parity long, words int, marks binary"),
         spark, "lines")
-    about = [F.first(name).alias(name) for name in ("sim", "parity", "words", "marks")]
-    kinds, _ = write_table(
-        lines.groupBy("key").agg(*about, F.min(F.struct("doc_id", "line")).alias("at"), F.count(F.lit(1)).alias("n")),
-        spark, "distinct-lines")
 
-    listed = kinds.select("key", "sim", "parity", "words", F.explode(F.array_distinct("marks")).alias("mark"))
-    listed = listed.repartition("mark").sortWithinPartitions("mark", "sim", "key").select("mark", "key", "parity", "words")
+    packed = lines.select("key", "sim", "parity", "words", "marks").mapInArrow(_packed_marks, "bucket int, marks binary")
     listed, _ = write_table(
-        listed.mapInArrow(_neighbours(least), "key long, mark long, parity long, words int, crowded boolean, before array<long>"),
+        packed.repartition(_tasks(spark), "bucket").sortWithinPartitions("bucket")
+        .mapInArrow(_near_marks(least), "key long, mark long, parity long, words int, crowded boolean, before array<long>"),
         spark, "line-marks")
 
     near = listed.select("key", F.explode("before").alias("other"))
     wanted = KeyFilter(listed.select("key").unionByName(near.selectExpr("other key")), "key")
-    texts = documents.select("text").mapInArrow(_line_texts(wanted), "key long, words array<int>, bag array<tinyint>")
-    texts, _ = write_table(texts.repartition(_tasks(spark), "key").dropDuplicates(["key"]), spark, "line-words")
+    levels = [f"level{i}" for i in range(_LEVELS)]
+    texts = documents.select("text").mapInArrow(
+        _line_texts(wanted), "key long, words binary, bag string, has_more boolean, " + ", ".join(f"{name} long" for name in levels))
+    first = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    texts, _ = write_table(texts.repartition(_tasks(spark), "key").withColumn("copy", first).where("copy = 1").drop("copy"), spark, "line-words")
     alike = _alike(near.selectExpr("least(key, other) a", "greatest(key, other) b"), texts, least)
 
     joined = connected_components(alike)
-    crowded = listed.where("crowded").select("mark", "key", "parity", "words").join(texts.select("key", "bag"), "key")
-    crowded = crowded.join(joined, F.col("key") == F.col("node"), "left").select(
-        "mark", "key", "parity", "words", "bag", _length_class(F.col("words"), least).alias("length"), F.coalesce("component", "key").alias("group"))
+    crowded = listed.where("crowded").select("mark", "key", "parity", "words").join(texts.select("key", "bag", "has_more", *levels), "key")
+    crowded, _ = write_table(crowded.join(joined, F.col("key") == F.col("node"), "left").select(
+        "mark", "key", "parity", "words", "bag", "has_more", *levels, _length_class(F.col("words"), least).alias("length"),
+        F.coalesce("component", "key").alias("group")), spark, "crowded-lines")
     # One side leaves out each mark's largest group, whose lines need not meet each other.
     largest = crowded.groupBy("mark", "group").count().groupBy("mark").agg(F.max_by("group", "count").alias("largest"))
     others = crowded.join(largest, "mark").where(F.col("group") != F.col("largest")).drop("largest")
     others = others.withColumn("length", F.explode(F.array(*[F.col("length") + i for i in (-1, 0, 1)])))
     a, b = ({name: F.col(f"{side}.{name}") for name in crowded.columns} for side in "ab")
-    apart = (a["mark"] == b["mark"]) & (a["length"] == b["length"]) & (a["group"] != b["group"]) & _possible(a, b, least) & _bags_allow(a, b, least)
+    apart = (a["mark"] == b["mark"]) & (a["length"] == b["length"]) & (a["group"] != b["group"])
+    apart &= _possible(a, b, least) & _levels_allow(a, b, least)
+    apart &= ~(a["has_more"] | b["has_more"]) | _bags_allow(_unpacked(a), _unpacked(b), least)
     rest = others.alias("a").join(crowded.alias("b"), apart).selectExpr("least(a.key, b.key) a", "greatest(a.key, b.key) b")
-    alike = connected_components(joined.selectExpr("node a", "component b").unionByName(_alike(rest, texts, least)))
-
-    groups = kinds.join(alike, F.col("key") == F.col("node"), "left").select("key", "at", "n", F.coalesce("component", "key").alias("group"))
-    kept = groups.groupBy("group").agg(F.min("at").alias("kept"), F.sum("n").alias("n")).where("n > 1")
-    repeated = groups.select("key", "group").join(kept, "group").select("key", "kept")
-    is_repeat = F.col("kept").isNotNull() & (F.struct("doc_id", "line") != F.col("kept"))
-    return (
-        lines.select("doc_id", "line", "key").join(repeated, "key", "left").groupBy("doc_id")
-        .agg(F.size(F.collect_set("line")).cast("long").alias("n_lines"), F.array_sort(F.collect_set(F.when(is_repeat, F.col("line")))).alias("repeated"))
-    )
+    alike = _merged(joined, _alike(rest, texts, least))
+
+    # A line's place in the corpus as one number, of which Spark finds the least without sorting.
+    lines = lines.select("doc_id", "line", "key", (F.col("doc_id").cast("decimal(19,0)") * F.lit(1 << 31) + F.col("line")).alias("place"))
+    kinds = lines.groupBy("key").agg(F.min("place").alias("place"), F.count(F.lit(1)).alias("n"))
+    groups, _ = write_table(
+        kinds.join(alike, F.col("key") == F.col("node"), "left").where("n > 1 or node is not null")
+        .select("key", "place", F.coalesce("component", "key").alias("group")), spark, "line-groups")
+    kept = groups.groupBy("group").agg(F.min("place").alias("kept"))
+    repeated = lines.join(groups.select("key", "group").join(kept, "group").select("key", "kept"), "key").where("place <> kept")
+    repeated = repeated.groupBy(F.col("doc_id").alias("of")).agg(F.array_sort(F.collect_set("line")).alias("repeated"))
+    counted = lines.groupBy("doc_id").agg(F.size(F.collect_set("line")).cast("long").alias("n_lines"))
+    return counted.join(repeated, F.col("doc_id") == F.col("of"), "left").select(
+        "doc_id", "n_lines", F.coalesce("repeated", F.array().cast("array<int>")).alias("repeated"))
 
 
 def drop_repeated_lines(documents: DataFrame, least: float = 0.8, min_chars: int = MIN_CHARS) -> DataFrame:

@@ -17,7 +17,7 @@ from tallyspark.llm.decontamination import benchmark_matches
 from tallyspark.llm.jaccard import near_copies
 from tallyspark.llm.language import fit_languages
 from tallyspark.llm.licenses import _BSD_THREE, _BSD_TWO, license_notices
-from tallyspark.llm.lines import _bags, _bags_allow, _commonness, _neighbours, _simhash, drop_repeated_lines
+from tallyspark.llm.lines import _bags, _bags_allow, _binary, _commonness, _merged, _near_marks, _neighbours, _packed_marks, _simhash, drop_repeated_lines
 from tallyspark.llm.packing import encode, load_encoder, pack_documents
 from tallyspark.llm.passages import cut_passages, repeated_passages
 from tallyspark.llm.sharding import shard_documents
@@ -209,6 +209,36 @@ def test_neighbours_do_not_depend_on_batches():
         assert [(r["key"], r["crowded"], r["before"]) for r in found] == expected
 
 
+def test_marks_travel_in_blocks_and_find_the_same_lines():
+    rng = np.random.default_rng(12)
+    size = rng.integers(0, 9, 3000)
+    marks = rng.integers(0, 1500, size.sum()) * 4096 + rng.integers(0, 4, size.sum())  # four buckets
+    lines = pa.RecordBatch.from_pydict({
+        "key": np.arange(3000), "sim": np.zeros(3000, np.int32), "parity": np.zeros(3000, np.int64), "words": np.full(3000, 9, np.int32),
+        "marks": _binary(marks, size)})
+    owners = {}
+    for mark, key in zip(marks.tolist(), np.repeat(np.arange(3000), size).tolist()):
+        owners.setdefault(mark, set()).add(key)
+    blocks = pa.Table.from_batches(_packed_marks([lines.slice(0, 1000), lines.slice(1000)])).sort_by("bucket")
+    assert blocks.num_rows == 4
+    found = [r for batch in _near_marks(0.8, few=1)(blocks.to_batches()) for r in batch.to_pylist()]
+    expected = {(mark, key): (len(own) > 4, sorted(own)) for mark, own in owners.items() if len(own) > 1 for key in own}
+    assert {(r["mark"], r["key"]) for r in found} == {at for at, (crowded, own) in expected.items() if crowded or at[1] != own[0]}
+    for r in found:
+        crowded, own = expected[r["mark"], r["key"]]
+        assert r["crowded"] == crowded and sorted(r["before"]) == own[max(0, own.index(r["key"]) - 3):own.index(r["key"])]
+    # A bucket too large to be held at once loses no line: all of its marks count as crowded.
+    halves = [pa.Table.from_batches(_packed_marks([part])) for part in (lines.slice(0, 1500), lines.slice(1500))]
+    found = [r for batch in _near_marks(0.8, most=100)(pa.concat_tables(halves).sort_by("bucket").to_batches()) for r in batch.to_pylist()]
+    assert all(r["crowded"] for r in found) and {(r["mark"], r["key"]) for r in found} == {(mark, key) for mark, own in owners.items() for key in own}
+
+
+def test_groups_merge_along_later_links(spark):
+    groups = spark.createDataFrame([(2, 1), (1, 1), (4, 3), (3, 3), (6, 5), (5, 5)], "node long, component long")
+    links = spark.createDataFrame([(2, 4), (8, 9), (4, 7)], "a long, b long")
+    assert sorted(map(tuple, _merged(groups, links).collect())) == [(1, 1), (2, 1), (3, 1), (4, 1), (5, 5), (6, 5), (7, 1), (8, 8), (9, 8)]
+
+
 def test_words_of_every_document_are_counted(spark):
     rows = [(i, f"shared{i % 40} own{i}", "a") for i in range(80)]
     assert np.count_nonzero(_commonness(spark.createDataFrame(rows, SCHEMA))) == 40

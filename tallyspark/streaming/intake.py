Intake stream (stream_intake_outputs): the sales a batch names are picked once

Symptom: every micro-batch read the stored sales and payments three times each and shuffled whole sales rows to find the few its requests name.
Evidence: on the smaller check tables the first two micro-batches read 1,212,038 rows and shuffled 18.4 MB for 6,000 requests; sale requests were also validated three times, for sampling, for sorting and for the refusals.
Fix: the named sales are selected before earlier changes are joined, written once and used for both the decisions and the updated sales; validated requests are written once, and stored payments are searched for the last id only where ids are given.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1808 -> 1168 s, shuffle 2.66 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 3.42 -> 2.57 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 224 -> 80 MB; at 6 GB of input CPU 5488 -> 3850 s, shuffle 55.72 -> 26.55 GB, spill 0.00 -> 0.00 GB, read 20.19 -> 15.02 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 675 -> 681 MB; with hot keys, at 1 GB of input CPU 1712 -> 1413 s, shuffle 2.65 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 3.42 -> 2.57 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 224 -> 80 MB.

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import replay
+from ..session import write_table
 from ..sources.requests import read_requests
 from .common import read_batches, use_rocksdb, write_batch
 
@@ -33,13 +34,15 @@ def apply_batch(requests: DataFrame, sales: DataFrame, payments: DataFrame, prod
     spark = requests.sparkSession
     earlier = decisions_before(spark, out_dir, batch_id)
     new = read_requests(requests).where(F.col("kind").isin(*replay.KINDS)).join(earlier.select("seq"), "seq", "left_anti")
+    new, _ = write_table(new, spark, "sale-requests")
+    asked, _ = write_table(replay.sales_after(sales, earlier, replay.target_ids(new)), spark, "sales-asked-for")
     sales, payments = replay.sales_after(sales, earlier), replay.payments_after(payments, earlier)
-    write_batch(replay.decide_in_order(new, sales, payments, replay.always(products), replay.always(salespeople)),
+    write_batch(replay.decide_in_order(new, sales, payments, replay.always(products), replay.always(salespeople), asked),
                 os.path.join(out_dir, "decisions"), batch_id)
     decided = read_batches(spark, os.path.join(out_dir, "decisions"), replay.DECISIONS).where(F.col("batch_id") == batch_id)
     touched = decided.where("accepted").select("sale_id")
     outputs = {
-        "course_sales": replay.sales_after(sales, decided).join(touched.selectExpr("sale_id id").distinct(), "id", "left_semi"),
+        "course_sales": replay.sales_after(asked, decided, touched),
         "payments": decided.where("payment is not null").select("payment.*"),
         "sale_audit": replay.audit_rows(decided),
         "refused": decided.where("not accepted").select("seq", "received_at", "kind", "sale_id", "reason"),

@@ -263,3 +263,35 @@ def test_requests_meet_what_earlier_ones_left(spark, tmp_path):
     trail = spark.read.parquet(f"{target}/sale_audit").orderBy("id").select("id", "sale_id", "field", "old_value", "new_value").collect()
     assert [tuple(r) for r in trail] == [(1, 1, "sale_price", "100.00", "120.00"), (2, 2, "deleted_at", None, "2026-05-01T17:00:00.000000Z")]
     assert {r.username for r in spark.read.parquet(f"{target}/users").where(F.col("active")).collect()} == {"asha", "ravi.k"}
+
+
+def test_changes_are_joined_to_the_named_sales_only(spark, desk):
+    tables, _ = desk
+    ids = spark.createDataFrame([(1,), (None,)], "id long")
+    after = replay.sales_after(tables.raw("course_sales"), spark.createDataFrame([], replay.DECISIONS), ids)
+    plan = after._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("LeftOuter") < plan.index("LeftSemi")  # the selection lies below the join with the changes
+    assert [r.id for r in after.collect()] == [1]
+
+
+def test_batches_on_odd_stored_rows(spark, tmp_path):
+    """A made-up desk: a sale stored twice, a deleted one, requests that name no sale, and a batch of new sales only."""
+    made = dt.datetime(2026, 1, 1)
+
+    def sale(i, deleted=None):
+        return (i, "Ravi", "9876543210", None, 1, 1, Decimal(100), made.date(), None, deleted, made, made, None, None, None, None, None)
+
+    stored = [spark.createDataFrame(rows, schemas.TABLES[name]) for name, rows in {
+        "course_sales": [sale(5), sale(5), sale(6, made), sale(7)], "payments": [(40, 7, Decimal(10), "UPI", made.date(), None, None, made)],
+        "products": [(1, "Python", Decimal(100), True, made)], "salespeople": [(1, "Asha", True, made)]}.items()]
+    new = {"customer_name": "Mina", "customer_phone": "9876543211", "product_id": 1, "salesperson_id": 1, "amount_received": 60, "payment_mode": "UPI"}
+    paid = {"amount": 30, "mode": "Cash"}
+    requests = [("payment", None, paid), ("payment", 5, paid), ("sale", None, new), ("edit", 6, {"notes": "x"}), ("payment", 8, paid), ("sale", None, new)]
+    log = [(i, made, kind, target, json.dumps(body)) for i, (kind, target, body) in enumerate(requests, 1)]
+    out = str(tmp_path)
+    for n, rows in enumerate((log[:5], log[5:])):
+        apply_batch(spark.createDataFrame(rows, schemas.REQUEST_LOG), *stored, out, n)
+    decided = decisions_before(spark, out).orderBy("seq").collect()
+    assert [(r.sale_id, r.reason, r.payment and r.payment.id) for r in decided] == [
+        (None, "sale_not_found", None), (5, None, 41), (8, None, 42), (6, "sale_not_found", None), (8, None, 43), (9, None, 44)]
+    assert sorted(r.id for r in spark.read.parquet(f"{out}/course_sales").collect()) == [5, 5, 8, 9]

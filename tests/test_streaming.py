@@ -9,11 +9,13 @@ import os
 import random
 import tempfile
 
+from pyspark.sql import types as T
+
 from tallyspark.operators.ledger import sales_ledger
 from tallyspark.operators.lockouts import login_lockouts
 from tallyspark.schemas import COURSE_SALES, LOGIN_ATTEMPTS, PAYMENTS, PRODUCTS, SALESPEOPLE
 from tallyspark.streaming import balances, lockouts
-from tallyspark.streaming.common import read_stream, run_available
+from tallyspark.streaming.common import STORE_SETTINGS, read_stream, run_available, use_rocksdb
 
 D = decimal.Decimal
 T0 = dt.datetime(2026, 1, 1)
@@ -64,6 +66,32 @@ def test_balance_stream_survives_restart(spark):
     assert {r.id: r.last_mode for r in got.collect()} == {1: "Card", 2: "UPI"}
 
 
+def test_state_store_settings_already_chosen_stay(spark):
+    session = spark.newSession()
+    count, reserve = (f"spark.sql.streaming.stateStore.rocksdb.{name}" for name in ("trackTotalNumberOfRows", "allowFAllocate"))
+    session.conf.set(reserve, "true")
+    use_rocksdb(session)
+    assert set(STORE_SETTINGS) == {count, reserve}
+    assert (session.conf.get(count), session.conf.get(reserve)) == ("false", "true")
+
+
+def test_daily_stream_on_odd_payments(spark):
+    # Made-up payments: without a sale or an amount, for an unknown sale, and one delivered again after a restart.
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    source, out = os.path.join(work, "feed"), os.path.join(work, "out")
+    os.makedirs(source)
+    sales = spark.createDataFrame([(1, "A", "9", None, 1, 1, D(100), T0.date(), None, None, T0, T0, None, None, None, None, None)], COURSE_SALES)
+    products = spark.createDataFrame([(1, "P", D(100), True, T0)], PRODUCTS)
+    people = spark.createDataFrame([(1, "S", True, T0)], SALESPEOPLE)
+    paid = [(i, sale, amount and D(amount), "UPI", T0.date(), None, None, T0) for i, sale, amount in (
+        (1, 1, 40), (2, None, 5), (3, 9, 5), (4, 1, None), (5, 1, 10))]
+    start = balances.start_daily_stream(spark, read_stream(spark, source, PAYMENTS), sales, products, people, out)
+    for tag, part in (("a", paid[:4]), ("b", paid[:1] + paid[4:])):
+        publish(spark.createDataFrame(part, T.StructType([T.StructField(f.name, f.dataType) for f in PAYMENTS])), source, tag)
+        run_available(start, os.path.join(work, "checkpoint"))
+    assert rows(balances.current_daily(spark, out)) == [(T0.date(), D("50.00"), 3)]
+
+
 def test_lockout_stream_waits_for_late_attempts(spark):
     work = tempfile.mkdtemp(prefix="stream-test-")
     source, out = os.path.join(work, "feed"), os.path.join(work, "out")
